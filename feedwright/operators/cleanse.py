@@ -69,9 +69,19 @@ def line_status(value: Column, header: Column, fields: Column) -> Column:
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Raw lines with ``fields`` (the comma split) and ``status``."""
-    with_header = with_file_header(lines)
+def _headed(lines: DataFrame, header: str | None) -> DataFrame:
+    if header is None:
+        return with_file_header(lines)
+    return lines.withColumn("_file_header", F.lit(header))
+
+
+def classify_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
+    """Raw lines with ``fields`` (the comma split) and ``status``.
+
+    By default a header is whatever line 1 of the same file holds, which needs ``line_no``;
+    lines read from text files without line numbers are compared with ``header`` instead.
+    """
+    with_header = _headed(lines, header)
     fields = split_keep_empty("value", ",")
     return (
         with_header.withColumn("fields", fields)
@@ -80,9 +90,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def header_free(lines: DataFrame) -> DataFrame:
-    """Lines that differ from line 1 of their file; later copies of line 1 go too."""
-    with_header = with_file_header(lines)
+def header_free(lines: DataFrame, header: str | None = None) -> DataFrame:
+    """Lines that differ from line 1 of their file (or from ``header`` when given); later
+    copies of the header go too."""
+    with_header = _headed(lines, header)
     return with_header.where(~is_header(F.col("value"), F.col("_file_header"))).drop("_file_header")
 
 

@@ -113,5 +113,7 @@ def join_dimension(
     """
     if fits_broadcast(small, max_rows, max_bytes):
         return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
+    if big.isStreaming:
+        return big.join(small, big[big_key] == small[small_key], how)
     keys = hot_keys(big.select(big_key), big_key, hot_share)
     return salted_join(big, small, big_key, small_key, how, keys)
