@@ -56,7 +56,7 @@ def merged_text_export(spark: SparkSession, folder: str) -> DataFrame:
     merged = cleanse.merged_records(cleanse.classify_lines(table(spark, folder, "plan_lines")))
     path = fresh_path(spark, "merged-text")
     writers.write_text_lines(merged, PLAN_FIELDS, path)
-    return spark.read.text(path)
+    return writers.read_text_lines(spark, path)
 
 
 def reject_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from feedwright.sinks.writers import (
     overwrite_table,
     read_csv_export,
     read_json_export,
+    read_text_lines,
     write_csv,
     write_jdbc,
     write_json,
@@ -22,6 +23,7 @@ __all__ = [
     "overwrite_table",
     "read_csv_export",
     "read_json_export",
+    "read_text_lines",
     "write_csv",
     "write_jdbc",
     "write_json",
