@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.text import parse_int32, tokenize
 from feedwright.operators.joins import join_dimension
+from feedwright.session import checkpoint_root
 from feedwright.schemas import CHAT_POSITION
 
 
@@ -193,6 +194,7 @@ def approx_heavy_hitters(
     those summaries are shuffled and summed. Estimates undercount by at most ``error / 2`` of
     all tokens, so keeping estimates of at least ``support - error / 2`` returns every heavy
     keyword, no keyword below ``support - error``, each within ``error`` of its true count.
+    The merged summaries, not the tokens, are checkpointed.
     """
     capacity = math.ceil(2 / error)
     summaries = tokens.select("text").mapInPandas(
@@ -201,8 +203,12 @@ def approx_heavy_hitters(
     merged = summaries.groupBy("text").agg(
         F.sum("mg_count").alias("mg_count"), F.sum("seen").alias("seen")
     )
-    total = merged.where(F.col("text").isNull()).agg(F.sum("seen")).first()[0] or 0
-    floor = (support - 1.0 / (capacity + 1)) * total
-    return merged.where(F.col("text").isNotNull() & (F.col("mg_count") >= F.lit(floor))).select(
+    # At most capacity + 1 rows per task: written once to the shared checkpoint folder, so the
+    # Python pass is not repeated for the total and the result.
+    checkpoint_root(tokens.sparkSession)
+    merged = merged.checkpoint(eager=True)
+    total = merged.where(F.col("text").isNull()).select(F.coalesce(F.sum("seen"), F.lit(0))).scalar()
+    floor = F.lit(support - 1.0 / (capacity + 1)) * total
+    return merged.where(F.col("text").isNotNull() & (F.col("mg_count") >= floor)).select(
         F.col("text").alias("chatkeywords"), F.col("mg_count").cast("double").alias("approx_occurance")
     )

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import parse_int32, split_keep_empty, trim_controls
-from feedwright.operators.joins import BROADCAST_MAX_BYTES, fits_broadcast
+from feedwright.operators.joins import BROADCAST_MAX_BYTES, join_dimension
 from feedwright.schemas import PLAN_FIELDS
 
 STATUSES = ["header", "blank", "bad_arity", "bad_int", "blank_key", "ok"]
@@ -26,7 +26,7 @@ REJECT_REASONS = ["bad_arity", "bad_int", "blank_key"]
 PLAN_ARITY = len(PLAN_FIELDS)
 CUSTNUM_INDEX = PLAN_FIELDS.index("custnum")
 
-# A file's first line is at most this many bytes when the header table is broadcast.
+# Most files whose first lines are broadcast to every task.
 _HEADER_TABLE_MAX_ROWS = 2_000_000
 
 
@@ -36,14 +36,15 @@ def with_file_header(
     """Attach ``_file_header``, the value of line 1 of each line's file.
 
     The header table has one row per file. It is broadcast when measured small, which keeps
-    the lines where they are; otherwise both sides shuffle on the file name.
+    the lines where they are; otherwise both sides shuffle on the file name, with the lines of
+    very large files salted over several tasks.
     """
     heads = lines.where(F.col(line_col) == 1).select(
         F.col(file_col).alias("_header_file"), F.col("value").alias("_file_header")
     )
-    if fits_broadcast(heads, _HEADER_TABLE_MAX_ROWS, BROADCAST_MAX_BYTES):
-        heads = F.broadcast(heads)
-    joined = lines.join(heads, F.col(file_col) == F.col("_header_file"), "left")
+    joined = join_dimension(
+        lines, heads, file_col, "_header_file", "left", _HEADER_TABLE_MAX_ROWS, BROADCAST_MAX_BYTES
+    )
     return joined.drop("_header_file")
 
 

@@ -40,13 +40,13 @@ def top_per_protocol(ranked: DataFrame, k: int = 3) -> DataFrame:
 
 
 def protocol_mix(enriched: DataFrame) -> DataFrame:
-    """Plans per (state, protocol) and their share of the state's plans."""
+    """Plans per (state, protocol) and their share of the state's plans.
+
+    One aggregation pass; the state totals are summed over the few aggregated pairs per state.
+    """
     per_pair = enriched.groupBy("state", "protocol").agg(F.count(F.lit(1)).alias("plans"))
-    per_state = enriched.groupBy("state").agg(F.count(F.lit(1)).alias("_state_plans"))
-    joined = per_pair.join(per_state, "state")
-    return joined.select(
-        "state", "protocol", "plans", (F.col("plans") / F.col("_state_plans")).alias("share")
-    )
+    state_total = F.sum("plans").over(Window.partitionBy("state"))
+    return per_pair.select("state", "protocol", "plans", (F.col("plans") / state_total).alias("share"))
 
 
 def approx_distinct(df: DataFrame, group: str, value, name: str, lg_k: int = 14) -> DataFrame:
