@@ -6,34 +6,37 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.operators import cleanse, reconcile
 from feedwright.schemas import PLAN_FIELDS
 from feedwright.session import require_absent
-from feedwright.sinks.writers import write_partitioned, write_text_lines
+from feedwright.sinks.writers import delimited_value, write_partitioned, write_text_lines
 
 
 @dataclass(frozen=True)
 class CleanseOutputs:
-    """Destinations of one cleansing run; none may exist beforehand."""
+    """Destinations of one cleansing run; none may exist beforehand.
+
+    ``by_date`` receives one folder per business date, ``business_date=yyyy-MM-dd``.
+    """
 
     merged: str
     rejects: str
-    by_date: dict[dt.date, str]
+    by_date: str
+    dates: tuple[dt.date, ...] = reconcile.DEFAULT_SPLIT_DATES
 
     @classmethod
     def under(cls, root: str, dates=reconcile.DEFAULT_SPLIT_DATES) -> CleanseOutputs:
         root = root.rstrip("/")
-        return cls(
-            merged=f"{root}/merged",
-            rejects=f"{root}/rejects",
-            by_date={d: f"{root}/business_date={d.isoformat()}" for d in dates},
-        )
+        return cls(f"{root}/merged", f"{root}/rejects", f"{root}/by_date", tuple(dates))
 
     def paths(self) -> list[str]:
-        return [self.merged, self.rejects, *self.by_date.values()]
+        return [self.merged, self.rejects, self.by_date]
+
+    def date_path(self, date: dt.date) -> str:
+        return f"{self.by_date}/business_date={date.isoformat()}"
 
 
 @dataclass
@@ -53,28 +56,46 @@ def cleanse_and_merge(
     """Run the whole cleansing job over raw plan lines of both feeds.
 
     Writes the merged ok records as text before deduplication, the rejects by feed and reason,
-    and each business date's deduplicated records as text. Returns the deduplicated records under
-    the typed plan schema, with the audit, the count check and the duplicate count computed.
-    Lines are classified once and kept on disk for all outputs.
+    and each business date's deduplicated records as text in its own folder. Returns the
+    deduplicated records under the typed plan schema, with the audit, the count check and the
+    duplicate count. Lines are classified once and kept on disk for every output; the merged
+    counts are observed while the merged records are written, so they cost no extra pass.
     """
     require_absent(spark, *outputs.paths())
     classified = cleanse.classify_lines(lines, header).persist(StorageLevel.DISK_ONLY)
     try:
         merged = cleanse.merged_records(classified)
-        write_text_lines(merged, PLAN_FIELDS, outputs.merged)
+        observed = Observation("merged")
+        counted = merged.observe(
+            observed,
+            F.count(F.lit(1)).alias("merged_rows"),
+            F.count_if(F.col("feed") == 1).alias("feed1_rows"),
+            F.count_if(F.col("feed") == 2).alias("feed2_rows"),
+        )
+        write_text_lines(counted, PLAN_FIELDS, outputs.merged)
         write_partitioned(cleanse.rejects(classified), outputs.rejects, ["feed", "reason"])
         deduped = reconcile.dedup_records(merged).persist(StorageLevel.DISK_ONLY)
-        for date, path in outputs.by_date.items():
-            day = reconcile.split_by_date(deduped, [date]).select(*PLAN_FIELDS)
-            write_text_lines(day, PLAN_FIELDS, path)
-        feed1 = merged.where(F.col("feed") == 1)
-        feed2 = merged.where(F.col("feed") == 2)
+        write_days(reconcile.split_by_date(deduped, outputs.dates), outputs.by_date)
         audit = spark.createDataFrame(reconcile.cleanse_audit(classified).collect())
+        counts = observed.get
+        distinct_rows = deduped.count()
         check = spark.createDataFrame(
-            reconcile.reconcile(feed1, feed2, reconcile.merge_feeds(feed1, feed2)).collect()
+            [(counts["feed1_rows"], counts["feed2_rows"], counts["merged_rows"],
+              counts["feed1_rows"] + counts["feed2_rows"] == counts["merged_rows"])],
+            "feed1_rows bigint, feed2_rows bigint, merged_rows bigint, matches boolean",
+        )
+        duplicates = spark.createDataFrame(
+            [(counts["merged_rows"], distinct_rows, counts["merged_rows"] - distinct_rows)],
+            "merged_rows bigint, distinct_rows bigint, duplicate_rows bigint",
         )
-        duplicates = spark.createDataFrame(reconcile.count_duplicates(merged).collect())
-        records = reconcile.type_records(deduped)
-        return CleanseResult(records, audit, check, duplicates)
+        return CleanseResult(reconcile.type_records(deduped), audit, check, duplicates)
     finally:
         classified.unpersist()
+
+
+def write_days(days: DataFrame, path: str) -> None:
+    """Each business date's records as comma-delimited text in its own folder, in one job."""
+    lines = days.select(
+        delimited_value(PLAN_FIELDS).alias("value"), F.col("BusinessDate").alias("business_date")
+    )
+    lines.write.mode("errorifexists").option("lineSep", "\n").partitionBy("business_date").text(path)
