@@ -29,19 +29,28 @@ def type_plan_rows(rows: DataFrame, keep: tuple[str, ...] = ("feed",)) -> DataFr
     return rows.select(*cols, *[F.col(k) for k in keep])
 
 
+PREPARED_RENAMES = {"StateCode": "stcd", "SourceName": "srcnm"}
+
+
+def stamp_load_time(
+    df: DataFrame, as_of: dt.datetime | None, date_col: str = "sysdt", ts_col: str = "systs"
+) -> DataFrame:
+    """Add the run's load date and timestamp; one ``as_of`` for every row and every action."""
+    load_date, load_ts = load_stamp(as_of)
+    return df.withColumns({date_col: load_date, ts_col: load_ts})
+
+
 def prepare_plans(
     typed: DataFrame, as_of: dt.datetime, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Rename ``StateCode``/``SourceName`` to ``stcd``/``srcnm``, add the composite issuer key and
     the run's load stamps ``sysdt``/``systs``, and drop ``DentalOnlyPlan``."""
-    load_date, load_ts = load_stamp(as_of)
     prepared = (
-        typed.withColumnsRenamed({"StateCode": "stcd", "SourceName": "srcnm"})
+        typed.withColumnsRenamed(PREPARED_RENAMES)
         .withColumn("issueridcomposite", composite_key("IssuerId", "IssuerId2"))
         .drop("DentalOnlyPlan")
-        .withColumns({"sysdt": load_date, "systs": load_ts})
     )
-    return prepared.select(*PREPARED_COLUMNS, *keep)
+    return stamp_load_time(prepared, as_of).select(*PREPARED_COLUMNS, *keep)
 
 
 def complete_plans(prepared: DataFrame) -> DataFrame:
@@ -49,11 +58,17 @@ def complete_plans(prepared: DataFrame) -> DataFrame:
     return prepared.dropna(how="any", subset=PREPARED_COLUMNS)
 
 
+def scrub_column(
+    df: DataFrame, source: str = "NetworkName", target: str = "NetworkNameTrimmed"
+) -> DataFrame:
+    """Add ``target``: ``source`` with every character outside ASCII letters and digits made a
+    space. A native regular expression, so the column stays inside generated code."""
+    return df.withColumn(target, scrub_special(source))
+
+
 def curate_plans(complete: DataFrame) -> DataFrame:
     """Complete rows plus ``NetworkNameTrimmed``, the scrubbed network name."""
-    return complete.withColumn("NetworkNameTrimmed", scrub_special("NetworkName")).select(
-        *CURATED_COLUMNS
-    )
+    return scrub_column(complete).select(*CURATED_COLUMNS)
 
 
 def preview(df: DataFrame, n: int = 5) -> DataFrame:

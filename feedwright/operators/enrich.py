@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,6 +135,18 @@ def register_scrub_function(spark: SparkSession) -> None:
     spark.sql(SCRUB_FUNCTION_SQL)
 
 
+@contextmanager
+def registered_views(spark: SparkSession, views: dict[str, DataFrame]) -> Iterator[None]:
+    """Register frames as temporary views for SQL and drop them again afterwards."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    try:
+        yield
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)
+
+
 def enrich_plans_sql(
     spark: SparkSession,
     prepared: DataFrame,
@@ -144,15 +158,11 @@ def enrich_plans_sql(
     """The enriched rows computed by SQL over the views ``insureview``, ``statesview`` and
     ``custview``; the views are dropped again before returning."""
     register_scrub_function(spark)
-    prepared.select(*PREPARED_COLUMNS).createOrReplaceTempView("insureview")
-    states.where(F.col("State").isNotNull()).select("Code", "State").createOrReplaceTempView(
-        "statesview"
-    )
-    customers.select("Id", "Age", "Profession").createOrReplaceTempView("custview")
-    try:
-        ts = as_timestamp(as_of)
-        result = spark.sql(ENRICH_VIEWS_SQL, args={"as_of": ts, "fallback": fallback})
+    views = {
+        "insureview": prepared.select(*PREPARED_COLUMNS),
+        "statesview": states.where(F.col("State").isNotNull()).select("Code", "State"),
+        "custview": customers.select("Id", "Age", "Profession"),
+    }
+    with registered_views(spark, views):
+        result = spark.sql(ENRICH_VIEWS_SQL, args={"as_of": as_timestamp(as_of), "fallback": fallback})
         return result.select(*ENRICHED_COLUMNS)
-    finally:
-        for view in ("insureview", "statesview", "custview"):
-            spark.catalog.dropTempView(view)

@@ -15,6 +15,11 @@ from feedwright.schemas import PLAN_FIELDS
 DEFAULT_SPLIT_DATES = (dt.date(2019, 10, 1), dt.date(2019, 10, 2))
 
 
+def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
+    """The row count of a pipeline stage as a one-row frame, computed by the executors."""
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
 def merge_feeds(*feeds: DataFrame) -> DataFrame:
     """Bag union of cleansed feeds, matched by column name."""
     merged = feeds[0]

@@ -67,3 +67,14 @@ def states_by_null(ragged: DataFrame) -> DataFrame:
     return ragged.where(F.col("_c2").isNull()).select(
         F.col("_c0").alias("Code"), F.col("_c1").alias("State")
     )
+
+
+def demux_by_arity(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Customers (five fields) and states (two fields) of the mixed file, by field count."""
+    return customers_by_arity(lines), states_by_arity(lines)
+
+
+def demux_by_null(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Customers and states of the mixed file, by the NULL test on the third CSV column."""
+    ragged = read_ragged(lines, keep=())
+    return customers_by_null(ragged), states_by_null(ragged)

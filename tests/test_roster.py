@@ -33,3 +33,10 @@ def test_by_null_covers_every_line_once(spark):
 def test_ragged_width_does_not_depend_on_first_line(spark):
     first = roster.read_ragged(frame(spark)).orderBy("line_no").collect()
     assert first[1]._c4 == "Cook" and first[0]._c2 is None
+
+
+def test_demux_pairs_cover_the_same_rows_as_the_single_routings(spark):
+    customers, states = roster.demux_by_arity(frame(spark))
+    assert customers.count() == 4 and states.count() == 2
+    customers, states = roster.demux_by_null(frame(spark))
+    assert customers.count() + states.count() == len(LINES)
