@@ -50,6 +50,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names an existing file (not a folder)."""
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def data_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     """Names of the visible data files directly under a written folder."""
     fs, p = _hadoop_path(spark, path)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.session import is_file
+
 CHAT_RECORD_SCHEMA = (
     "topic string, kafka_partition int, kafka_offset bigint, ts timestamp, "
     "chat_key string, value string"
@@ -71,12 +73,12 @@ def stream_table(
 ) -> DataFrame:
     """A Parquet table of stored chat records replayed as a record stream.
 
-    ``path`` may name a folder or a single file; a single file is matched as a glob, since the
-    file source watches folders.
+    ``path`` may name a folder or a single file. The file source watches folders, so a single
+    file is matched through a one-file glob of its name.
     """
     reader = spark.readStream.schema(CHAT_RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
+    if is_file(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
