@@ -73,11 +73,14 @@ def cmd_chat(spark: SparkSession, args) -> None:
 
 
 def cmd_chat_stream(spark: SparkSession, args) -> None:
-    from feedwright.sources.streams import stream_files, stream_kafka
+    from feedwright.sources.streams import stream_files, stream_kafka, stream_socket
     from feedwright.streaming.chat_stream import StreamOutputs, start_keyword_stream
 
     if args.kafka_servers:
         source = stream_kafka(spark, args.kafka_servers, args.topic, args.starting_offsets)
+    elif args.socket:
+        host, port = args.socket.rsplit(":", 1)
+        source = stream_socket(spark, host, int(port))
     else:
         source = stream_files(spark, args.directory)
     outputs = StreamOutputs(args.token_table, args.counts, args.rejects, args.checkpoint)
@@ -130,6 +133,7 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--topic", default="support-chat")
     c.add_argument("--starting-offsets", default="latest")
     c.add_argument("--directory", help="watched folder of chat text files")
+    c.add_argument("--socket", help="host:port of a server sending chat lines")
     c.add_argument("--stopwords", required=True)
     c.add_argument("--token-table", required=True)
     c.add_argument("--counts", required=True)

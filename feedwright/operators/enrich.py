@@ -17,7 +17,7 @@ from feedwright.functions.plans import (
     year_month,
 )
 from feedwright.functions.text import scrub_special
-from feedwright.operators.joins import join_dimension
+from feedwright.operators.joins import fits_broadcast, join_dimension
 from feedwright.schemas import ENRICHED_COLUMNS, PREPARED_COLUMNS
 
 
@@ -120,7 +120,7 @@ WITH named AS (
               ELSE :fallback END AS protocol
   FROM dated
 )
-SELECT iv.*, sv.State AS state, cv.Age AS age, cv.Profession AS profession
+SELECT {hint}iv.*, sv.State AS state, cv.Age AS age, cv.Profession AS profession
 FROM labelled iv
 JOIN statesview sv ON iv.stcd = sv.Code
 JOIN custview cv ON iv.custnum = cv.Id
@@ -156,13 +156,21 @@ def enrich_plans_sql(
     fallback: str = DEFAULT_PROTOCOL_FALLBACK,
 ) -> DataFrame:
     """The enriched rows computed by SQL over the views ``insureview``, ``statesview`` and
-    ``custview``; the views are dropped again before returning."""
+    ``custview``; the views are dropped again before returning.
+
+    Views measured small are broadcast through a hint; a large customer view is left to the
+    adaptive planner, whose skew join splits a hot customer's partition.
+    """
     register_scrub_function(spark)
     views = {
         "insureview": prepared.select(*PREPARED_COLUMNS),
         "statesview": states.where(F.col("State").isNotNull()).select("Code", "State"),
         "custview": customers.select("Id", "Age", "Profession"),
     }
+    small = [alias for alias, view in (("sv", "statesview"), ("cv", "custview"))
+             if fits_broadcast(views[view])]
+    hint = f"/*+ BROADCAST({', '.join(small)}) */ " if small else ""
     with registered_views(spark, views):
-        result = spark.sql(ENRICH_VIEWS_SQL, args={"as_of": as_timestamp(as_of), "fallback": fallback})
+        statement = ENRICH_VIEWS_SQL.replace("{hint}", hint)
+        result = spark.sql(statement, args={"as_of": as_timestamp(as_of), "fallback": fallback})
         return result.select(*ENRICHED_COLUMNS)
