@@ -14,6 +14,8 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.session import size_for_input
+
 
 def _as_of(text: str | None) -> dt.datetime | None:
     return dt.datetime.fromisoformat(text) if text else None
@@ -145,9 +147,14 @@ def parser() -> argparse.ArgumentParser:
     return p
 
 
+INPUT_ARGUMENTS = ("lines", "rows", "roster", "records", "stopwords")
+
+
 def main(argv: list[str] | None = None) -> None:
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"feedwright-{args.command}").getOrCreate()
+    inputs = [getattr(args, a) for a in INPUT_ARGUMENTS if getattr(args, a, None)]
+    size_for_input(spark, inputs)
     args.run(spark, args)
 
 

@@ -72,3 +72,45 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
     taken = [p for p in paths if path_exists(spark, p)]
     if taken:
         raise FileExistsError(f"output path already exists: {', '.join(taken)}")
+
+
+# Bytes of input per shuffle partition when sizing a job: Parquet grows several-fold when
+# decoded, so this keeps a reduce task's share of a full-size shuffle near 200 MB.
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 64 * 1024 * 1024
+MIN_SHUFFLE_PARTITIONS = 200
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+ADAPTIVE_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+}
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths``, from the file system's content summary."""
+    total = 0
+    for path in paths:
+        fs, p = _hadoop_path(spark, path)
+        if fs.exists(p):
+            total += int(fs.getContentSummary(p).getLength())
+    return total
+
+
+def size_for_input(spark: SparkSession, paths: list[str]) -> int:
+    """Configure a job's session for the size of its input, keeping settings made explicitly.
+
+    Adaptive execution coalesces small shuffle partitions and splits skewed ones; the shuffle
+    partition count grows with the input so that a full-size shuffle still fits task memory.
+    Returns the shuffle partition count in effect.
+    """
+    launched = spark.sparkContext.getConf()
+    for key, value in ADAPTIVE_DEFAULTS.items():
+        if not launched.contains(key):
+            spark.conf.set(key, value)
+    if not launched.contains("spark.sql.shuffle.partitions"):
+        wanted = -(-input_bytes(spark, paths) // INPUT_BYTES_PER_SHUFFLE_PARTITION)
+        count = min(MAX_SHUFFLE_PARTITIONS, max(MIN_SHUFFLE_PARTITIONS, wanted))
+        spark.conf.set("spark.sql.shuffle.partitions", str(count))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

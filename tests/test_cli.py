@@ -12,3 +12,14 @@ def test_subcommands_parse():
     assert args.socket == "localhost:9999" and args.once and args.interval == 50
     args = p.parse_args(["report", "--rows", "r", "--roster", "o", "--parquet", "p"])
     assert args.fallback == "noprotocol" and args.jdbc_url is None
+
+
+def test_session_is_sized_for_the_input(spark, sf0001):
+    from feedwright.session import input_bytes, size_for_input
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert input_bytes(spark, [f"{sf0001}/plan_lines.parquet"]) > 0
+    count = size_for_input(spark, [f"{sf0001}/plan_lines.parquet"])
+    assert count >= 8
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    spark.conf.set("spark.sql.shuffle.partitions", before)
