@@ -27,7 +27,7 @@ PLAN_ARITY = len(PLAN_FIELDS)
 CUSTNUM_INDEX = PLAN_FIELDS.index("custnum")
 
 # Most files whose first lines are broadcast to every task.
-_HEADER_TABLE_MAX_ROWS = 2_000_000
+HEADER_TABLE_MAX_ROWS = 2_000_000
 
 
 def with_file_header(
@@ -43,7 +43,7 @@ def with_file_header(
         F.col(file_col).alias("_header_file"), F.col("value").alias("_file_header")
     )
     joined = join_dimension(
-        lines, heads, file_col, "_header_file", "left", _HEADER_TABLE_MAX_ROWS, BROADCAST_MAX_BYTES
+        lines, heads, file_col, "_header_file", "left", HEADER_TABLE_MAX_ROWS, BROADCAST_MAX_BYTES
     )
     return joined.drop("_header_file")
 

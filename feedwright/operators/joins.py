@@ -18,13 +18,15 @@ SALT_BUCKETS = 32
 
 
 def fits_broadcast(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+    df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
 ) -> bool:
     """Measure ``df`` and say whether it is small enough to ship to every executor.
 
     Reads at most ``max_rows + 1`` rows. Bytes count the UTF-8 length of string columns plus
-    eight bytes for every other column.
+    eight bytes for every other column. Limits default to the module's bounds.
     """
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    max_bytes = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
     widths: list[Column] = []
     for field in df.schema.fields:
         if isinstance(field.dataType, StringType):
@@ -39,12 +41,13 @@ def fits_broadcast(
     return row["rows"] <= max_rows and row["bytes"] <= max_bytes
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
     """Non-NULL key values that hold at least ``share`` of the rows of ``df``.
 
     There are at most ``1 / share`` of them, so the list is bounded whatever the data size.
     The counts are partial-aggregated before the shuffle.
     """
+    share = HOT_KEY_SHARE if share is None else share
     total = df.count()
     if total == 0:
         return []
@@ -60,7 +63,7 @@ def salted_join(
     small_key: str,
     how: str,
     keys: list,
-    buckets: int = SALT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Shuffle join that spreads each hot key of ``big`` over ``buckets`` tasks.
 
@@ -70,6 +73,7 @@ def salted_join(
     """
     if not keys:
         return big.join(small, big[big_key] == small[small_key], how)
+    buckets = SALT_BUCKETS if buckets is None else buckets
     salt = "__salt"
     hot_big = F.col(big_key).isin(keys)
     salted_big = big.withColumn(
@@ -102,9 +106,9 @@ def join_dimension(
     big_key: str,
     small_key: str,
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-    max_bytes: int = BROADCAST_MAX_BYTES,
-    hot_share: float = HOT_KEY_SHARE,
+    max_rows: int | None = None,
+    max_bytes: int | None = None,
+    hot_share: float | None = None,
 ) -> DataFrame:
     """Join a fact frame to a dimension: broadcast when measured small, else a salted shuffle.
 
