@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import parse_int32, split_keep_empty, trim_controls
-from feedwright.operators.joins import BROADCAST_MAX_BYTES, join_dimension
+from feedwright.operators.joins import join_dimension
 from feedwright.schemas import PLAN_FIELDS
 
 STATUSES = ["header", "blank", "bad_arity", "bad_int", "blank_key", "ok"]
@@ -42,9 +42,7 @@ def with_file_header(
     heads = lines.where(F.col(line_col) == 1).select(
         F.col(file_col).alias("_header_file"), F.col("value").alias("_file_header")
     )
-    joined = join_dimension(
-        lines, heads, file_col, "_header_file", "left", HEADER_TABLE_MAX_ROWS, BROADCAST_MAX_BYTES
-    )
+    joined = join_dimension(lines, heads, file_col, "_header_file", "left", HEADER_TABLE_MAX_ROWS)
     return joined.drop("_header_file")
 
 
