@@ -83,6 +83,16 @@ def hourly_keyword_counts_batch(spark: SparkSession, folder: str) -> DataFrame:
     return chat.hourly_keyword_counts(_kept_tokens(spark, folder, keep=("ts",)))
 
 
+def daily_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept customer tokens per UTC day of record time, to follow recurring issues over time."""
+    return chat.daily_keyword_counts(_kept_tokens(spark, folder, keep=("ts",)))
+
+
+def top_keywords_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most frequent customer keywords of each day."""
+    return chat.top_keywords_per_day(daily_keyword_counts(spark, folder), 5)
+
+
 def approx_keyword_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     return chat.approx_heavy_hitters(_kept_tokens(spark, folder))
 

@@ -141,6 +141,24 @@ def hourly_keyword_counts(tokens: DataFrame, ts: str = "ts") -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("occurance"))
 
 
+def daily_keyword_counts(tokens: DataFrame, ts: str = "ts") -> DataFrame:
+    """Kept tokens per UTC calendar day of their record's time and keyword."""
+    return tokens.groupBy(utc_day(ts).alias("day"), F.col("text").alias("chatkeywords")).agg(
+        F.count(F.lit(1)).alias("occurance")
+    )
+
+
+def top_keywords_per_day(daily: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent keywords of each day, ties broken by keyword, numbered by
+    ``rank``. The rank filter lets Spark keep only ``k`` rows per day in each task before the
+    shuffle."""
+    order = Window.partitionBy("day").orderBy(F.desc("occurance"), F.asc("chatkeywords"))
+    ranked = daily.select(
+        "day", F.row_number().over(order).cast("int").alias("rank"), "chatkeywords", "occurance"
+    )
+    return ranked.where(F.col("rank") <= k)
+
+
 def utc_day(ts) -> F.Column:
     """The UTC calendar day of a timestamp, independent of the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts

@@ -128,3 +128,20 @@ def test_kafka_columns_decode_to_record_shape(spark):
     row = decode_kafka(raw).first()
     assert (row.topic, row.kafka_partition, row.kafka_offset, row.chat_key, row.value) == (
         "support-chat", 0, 5, "cust-1", "1~hello~c")
+
+
+def test_stop_list_edit_applies_from_the_next_batch(spark, sf0001, landed):
+    _, paths = landed
+    out = outputs(spark)
+    chat_stream.ensure_token_table(spark, out.token_table)
+    lists = iter([["the"], ["the", "my"]])
+
+    def load():
+        return spark.createDataFrame([(w,) for w in next(lists)], "stopword string")
+
+    chat_stream.process_batch(spark.read.parquet(paths[0]), 0, load, out)
+    chat_stream.process_batch(spark.read.parquet(paths[1]), 1, load, out)
+    tokens = spark.table(out.token_table)
+    assert tokens.where("batch_id = 0 AND text = 'my'").count() > 0
+    assert tokens.where("batch_id = 1 AND text = 'my'").count() == 0
+    assert tokens.where("text = 'the'").count() == 0
