@@ -1,4 +1,4 @@
-"""Scalar expressions on edge values."""
+"""Scalar expressions on edge values; names, URLs and messages are made up for the test."""
 
 import datetime as dt
 

@@ -121,6 +121,7 @@ def test_file_stream_counts_every_line(spark, sf0001):
 def test_kafka_columns_decode_to_record_shape(spark):
     import datetime as dt
 
+    # A Kafka-shaped record made up for the test.
     raw = spark.createDataFrame(
         [(b"cust-1", b"1~hello~c", "support-chat", 0, 5, dt.datetime(2026, 6, 1), 0)],
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
