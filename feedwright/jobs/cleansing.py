@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feedwright.jobs.tables import table
 from feedwright.operators import cleanse, reconcile
-from feedwright.schemas import PLAN_FIELDS
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,5 +107,3 @@ def cleansed_plans(spark: SparkSession, folder: str) -> DataFrame:
 def issuer_plan_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.issuer_plan_counts(cleansed_plans(spark, folder))
 
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["PLAN_FIELDS"]

@@ -17,7 +17,7 @@ from feedwright.jobs.tables import QUERY_AS_OF, table
 from feedwright.operators import cleanse, curate, enrich, roster
 from feedwright.plans import chat_keywords, cleansing, curation, reporting
 from feedwright.schemas import CURATED_COLUMNS, ENRICHED_COLUMNS, PLAN_FIELDS
-from feedwright.session import checkpoint_root, data_files, fresh_path
+from feedwright.session import data_files, fresh_path
 from feedwright.sinks import writers
 
 DATABASE = "feedwright"
@@ -106,7 +106,7 @@ def curate_plans_job(spark: SparkSession, folder: str) -> DataFrame:
         prepared_table=_table_name("prepared"),
         curated_table=_table_name("curated"),
     )
-    result = curation.curate_plans(spark, table(spark, folder, "plan_rows"), outputs, QUERY_AS_OF)
+    curation.curate_plans(spark, table(spark, folder, "plan_rows"), outputs, QUERY_AS_OF)
     return spark.table(outputs.curated_table)
 
 
@@ -149,5 +149,3 @@ def chat_keywords_batch(spark: SparkSession, folder: str) -> DataFrame:
     stopwords = table(spark, folder, "stopword_lines").select(F.col("value").alias("stopword"))
     return chat_keywords.chat_keywords_batch(spark, records, stopwords, outputs).counts
 
-
-__all__ = ["checkpoint_root"]
