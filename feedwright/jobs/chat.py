@@ -28,34 +28,42 @@ def _kept_tokens(spark: SparkSession, folder: str, keep=()) -> DataFrame:
 
 
 def parse_chat_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted chat records as id, chat and type, one per topic position."""
     return chat.parse_chat(_records(spark, folder))
 
 
 def chat_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Chat records that do not parse, with the reason."""
     return chat.chat_rejects(_records(spark, folder))
 
 
 def customer_chat_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed records of customers (type exactly 'c')."""
     return _turns(spark, folder)
 
 
 def chat_token_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer turn split into its white-space tokens."""
     return chat.token_arrays(_turns(spark, folder))
 
 
 def chat_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per token occurrence of the customer turns."""
     return chat.explode_tokens(_turns(spark, folder, keep=()))
 
 
 def stopword_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The stop-word list as stored, one row per line."""
     return _stopwords(spark, folder)
 
 
 def chat_tokens_without_stopwords(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer tokens that are not stop words."""
     return _kept_tokens(spark, folder)
 
 
 def chat_tokens_flagged(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer token with whether it is a stop word."""
     tokens = chat.explode_tokens(_turns(spark, folder, keep=()))
     return chat.flag_stopwords(tokens, _stopwords(spark, folder))
 
@@ -66,14 +74,17 @@ def chat_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent customer keywords."""
     return chat.top_keywords(chat_keyword_counts(spark, folder), 10)
 
 
 def keywords_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword counts per customer, to find each customer's recurring issues."""
     return chat.keywords_per_customer(_kept_tokens(spark, folder))
 
 
 def kafka_chat_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Chat values decoded per topic position, replays counted once."""
     records = _records(spark, folder)
     return records.where(F.col("value").isNotNull()).select(*CHAT_POSITION, "ts", "value")
 
@@ -94,14 +105,17 @@ def top_keywords_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_keyword_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    """Keywords holding at least one percent of kept tokens, estimated."""
     return chat.approx_heavy_hitters(_kept_tokens(spark, folder))
 
 
 def approx_daily_chat_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct chatting customers per UTC day."""
     return chat.approx_daily_customers(_turns(spark, folder, keep=("ts",)))
 
 
 def chat_intent_model(spark: SparkSession, folder: str) -> DataFrame:
+    """One learned intent for every customer turn."""
     turns = _turns(spark, folder)
     labels = table(spark, folder, "chat_intent_labels")
     model, names = intent.train_intent_model(intent.labelled_turns(turns, labels))

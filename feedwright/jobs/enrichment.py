@@ -30,40 +30,49 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roster_customers_by_arity(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct five-field lines of the mixed file, as customers."""
     return roster.customers_by_arity(_roster(spark, folder))
 
 
 def roster_states_by_arity(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct two-field lines of the mixed file, as states."""
     return roster.states_by_arity(_roster(spark, folder))
 
 
 def read_roster_ragged(spark: SparkSession, folder: str) -> DataFrame:
+    """The mixed file read five CSV columns wide."""
     return roster.read_ragged(_roster(spark, folder))
 
 
 def roster_customers_by_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Mixed-file rows with a third column, as customers."""
     return roster.customers_by_null(roster.read_ragged(_roster(spark, folder)))
 
 
 def roster_states_by_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Mixed-file rows without a third column, as states."""
     return roster.states_by_null(roster.read_ragged(_roster(spark, folder)))
 
 
 def plans_with_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared plans joined to named states on the state code."""
     states = roster.states_by_arity(_roster(spark, folder))
     return enrich.with_state(_prepared(spark, folder), states)
 
 
 def plans_with_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared plans joined to customers on the customer number as text."""
     customers = roster.customers_by_arity(_roster(spark, folder))
     return enrich.with_customer(_prepared(spark, folder), customers)
 
 
 def enriched_plans(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared plans with derived columns, state name, age and profession."""
     return _enriched(spark, folder)
 
 
 def enriched_plans_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched plans computed by SQL over registered views."""
     lines = _roster(spark, folder)
     return enrich.enrich_plans_sql(
         spark,
@@ -76,6 +85,7 @@ def enriched_plans_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_plans(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared plans that lose their state, their customer or both."""
     lines = _roster(spark, folder)
     return enrich.unmatched_plans(
         _prepared(spark, folder, keep=("file_name", "row_no")),
@@ -85,24 +95,30 @@ def unmatched_plans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def age_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Average age and plan count by state, protocol and profession."""
     return report.age_report(_enriched(spark, folder))
 
 
 def plan_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The age report ranked within each protocol."""
     return report.rank_within_protocol(report.age_report(_enriched(spark, folder)))
 
 
 def top_professions_per_protocol(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best-ranked report groups of each protocol."""
     return report.top_per_protocol(plan_report(spark, folder), 3)
 
 
 def protocol_mix_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's plans per protocol and their share."""
     return report.protocol_mix(_enriched(spark, folder))
 
 
 def approx_distinct_customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers holding plans in each state."""
     return report.approx_distinct(_enriched(spark, folder), "state", "custnum", "approx_customers")
 
 
 def approx_age_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th-percentile age per state."""
     return report.approx_age_quantiles(_enriched(spark, folder))

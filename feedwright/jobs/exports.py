@@ -53,6 +53,7 @@ def cleanse_and_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merged_text_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged records written as comma-delimited text to a new path, read back line by line."""
     merged = cleanse.merged_records(cleanse.classify_lines(table(spark, folder, "plan_lines")))
     path = fresh_path(spark, "merged-text")
     writers.write_text_lines(merged, PLAN_FIELDS, path)
@@ -60,6 +61,7 @@ def merged_text_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines saved by feed and reason, read back as (feed, reason, value)."""
     rejects = cleanse.rejects(cleanse.classify_lines(table(spark, folder, "plan_lines")))
     path = fresh_path(spark, "rejects")
     writers.write_partitioned(rejects.select("feed", "reason", "value"), path, ["feed", "reason"])
@@ -69,30 +71,35 @@ def reject_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curated_json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated rows exported as JSON lines, read back under the curated schema."""
     path = fresh_path(spark, "curated-json")
     writers.write_json(_curated(spark, folder), path)
     return writers.read_json_export(spark, path, CURATED_SCHEMA).select(*CURATED_COLUMNS)
 
 
 def curated_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated rows exported as '~'-delimited CSV with a header, read back."""
     path = fresh_path(spark, "curated-csv")
     writers.write_csv(_curated(spark, folder), path, sep="~", header=True)
     return writers.read_csv_export(spark, path, CURATED_SCHEMA, sep="~")
 
 
 def curated_table_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated rows appended to a new managed table, read back."""
     name = _table_name("curated")
     writers.append_table(_curated(spark, folder), name)
     return spark.table(name)
 
 
 def curated_external_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated rows appended to an external table at a new location, read back."""
     name = _table_name("curated_external")
     writers.append_external_table(_curated(spark, folder), name, fresh_path(spark, "external"))
     return spark.table(name)
 
 
 def prepared_table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared rows replacing a managed table, read back."""
     name = _table_name("prepared")
     writers.overwrite_table(_prepared(spark, folder), name)
     return spark.table(name)
@@ -111,6 +118,7 @@ def curate_plans_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched_parquet_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows written as exactly one Parquet file, read back."""
     lines = table(spark, folder, "roster_lines")
     enriched = enrich.enrich_plans(
         _prepared(spark, folder),

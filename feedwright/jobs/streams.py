@@ -47,21 +47,25 @@ def run_keyword_stream(spark: SparkSession, folder: str) -> chat_stream.StreamOu
 
 
 def stream_chat_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The token table after the replayed stream: kept (id, text) tokens."""
     outputs = run_keyword_stream(spark, folder)
     return spark.table(outputs.token_table).select("id", "text")
 
 
 def stream_batch_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword counts of each micro-batch on its own, with its batch id."""
     outputs = run_keyword_stream(spark, folder)
     return chat_stream.batch_counts(spark, outputs.counts)
 
 
 def chat_keywords_kafka_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword totals over every batch of the replayed stream."""
     outputs = run_keyword_stream(spark, folder)
     return chat_stream.keyword_totals_from_batches(spark, outputs.counts)
 
 
 def stream_total_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running keyword totals kept in checkpointed streaming state."""
     path = fresh_path(spark, "stream-totals")
     source = stream_table(spark, _folder_file(folder, "chat_records"))
     stopwords = _stopword_loader(spark, folder)()
@@ -73,6 +77,7 @@ def stream_total_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword counts per UTC hour of record time, late records included."""
     path = fresh_path(spark, "stream-hourly")
     source = stream_table(spark, _folder_file(folder, "chat_records"))
     stopwords = _stopword_loader(spark, folder)()
