@@ -23,3 +23,32 @@ def test_session_is_sized_for_the_input(spark, sf0001):
     assert count >= 8
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
     spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_chat_commands_run_end_to_end(spark, sf0001):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from feedwright.cli import main
+    from feedwright.jobs import chat
+    from feedwright.session import fresh_path
+
+    counts = fresh_path(spark, "cli-counts")
+    main(["chat", "--records", f"{sf0001}/chat_records.parquet", "--stopwords",
+          f"{sf0001}/stopword_lines.parquet", "--token-table", "feedwright_test.cli_tokens",
+          "--counts", counts, "--rejects", fresh_path(spark, "cli-rejects")])
+    expected = sorted(map(tuple, chat.chat_keyword_counts(spark, sf0001).collect()))
+    got = spark.read.schema("chatkeywords string, occurance bigint").json(counts)
+    assert sorted(map(tuple, got.collect())) == expected
+
+    watched = fresh_path(spark, "cli-watched")
+    records = spark.read.parquet(f"{sf0001}/chat_records.parquet").where(F.col("value").isNotNull())
+    records.select("value").write.option("lineSep", "\n").text(watched)
+    stream_counts = fresh_path(spark, "cli-stream-counts")
+    main(["chat-stream", "--directory", watched, "--stopwords", f"{sf0001}/stopword_lines.parquet",
+          "--token-table", "feedwright_test.cli_stream_tokens", "--counts", stream_counts,
+          "--rejects", fresh_path(spark, "cli-stream-rejects"),
+          "--checkpoint", fresh_path(spark, "cli-stream-ckpt"), "--once"])
+    assert os.path.isdir(stream_counts)
+    assert spark.table("feedwright_test.cli_stream_tokens").count() > 0
