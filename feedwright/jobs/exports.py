@@ -10,26 +10,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
-from pyspark.sql.types import TimestampType
 
 from feedwright.jobs.tables import QUERY_AS_OF, table
 from feedwright.operators import cleanse, curate, enrich, roster
 from feedwright.plans import chat_keywords, cleansing, curation, reporting
-from feedwright.schemas import CURATED_COLUMNS, ENRICHED_COLUMNS, PLAN_FIELDS
+from feedwright.schemas import CURATED_COLUMNS, CURATED_SCHEMA, ENRICHED_COLUMNS, PLAN_FIELDS
 from feedwright.session import data_files, fresh_path
 from feedwright.sinks import writers
 
 DATABASE = "feedwright"
 
-_TYPES = {
-    "IssuerId": IntegerType(),
-    "IssuerId2": IntegerType(),
-    "BusinessDate": DateType(),
-    "sysdt": DateType(),
-    "systs": TimestampType(),
-}
-CURATED_SCHEMA = StructType([StructField(c, _TYPES.get(c, StringType())) for c in CURATED_COLUMNS])
 
 
 def _table_name(purpose: str) -> str:

@@ -40,14 +40,20 @@ def chat_keywords_batch(
     if dedupe_positions:
         records = chat.distinct_positions(records)
     records = records.persist(StorageLevel.DISK_ONLY)
-    keep = [c for c in ("topic", "kafka_partition", "kafka_offset") if c in records.columns]
-    rejects = chat.chat_rejects(records, keep=tuple(keep))
-    write_parquet(rejects, outputs.rejects)
-    turns = chat.customer_turns(chat.parse_chat(records, keep=()))
-    kept = chat.remove_stopwords(chat.explode_tokens(turns), stopwords)
-    kept = kept.persist(StorageLevel.DISK_ONLY)
-    append_table(kept, outputs.token_table)
-    counts = chat.keyword_counts(kept)
-    write_json(counts, outputs.counts_json)
-    return ChatResult(spark.read.schema(counts.schema).json(outputs.counts_json),
-                      spark.read.parquet(outputs.rejects))
+    kept = None
+    try:
+        keep = [c for c in ("topic", "kafka_partition", "kafka_offset") if c in records.columns]
+        write_parquet(chat.chat_rejects(records, keep=tuple(keep)), outputs.rejects)
+        turns = chat.customer_turns(chat.parse_chat(records, keep=()))
+        kept = chat.remove_stopwords(chat.explode_tokens(turns), stopwords)
+        kept = kept.persist(StorageLevel.DISK_ONLY)
+        append_table(kept, outputs.token_table)
+        counts = chat.keyword_counts(kept)
+        write_json(counts, outputs.counts_json)
+    finally:
+        if kept is not None:
+            kept.unpersist()
+        records.unpersist()
+    return ChatResult(
+        spark.read.schema(counts.schema).json(outputs.counts_json), spark.read.parquet(outputs.rejects)
+    )

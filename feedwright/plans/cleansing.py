@@ -60,6 +60,8 @@ def cleanse_and_merge(
     deduplicated records under the typed plan schema, with the audit, the count check and the
     duplicate count. Lines are classified once and kept on disk for every output; the merged
     counts are observed while the merged records are written, so they cost no extra pass.
+    The deduplicated records stay cached on disk for the returned frame; call ``unpersist()``
+    on ``result.records`` when done with it.
     """
     require_absent(spark, *outputs.paths())
     classified = cleanse.classify_lines(lines, header).persist(StorageLevel.DISK_ONLY)

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.functions.plans import as_timestamp
 from feedwright.operators import curate
-from feedwright.sinks.writers import append_table, overwrite_table, write_csv, write_json
+from feedwright.schemas import CURATED_SCHEMA
+from feedwright.sinks.writers import (
+    append_table,
+    overwrite_table,
+    read_json_export,
+    write_csv,
+    write_json,
+)
 
 
 @dataclass(frozen=True)
@@ -38,15 +45,19 @@ def curate_plans(
 
     Every output of the run carries the same ``as_of`` stamp. The prepared rows replace
     ``prepared_table``; the curated rows overwrite the JSON and ``~``-CSV exports and are
-    appended to ``curated_table``. The curated rows are kept on disk across the three writes.
+    appended to ``curated_table``. The curated rows are kept on disk across the three writes;
+    the returned rows are read back from this run's JSON export.
     """
     as_of = as_timestamp(as_of)
     prepared = curate.prepare_plans(curate.type_plan_rows(rows, keep=()), as_of)
     overwrite_table(prepared, outputs.prepared_table)
     prepared = spark.table(outputs.prepared_table)
     curated = curate.curate_plans(curate.complete_plans(prepared)).persist(StorageLevel.DISK_ONLY)
-    complete_rows = curated.count()
-    write_json(curated, outputs.json, single_file=outputs.single_file)
-    write_csv(curated, outputs.csv, sep="~", header=True, single_file=outputs.single_file)
-    append_table(curated, outputs.curated_table)
-    return CurationResult(curated, complete_rows)
+    try:
+        complete_rows = curated.count()
+        write_json(curated, outputs.json, single_file=outputs.single_file)
+        write_csv(curated, outputs.csv, sep="~", header=True, single_file=outputs.single_file)
+        append_table(curated, outputs.curated_table)
+    finally:
+        curated.unpersist()
+    return CurationResult(read_json_export(spark, outputs.json, CURATED_SCHEMA), complete_rows)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.functions.plans import DEFAULT_PROTOCOL_FALLBACK, as_timestamp
@@ -39,8 +38,9 @@ def plan_report(
     """Run the reporting job.
 
     Plans are enriched through SQL over registered views (``use_sql``) or the DataFrame API;
-    both give the same rows. The enriched rows are written as one Parquet file, and the ranked
-    report replaces ``jdbc_table`` when a connection is given.
+    both give the same rows. The enriched rows are written as one Parquet file; the report is
+    computed from that written file, so the joins run once, and it replaces ``jdbc_table`` when a
+    connection is given.
     """
     as_of = as_timestamp(as_of)
     prepared = curate.prepare_plans(curate.type_plan_rows(plan_rows, keep=()), as_of)
@@ -50,8 +50,8 @@ def plan_report(
         enriched = enrich.enrich_plans_sql(spark, prepared, states, customers, as_of, fallback)
     else:
         enriched = enrich.enrich_plans(prepared, states, customers, as_of, fallback)
-    enriched = enriched.persist(StorageLevel.DISK_ONLY)
     write_parquet(enriched, outputs.enriched_parquet, single_file=True)
+    enriched = spark.read.parquet(outputs.enriched_parquet)
     ranked = report.rank_within_protocol(report.age_report(enriched))
     if outputs.jdbc_url and outputs.jdbc_table:
         write_jdbc(ranked, outputs.jdbc_url, outputs.jdbc_table, outputs.jdbc_properties)

@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 # The ten fields of a plan record, in feed order.
@@ -62,6 +63,18 @@ PREPARED_COLUMNS = [
 
 CURATED_COLUMNS = PREPARED_COLUMNS + ["NetworkNameTrimmed"]
 
+_CURATED_TYPES = {
+    "IssuerId": IntegerType(),
+    "IssuerId2": IntegerType(),
+    "BusinessDate": DateType(),
+    "sysdt": DateType(),
+    "systs": TimestampType(),
+}
+# Curated plan rows as exported: typed ids and dates, load stamps, everything else text.
+CURATED_SCHEMA = StructType(
+    [StructField(c, _CURATED_TYPES.get(c, StringType())) for c in CURATED_COLUMNS]
+)
+
 ENRICHED_COLUMNS = PREPARED_COLUMNS + [
     "cleannetworkname",
     "curdt",
