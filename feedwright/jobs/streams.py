@@ -30,13 +30,16 @@ def _stopword_loader(spark: SparkSession, folder: str):
     return load
 
 
-def run_keyword_stream(spark: SparkSession, folder: str) -> chat_stream.StreamOutputs:
+def run_keyword_stream(
+    spark: SparkSession, folder: str, hourly: bool = False
+) -> chat_stream.StreamOutputs:
     """Replay the records through the micro-batch keyword job; returns where it wrote."""
     outputs = chat_stream.StreamOutputs(
         token_table=f"feedwright.stream_tokens_{uuid.uuid4().hex[:10]}",
         counts=fresh_path(spark, "stream-counts"),
         rejects=fresh_path(spark, "stream-rejects"),
         checkpoint=fresh_path(spark, "stream-checkpoint"),
+        hourly=fresh_path(spark, "stream-hourly") if hourly else None,
     )
     source = stream_table(spark, _folder_file(folder, "chat_records"))
     query = chat_stream.start_keyword_stream(
@@ -77,8 +80,15 @@ def stream_total_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Keyword counts per UTC hour of record time, late records included."""
-    path = fresh_path(spark, "stream-hourly")
+    """Keyword counts per UTC hour of record time, late records included: each micro-batch
+    writes its own hourly counts and the totals are their sums, so no state grows."""
+    outputs = run_keyword_stream(spark, folder, hourly=True)
+    return chat_stream.hourly_totals_from_batches(spark, outputs.hourly)
+
+
+def hourly_keyword_counts_stateful(spark: SparkSession, folder: str) -> DataFrame:
+    """The same hourly counts kept in checkpointed streaming state."""
+    path = fresh_path(spark, "stream-hourly-state")
     source = stream_table(spark, _folder_file(folder, "chat_records"))
     stopwords = _stopword_loader(spark, folder)()
     query = chat_stream.start_hourly_counts(

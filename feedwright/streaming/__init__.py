@@ -5,6 +5,7 @@ from feedwright.streaming.chat_stream import (
     batch_counts,
     ensure_token_table,
     hourly_totals,
+    hourly_totals_from_batches,
     keyword_totals_from_batches,
     running_totals,
     start_hourly_counts,
@@ -17,6 +18,7 @@ __all__ = [
     "batch_counts",
     "ensure_token_table",
     "hourly_totals",
+    "hourly_totals_from_batches",
     "keyword_totals_from_batches",
     "running_totals",
     "start_hourly_counts",

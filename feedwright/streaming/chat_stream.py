@@ -7,7 +7,8 @@ replaced as a whole. A replayed batch therefore replaces its own outputs, and th
 makes a restart resume where the last committed batch ended.
 
 :func:`start_running_totals` and :func:`start_hourly_counts` keep per-keyword totals in
-checkpointed streaming state and emit the changed totals after each batch.
+checkpointed streaming state and emit the changed totals after each batch. The micro-batch
+job can also write per-batch hourly counts, which sum to the same hourly totals with no state.
 """
 
 from __future__ import annotations
@@ -28,10 +29,14 @@ DEFAULT_TRIGGER = {"processingTime": "50 seconds"}
 
 @dataclass(frozen=True)
 class StreamOutputs:
+    """Where the micro-batch keyword job writes. ``hourly`` is optional: when set and the
+    records carry a time, each batch also writes its counts per UTC hour and keyword."""
+
     token_table: str
     counts: str
     rejects: str
     checkpoint: str
+    hourly: str | None = None
 
 
 def ensure_token_table(spark: SparkSession, table: str) -> None:
@@ -68,20 +73,27 @@ def process_batch(
     if batch.isEmpty():
         return
     positions = _has_positions(batch)
+    timed = outputs.hourly is not None and "ts" in batch.columns
     records = chat.distinct_positions(batch) if positions else batch
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = None
     try:
         keep = tuple(CHAT_POSITION) if positions else ()
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
         _write_batch(chat.chat_rejects(records, keep=keep).select("*", tag), outputs.rejects, "parquet")
-        turns = chat.customer_turns(chat.parse_chat(records, keep=()))
-        kept = chat.remove_stopwords(chat.explode_tokens(turns), load_stopwords())
+        carry = ("ts",) if timed else ()
+        turns = chat.customer_turns(chat.parse_chat(records, keep=carry))
+        kept = chat.remove_stopwords(chat.explode_tokens(turns, keep=carry), load_stopwords())
         kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
         kept.select("id", "text", tag).write.insertInto(outputs.token_table, overwrite=True)
         counts = chat.keyword_counts(kept).select(tag, "chatkeywords", "occurance")
         _write_batch(counts, outputs.counts, "json")
-        kept.unpersist()
+        if timed:
+            hourly = chat.hourly_keyword_counts(kept).select(tag, "window_start", "chatkeywords", "occurance")
+            _write_batch(hourly, outputs.hourly, "parquet")
     finally:
+        if kept is not None:
+            kept.unpersist()
         records.unpersist()
 
 
@@ -158,8 +170,10 @@ def start_hourly_counts(
     trigger: dict | None = None,
     dedupe_positions: bool = False,
 ) -> StreamingQuery:
-    """Keyword counts per UTC hour of record time. No watermark: a late record still counts
-    in the hour of its own time, whatever its delay."""
+    """Keyword counts per UTC hour of record time in checkpointed state. No watermark: a late
+    record still counts in the hour of its own time, whatever its delay, so the state keeps one
+    entry per hour and keyword. The micro-batch job's ``hourly`` output gives the same counts
+    without state."""
     kept = _kept_tokens(source, stopwords, dedupe_positions, keep=("ts",))
     hourly = chat.hourly_keyword_counts(kept)
     return _start_update_stream(hourly, path, checkpoint, trigger)
@@ -180,6 +194,16 @@ def keyword_totals_from_batches(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def hourly_totals_from_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Counts per (UTC hour, keyword) over every batch so far: the sum of each batch's own
+    hourly counts. No streaming state is kept, so a record of any delay still counts."""
+    return (
+        spark.read.parquet(path)
+        .groupBy("window_start", "chatkeywords")
+        .agg(F.sum("occurance").cast("bigint").alias("occurance"))
+    )
+
+
 def running_totals(spark: SparkSession, path: str) -> DataFrame:
     """Latest running total per keyword; totals never decrease, so the latest is the largest."""
     return (

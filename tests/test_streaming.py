@@ -146,3 +146,21 @@ def test_stop_list_edit_applies_from_the_next_batch(spark, sf0001, landed):
     assert tokens.where("batch_id = 0 AND text = 'my'").count() > 0
     assert tokens.where("batch_id = 1 AND text = 'my'").count() == 0
     assert tokens.where("text = 'the'").count() == 0
+
+
+def test_per_batch_hourly_counts_sum_to_the_stateful_ones(spark, sf0001, landed):
+    folder, _ = landed
+    out = chat_stream.StreamOutputs(
+        token_table=f"feedwright_test.tokens_h{fresh_path(spark, 'x')[-10:]}",
+        counts=fresh_path(spark, "h-counts"), rejects=fresh_path(spark, "h-rejects"),
+        checkpoint=fresh_path(spark, "h-ckpt"), hourly=fresh_path(spark, "h-hourly"),
+    )
+    for _ in range(2):
+        source = stream_table(spark, folder, max_files_per_trigger=1)
+        chat_stream.start_keyword_stream(spark, source, loader(spark, sf0001), out, NOW).awaitTermination()
+    stateless = chat_stream.hourly_totals_from_batches(spark, out.hourly)
+    records = chat.distinct_positions(spark.read.parquet(f"{sf0001}/chat_records.parquet"))
+    stop = loader(spark, sf0001)()
+    turns = chat.customer_turns(chat.parse_chat(records, keep=("ts",)))
+    expected = chat.hourly_keyword_counts(chat.remove_stopwords(chat.explode_tokens(turns, keep=("ts",)), stop))
+    assert sorted(map(tuple, stateless.collect())) == sorted(map(tuple, expected.collect()))
