@@ -26,6 +26,7 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
         roster.customers_by_arity(lines),
         QUERY_AS_OF,
         DEFAULT_PROTOCOL_FALLBACK,
+        broadcast=enrich.roster_fits_broadcast(lines),
     )
 
 
@@ -56,14 +57,18 @@ def roster_states_by_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def plans_with_state(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared plans joined to named states on the state code."""
-    states = roster.states_by_arity(_roster(spark, folder))
-    return enrich.with_state(_prepared(spark, folder), states)
+    lines = _roster(spark, folder)
+    states = roster.states_by_arity(lines)
+    return enrich.with_state(_prepared(spark, folder), states, broadcast=enrich.roster_fits_broadcast(lines))
 
 
 def plans_with_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared plans joined to customers on the customer number as text."""
-    customers = roster.customers_by_arity(_roster(spark, folder))
-    return enrich.with_customer(_prepared(spark, folder), customers)
+    lines = _roster(spark, folder)
+    customers = roster.customers_by_arity(lines)
+    return enrich.with_customer(
+        _prepared(spark, folder), customers, broadcast=enrich.roster_fits_broadcast(lines)
+    )
 
 
 def enriched_plans(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,6 +86,7 @@ def enriched_plans_sql(spark: SparkSession, folder: str) -> DataFrame:
         roster.customers_by_arity(lines),
         QUERY_AS_OF,
         DEFAULT_PROTOCOL_FALLBACK,
+        broadcast=enrich.roster_fits_broadcast(lines),
     )
 
 
@@ -91,6 +97,7 @@ def unmatched_plans(spark: SparkSession, folder: str) -> DataFrame:
         _prepared(spark, folder, keep=("file_name", "row_no")),
         roster.states_by_arity(lines),
         roster.customers_by_arity(lines),
+        broadcast=enrich.roster_fits_broadcast(lines),
     )
 
 

@@ -115,6 +115,7 @@ def enriched_parquet_export(spark: SparkSession, folder: str) -> DataFrame:
         roster.states_by_arity(lines),
         roster.customers_by_arity(lines),
         QUERY_AS_OF,
+        broadcast=enrich.roster_fits_broadcast(lines),
     )
     path = fresh_path(spark, "enriched-parquet")
     writers.write_parquet(enriched, path, single_file=True)

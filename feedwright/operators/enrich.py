@@ -31,14 +31,29 @@ def customer_details(customers: DataFrame) -> DataFrame:
     return customers.select("Id", F.col("Age").alias("age"), F.col("Profession").alias("profession"))
 
 
-def with_state(plans: DataFrame, states: DataFrame, how: str = "inner") -> DataFrame:
+def roster_fits_broadcast(roster_lines: DataFrame) -> bool:
+    """Whether states and customers routed from these raw lines may be broadcast.
+
+    Routing only filters and deduplicates lines, so the raw lines bound both tables; measuring
+    them stops after the bound instead of computing the deduplicated tables first.
+    """
+    return fits_broadcast(roster_lines.select("value"))
+
+
+def with_state(
+    plans: DataFrame, states: DataFrame, how: str = "inner", broadcast: bool | None = None
+) -> DataFrame:
     """Plans joined to named states on ``stcd = Code``, exact text; adds ``state``."""
-    return join_dimension(plans, state_names(states), "stcd", "Code", how).drop("Code")
+    joined = join_dimension(plans, state_names(states), "stcd", "Code", how, broadcast=broadcast)
+    return joined.drop("Code")
 
 
-def with_customer(plans: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+def with_customer(
+    plans: DataFrame, customers: DataFrame, how: str = "inner", broadcast: bool | None = None
+) -> DataFrame:
     """Plans joined to customers on ``custnum = Id`` as text; adds ``age`` and ``profession``."""
-    return join_dimension(plans, customer_details(customers), "custnum", "Id", how).drop("Id")
+    details = customer_details(customers)
+    return join_dimension(plans, details, "custnum", "Id", how, broadcast=broadcast).drop("Id")
 
 
 def derive_columns(
@@ -65,21 +80,25 @@ def enrich_plans(
     customers: DataFrame,
     as_of: dt.datetime,
     fallback: str = DEFAULT_PROTOCOL_FALLBACK,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Every combination of a prepared plan, a matching named state and a matching customer,
-    with the derived columns. Plans lacking either match are absent."""
+    with the derived columns. Plans lacking either match are absent. ``broadcast`` is a proven
+    size decision for both dimensions (see :func:`roster_fits_broadcast`)."""
     derived = derive_columns(prepared, as_of, fallback)
-    joined = with_customer(with_state(derived, states), customers)
+    joined = with_customer(with_state(derived, states, broadcast=broadcast), customers, broadcast=broadcast)
     return joined.select(*ENRICHED_COLUMNS)
 
 
-def unmatched_plans(prepared: DataFrame, states: DataFrame, customers: DataFrame) -> DataFrame:
+def unmatched_plans(
+    prepared: DataFrame, states: DataFrame, customers: DataFrame, broadcast: bool | None = None
+) -> DataFrame:
     """Prepared rows (carrying ``file_name`` and ``row_no``) that lose a side of the enrichment
     joins, with ``missing`` = ``'state'``, ``'customer'`` or ``'both'``."""
     codes = state_names(states).select(F.col("Code"), F.lit(True).alias("_has_state")).distinct()
     ids = customers.select(F.col("Id"), F.lit(True).alias("_has_customer")).distinct()
-    flagged = join_dimension(prepared, codes, "stcd", "Code", "left").drop("Code")
-    flagged = join_dimension(flagged, ids, "custnum", "Id", "left").drop("Id")
+    flagged = join_dimension(prepared, codes, "stcd", "Code", "left", broadcast=broadcast).drop("Code")
+    flagged = join_dimension(flagged, ids, "custnum", "Id", "left", broadcast=broadcast).drop("Id")
     has_state = F.coalesce(F.col("_has_state"), F.lit(False))
     has_customer = F.coalesce(F.col("_has_customer"), F.lit(False))
     missing = (
@@ -154,6 +173,7 @@ def enrich_plans_sql(
     customers: DataFrame,
     as_of: dt.datetime,
     fallback: str = DEFAULT_PROTOCOL_FALLBACK,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """The enriched rows computed by SQL over the views ``insureview``, ``statesview`` and
     ``custview``; the views are dropped again before returning.
@@ -167,8 +187,11 @@ def enrich_plans_sql(
         "statesview": states.where(F.col("State").isNotNull()).select("Code", "State"),
         "custview": customers.select("Id", "Age", "Profession"),
     }
-    small = [alias for alias, view in (("sv", "statesview"), ("cv", "custview"))
-             if fits_broadcast(views[view])]
+    small = [
+        alias
+        for alias, view in (("sv", "statesview"), ("cv", "custview"))
+        if (fits_broadcast(views[view]) if broadcast is None else broadcast)
+    ]
     hint = f"/*+ BROADCAST({', '.join(small)}) */ " if small else ""
     with registered_views(spark, views):
         statement = ENRICH_VIEWS_SQL.replace("{hint}", hint)

@@ -109,13 +109,18 @@ def join_dimension(
     max_rows: int | None = None,
     max_bytes: int | None = None,
     hot_share: float | None = None,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Join a fact frame to a dimension: broadcast when measured small, else a salted shuffle.
 
     The join condition is ``big[big_key] == small[small_key]``; NULL keys match nothing.
-    Both key columns stay in the output of inner and left joins.
+    Both key columns stay in the output of inner and left joins. ``broadcast`` passes a size
+    decision the caller has already proven (for example on the raw rows a deduplicated
+    dimension comes from); ``None`` measures ``small`` itself.
     """
-    if fits_broadcast(small, max_rows, max_bytes):
+    if broadcast is None:
+        broadcast = fits_broadcast(small, max_rows, max_bytes)
+    if broadcast:
         return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
     if big.isStreaming:
         return big.join(small, big[big_key] == small[small_key], how)

@@ -46,10 +46,11 @@ def plan_report(
     prepared = curate.prepare_plans(curate.type_plan_rows(plan_rows, keep=()), as_of)
     states = roster.states_by_arity(roster_lines)
     customers = roster.customers_by_arity(roster_lines)
+    small = enrich.roster_fits_broadcast(roster_lines)
     if use_sql:
-        enriched = enrich.enrich_plans_sql(spark, prepared, states, customers, as_of, fallback)
+        enriched = enrich.enrich_plans_sql(spark, prepared, states, customers, as_of, fallback, small)
     else:
-        enriched = enrich.enrich_plans(prepared, states, customers, as_of, fallback)
+        enriched = enrich.enrich_plans(prepared, states, customers, as_of, fallback, small)
     write_parquet(enriched, outputs.enriched_parquet, single_file=True)
     enriched = spark.read.parquet(outputs.enriched_parquet)
     ranked = report.rank_within_protocol(report.age_report(enriched))
