@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import parse_int32, tokenize
-from feedwright.operators.joins import join_dimension
+from feedwright.operators.joins import fits_broadcast, join_dimension
 from feedwright.session import checkpoint_root
 from feedwright.schemas import CHAT_POSITION
 
@@ -91,15 +91,18 @@ def remove_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Tokens whose text is not exactly a listed stop word (case and spaces count).
 
     An anti join on non-NULL, distinct list entries: a NULL in the list matches nothing
-    instead of emptying the result as ``NOT IN`` would.
+    instead of emptying the result as ``NOT IN`` would. The raw list, which bounds its distinct
+    entries, decides whether the entries are broadcast.
     """
-    return join_dimension(tokens, _stop_texts(stopwords), "text", "_stop", "left_anti")
+    small = fits_broadcast(stopwords.select("stopword"))
+    return join_dimension(tokens, _stop_texts(stopwords), "text", "_stop", "left_anti", broadcast=small)
 
 
 def flag_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Every token with ``is_stopword``; the unflagged rows equal :func:`remove_stopwords`."""
     matched = _stop_texts(stopwords).withColumn("_hit", F.lit(True))
-    joined = join_dimension(tokens, matched, "text", "_stop", "left")
+    small = fits_broadcast(stopwords.select("stopword"))
+    joined = join_dimension(tokens, matched, "text", "_stop", "left", broadcast=small)
     return joined.withColumn("is_stopword", F.coalesce(F.col("_hit"), F.lit(False))).drop(
         "_stop", "_hit"
     )
