@@ -37,3 +37,24 @@ def test_stamps_do_not_depend_on_evaluation(spark, sf0001):
 
 def test_count_rows(spark):
     assert reconcile.count_rows(spark.range(17)).first().rows == 17
+
+
+def test_fallback_label_and_text_keys(spark):
+    from feedwright.operators import enrich, roster
+
+    # Plans, states and customers made up for the test.
+    prepared = spark.createDataFrame(
+        [(1, 2, dt.date(2019, 10, 1), "AA", "S", "N", "ftp://x", "7", "M", "12", dt.date(2026, 6, 8),
+          dt.datetime(2026, 6, 8, 12)),
+         (1, 2, dt.date(2019, 10, 1), "AA", "S", "N", "https://x", "007", "M", "12", dt.date(2026, 6, 8),
+          dt.datetime(2026, 6, 8, 12))],
+        "IssuerId int, IssuerId2 int, BusinessDate date, stcd string, srcnm string, NetworkName string, "
+        "NetworkURL string, custnum string, MarketCoverage string, issueridcomposite string, sysdt date, "
+        "systs timestamp",
+    )
+    lines = spark.createDataFrame([("AA,Alpha",), ("7,Ann,Lee,30,Cook",)], "value string")
+    enriched = enrich.enrich_plans(
+        prepared, roster.states_by_arity(lines), roster.customers_by_arity(lines),
+        dt.datetime(2026, 6, 8, 12, tzinfo=dt.timezone.utc), fallback="none")
+    rows = enriched.collect()
+    assert [(r.custnum, r.protocol, r.state) for r in rows] == [("7", "none", "Alpha")]

@@ -77,3 +77,15 @@ def test_curation_job_stamps_every_output_alike(spark, sf0001):
         .distinct()
     )
     assert stamps.count() == 1
+
+
+def test_merged_output_is_written_before_dedup_and_dates_after(spark, sf0001):
+    outputs = cleanse_job.CleanseOutputs.under(fresh_path(spark, "cleanse-order"))
+    result = cleanse_job.cleanse_and_merge(spark, table(spark, sf0001, "plan_lines"), outputs)
+    counts = result.duplicates.first()
+    merged_lines = spark.read.option("lineSep", "\n").text(outputs.merged).count()
+    assert merged_lines == counts.merged_rows > counts.distinct_rows
+    per_date = cleansing.plans_by_business_date(spark, sf0001).groupBy("split_date").count().collect()
+    for row in per_date:
+        written = spark.read.option("lineSep", "\n").text(outputs.date_path(row.split_date)).count()
+        assert written == row["count"]
