@@ -82,3 +82,16 @@ def test_split_by_date_matches_exact_text_only(spark):
     split = reconcile.split_by_date(reconcile.dedup_records(merged))
     assert sorted(r.BusinessDate for r in split.collect()) == ["2019-10-01", "2019-10-02"]
     assert split.where(F.col("split_date").isNull()).count() == 0
+
+
+def test_merge_persist_and_repartition_keep_every_row(spark):
+    from pyspark import StorageLevel
+
+    one = cleanse.merged_records(cleanse.classify_lines(lines_frame(spark, LINES)))
+    two = cleanse.merged_records(cleanse.classify_lines(lines_frame(spark, LINES, "landing/feed2/b.csv", 2)))
+    merged = reconcile.persist_merged(reconcile.merge_feeds(one, two))
+    assert merged.storageLevel == StorageLevel.DISK_ONLY
+    spread = reconcile.repartition_rows(merged, 8)
+    assert spread.rdd.getNumPartitions() == 8
+    assert sorted(spread.collect()) == sorted(one.collect() + two.collect())
+    merged.unpersist()
