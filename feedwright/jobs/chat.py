@@ -83,6 +83,11 @@ def keywords_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     return chat.keywords_per_customer(_kept_tokens(spark, folder))
 
 
+def customers_per_keyword(spark: SparkSession, folder: str) -> DataFrame:
+    """How many distinct customers mention each keyword, and how often it occurs."""
+    return chat.customers_per_keyword(_kept_tokens(spark, folder))
+
+
 def kafka_chat_values(spark: SparkSession, folder: str) -> DataFrame:
     """Chat values decoded per topic position, replays counted once."""
     records = _records(spark, folder)

@@ -125,6 +125,17 @@ def keywords_per_customer(tokens: DataFrame) -> DataFrame:
     )
 
 
+def customers_per_keyword(tokens: DataFrame) -> DataFrame:
+    """Distinct customer ids mentioning each keyword, with its occurrences.
+
+    The distinct count first groups by (keyword, id), so a very frequent keyword is spread
+    over its customers before the final, pre-aggregated group by keyword.
+    """
+    return tokens.groupBy(F.col("text").alias("chatkeywords")).agg(
+        F.countDistinct("id").alias("customers"), F.count(F.lit(1)).alias("occurance")
+    )
+
+
 def top_keywords(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent keywords, ties broken by keyword, numbered by ``rank``.
 
