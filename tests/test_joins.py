@@ -42,3 +42,17 @@ def test_fits_broadcast_measures_rows_and_bytes(spark):
     assert joins.fits_broadcast(df, max_rows=10, max_bytes=1000)
     assert not joins.fits_broadcast(df, max_rows=9, max_bytes=10_000)
     assert not joins.fits_broadcast(df, max_rows=10, max_bytes=999)
+
+
+def test_empty_inputs_and_bounded_hot_key_list(spark):
+    empty = spark.createDataFrame([], "dkey string, label string")
+    assert joins.fits_broadcast(empty)
+    assert joins.hot_keys(spark.createDataFrame([], "key string"), "key") == []
+    # Twenty equally common keys: none reaches a share of 10%, all reach 5%, none is NULL.
+    rows = [(f"k{i % 20}",) for i in range(2000)] + [(None,)] * 500
+    df = spark.createDataFrame(rows, "key string")
+    assert joins.hot_keys(df, "key", share=0.1) == []
+    found = joins.hot_keys(df, "key", share=0.03)
+    assert len(found) == 20 and None not in found
+    big, small = df.withColumnRenamed("key", "k"), spark.createDataFrame([("k1", "x")], "dkey string, label string")
+    assert joins.join_dimension(big, small, "k", "dkey", "inner", max_rows=0, hot_share=0.03).count() == 100
