@@ -7,7 +7,8 @@ explained the training texts better than the contexts that refine it.
 
 Spark counts the n-grams and words of all training texts. What scoring tasks hold is bounded: the
 trees over the most frequent contexts, with at most ``MAX_GRAMS`` n-grams (elsewhere the longest
-context held predicts), and the most frequent ``MAX_WORDS`` words (all others are joined exactly).
+context held predicts), and the words that make up at least one in ``MAX_WORDS`` tokens (all
+others are joined exactly).
 """
 
 from __future__ import annotations
@@ -28,12 +29,12 @@ from feedwright.llm.shingles import hashed_words, mix
 from feedwright.llm.storage import durable
 
 DEPTH = 6
-MAX_GRAMS = 1_500_000
+MAX_GRAMS = 1_000_000
 MAX_WORDS = 2_000_000
 START, END = 0xFE, 0xFF  # bytes that UTF-8 never uses
 WORD, GRAM = 0, 1
 END_TOKEN = 0
-HELD_COUNTS = 4_000_000
+HELD_COUNTS = 2_000_000
 CACHE_BITS = 21
 
 
@@ -106,7 +107,7 @@ def train(df: DataFrame, text_col: str) -> TrainedModel:
     vocabulary = counts.where(F.col("kind") == WORD).select(F.col("item").alias("word"), "n")
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     grams = counts.where(F.col("kind") == GRAM).select(F.col("item").alias("gram"), "n")
-    tables = {"nodes": weighted_trees(_frequent_grams(grams)), "words": _frequent_words(vocabulary)}
+    tables = {"nodes": weighted_trees(_frequent_grams(grams)), "words": _frequent_words(vocabulary, tokens)}
     return TrainedModel(vocabulary, tokens, distinct, df.sparkSession.sparkContext.broadcast(tables))
 
 
@@ -211,10 +212,9 @@ def _bit_nodes(grams: np.ndarray, n: np.ndarray, i: int) -> tuple[np.ndarray, np
     return nodes[start], np.add.reduceat(n, start) - ones, ones
 
 
-def _frequent_words(vocabulary: DataFrame) -> Lookup:
-    """Counts of the most frequent words, at most ``MAX_WORDS``."""
-    sized = vocabulary.withColumn("size", F.floor(F.log2("n")))
-    rows = sized.where(F.col("size") >= _least_size(sized, MAX_WORDS)).select("word", "n").toArrow()
+def _frequent_words(vocabulary: DataFrame, tokens: int) -> Lookup:
+    """Counts of the words that are at least one in ``MAX_WORDS`` tokens, so at most that many."""
+    rows = vocabulary.where(F.col("n") * MAX_WORDS >= tokens).toArrow()
     words = rows["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
     return Lookup(words[order], rows["n"].to_numpy()[order])
@@ -301,10 +301,10 @@ def score_texts(df: DataFrame, id_col: str, text_col: str, model: TrainedModel)
     scored = durable(
         rows.mapInArrow(work, f"id {kind}, n_tokens long, known long, sums double, score double, n_bytes long, rest array<long>")
     ).withColumn("row", F.monotonically_increasing_id())  # stable, as the rows are stored by now
-    rare = scored.select("row", F.explode("rest").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
-    times, n = F.col("times"), F.coalesce("n", F.lit(0))
+    n = F.coalesce("n", F.lit(0))
+    rare = scored.select("row", F.explode("rest").alias("word"))
     rare = rare.join(model.vocabulary, "word", "left").groupBy("row").agg(
-        F.sum(times * F.log10(n + 0.5)).alias("rare_sums"), F.sum(F.when(n > 0, times).otherwise(0)).alias("rare_known")
+        F.sum(F.log10(n + 0.5)).alias("rare_sums"), F.count("n").alias("rare_known")
     )
     share = math.log10(model.train_tokens + 0.5 * (model.distinct_tokens + 1))
     return scored.join(rare, "row", "left").select(
