@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 5_000
 _HASH_RANGE = float(1 << 53)
 
 
