@@ -29,7 +29,7 @@ BANDS, ROWS = 32, 4
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
 SKETCH_SLACK = 0.2  # five standard errors of the sketch estimate
-SHINGLES_PER_BLOCK = 500_000
+SHINGLES_PER_BLOCK = 150_000
 SHINGLES_AT_ONCE = 2048
 
 _SEEDS, _BAND_SEEDS = multipliers(SAMPLES, 11), multipliers(BANDS, 13)
