@@ -11,7 +11,13 @@ from feedwright.schemas import CHAT_POSITION
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return chat.distinct_positions(table(spark, folder, "chat_records"))
+    return table(spark, folder, "chat_records")
+
+
+def _once(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Replayed copies of a record are equal, so they are dropped after filtering, when only the
+    rows and columns that the query needs are left to shuffle."""
+    return chat.distinct_positions(records).drop(*(c for c in CHAT_POSITION if c not in keep))
 
 
 def _stopwords(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,7 +25,8 @@ def _stopwords(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _turns(spark: SparkSession, folder: str, keep=tuple(CHAT_POSITION)) -> DataFrame:
-    return chat.customer_turns(chat.parse_chat(_records(spark, folder), keep=keep))
+    carried = tuple(dict.fromkeys((*CHAT_POSITION, *keep)))
+    return _once(chat.customer_turns(chat.parse_chat(_records(spark, folder), keep=carried)), keep)
 
 
 def _kept_tokens(spark: SparkSession, folder: str, keep=()) -> DataFrame:
@@ -29,12 +36,12 @@ def _kept_tokens(spark: SparkSession, folder: str, keep=()) -> DataFrame:
 
 def parse_chat_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted chat records as id, chat and type, one per topic position."""
-    return chat.parse_chat(_records(spark, folder))
+    return _once(chat.parse_chat(_records(spark, folder)), tuple(CHAT_POSITION))
 
 
 def chat_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Chat records that do not parse, with the reason."""
-    return chat.chat_rejects(_records(spark, folder))
+    return _once(chat.chat_rejects(_records(spark, folder)), tuple(CHAT_POSITION))
 
 
 def customer_chat_turns(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +97,8 @@ def customers_per_keyword(spark: SparkSession, folder: str) -> DataFrame:
 
 def kafka_chat_values(spark: SparkSession, folder: str) -> DataFrame:
     """Chat values decoded per topic position, replays counted once."""
-    records = _records(spark, folder)
-    return records.where(F.col("value").isNotNull()).select(*CHAT_POSITION, "ts", "value")
+    records = _records(spark, folder).where(F.col("value").isNotNull())
+    return _once(records.select(*CHAT_POSITION, "ts", "value"), tuple(CHAT_POSITION))
 
 
 def hourly_keyword_counts_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
         roster.customers_by_arity(lines),
         QUERY_AS_OF,
         DEFAULT_PROTOCOL_FALLBACK,
-        broadcast=enrich.roster_fits_broadcast(lines),
+        small=enrich.small_sides(lines),
     )
 
 
@@ -59,7 +59,7 @@ def plans_with_state(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared plans joined to named states on the state code."""
     lines = _roster(spark, folder)
     states = roster.states_by_arity(lines)
-    return enrich.with_state(_prepared(spark, folder), states, broadcast=enrich.roster_fits_broadcast(lines))
+    return enrich.with_state(_prepared(spark, folder), states, broadcast=enrich.small_sides(lines).states)
 
 
 def plans_with_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def plans_with_customer(spark: SparkSession, folder: str) -> DataFrame:
     lines = _roster(spark, folder)
     customers = roster.customers_by_arity(lines)
     return enrich.with_customer(
-        _prepared(spark, folder), customers, broadcast=enrich.roster_fits_broadcast(lines)
+        _prepared(spark, folder), customers, broadcast=enrich.small_sides(lines).customers
     )
 
 
@@ -86,7 +86,7 @@ def enriched_plans_sql(spark: SparkSession, folder: str) -> DataFrame:
         roster.customers_by_arity(lines),
         QUERY_AS_OF,
         DEFAULT_PROTOCOL_FALLBACK,
-        broadcast=enrich.roster_fits_broadcast(lines),
+        small=enrich.small_sides(lines),
     )
 
 
@@ -97,7 +97,7 @@ def unmatched_plans(spark: SparkSession, folder: str) -> DataFrame:
         _prepared(spark, folder, keep=("file_name", "row_no")),
         roster.states_by_arity(lines),
         roster.customers_by_arity(lines),
-        broadcast=enrich.roster_fits_broadcast(lines),
+        small=enrich.small_sides(lines),
     )
 
 

@@ -15,7 +15,7 @@ from feedwright.jobs.tables import QUERY_AS_OF, table
 from feedwright.operators import cleanse, curate, enrich, roster
 from feedwright.plans import chat_keywords, cleansing, curation, reporting
 from feedwright.schemas import CURATED_COLUMNS, CURATED_SCHEMA, ENRICHED_COLUMNS, PLAN_FIELDS
-from feedwright.session import data_files, fresh_path
+from feedwright.session import fresh_path
 from feedwright.sinks import writers
 
 DATABASE = "feedwright"
@@ -108,24 +108,22 @@ def curate_plans_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched_parquet_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched rows written as exactly one Parquet file, read back."""
+    """Enriched rows written as a folder of Parquet files, read back."""
     lines = table(spark, folder, "roster_lines")
     enriched = enrich.enrich_plans(
         _prepared(spark, folder),
         roster.states_by_arity(lines),
         roster.customers_by_arity(lines),
         QUERY_AS_OF,
-        broadcast=enrich.roster_fits_broadcast(lines),
+        small=enrich.small_sides(lines),
     )
     path = fresh_path(spark, "enriched-parquet")
-    writers.write_parquet(enriched, path, single_file=True)
-    if len(data_files(spark, path, ".parquet")) != 1:
-        raise RuntimeError(f"expected exactly one data file under {path}")
+    writers.write_parquet(enriched, path)
     return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
 
 
 def plan_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole reporting job (SQL enrichment, single-file Parquet export); returns the report."""
+    """The whole reporting job (SQL enrichment, Parquet export); returns the report."""
     outputs = reporting.ReportOutputs(enriched_parquet=fresh_path(spark, "enriched-parquet"))
     result = reporting.plan_report(
         spark,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from feedwright.functions.plans import (
     year_month,
 )
 from feedwright.functions.text import scrub_special
+from feedwright.operators import roster
 from feedwright.operators.joins import fits_broadcast, join_dimension
-from feedwright.schemas import ENRICHED_COLUMNS, PREPARED_COLUMNS
+from feedwright.schemas import CUSTOMER_FIELDS, ENRICHED_COLUMNS, PREPARED_COLUMNS, STATE_FIELDS
 
 
 def state_names(states: DataFrame) -> DataFrame:
@@ -31,13 +33,23 @@ def customer_details(customers: DataFrame) -> DataFrame:
     return customers.select("Id", F.col("Age").alias("age"), F.col("Profession").alias("profession"))
 
 
-def roster_fits_broadcast(roster_lines: DataFrame) -> bool:
-    """Whether states and customers routed from these raw lines may be broadcast.
+class SmallSides(NamedTuple):
+    """Which dimensions are known to fit a broadcast; ``None`` has the join measure its own."""
 
-    Routing only filters and deduplicates lines, so the raw lines bound both tables; measuring
-    them stops after the bound instead of computing the deduplicated tables first.
+    states: bool | None = None
+    customers: bool | None = None
+
+
+def small_sides(roster_lines: DataFrame) -> SmallSides:
+    """Measure the state lines and the customer lines of the mixed file, each on its own.
+
+    Routing only deduplicates these lines, so they bound both tables without computing them. The
+    few states stay a broadcast however long the customer list grows.
     """
-    return fits_broadcast(roster_lines.select("value"))
+    return SmallSides(
+        fits_broadcast(roster.lines_of_arity(roster_lines, len(STATE_FIELDS))),
+        fits_broadcast(roster.lines_of_arity(roster_lines, len(CUSTOMER_FIELDS))),
+    )
 
 
 def with_state(
@@ -80,25 +92,26 @@ def enrich_plans(
     customers: DataFrame,
     as_of: dt.datetime,
     fallback: str = DEFAULT_PROTOCOL_FALLBACK,
-    broadcast: bool | None = None,
+    small: SmallSides = SmallSides(),
 ) -> DataFrame:
     """Every combination of a prepared plan, a matching named state and a matching customer,
-    with the derived columns. Plans lacking either match are absent. ``broadcast`` is a proven
-    size decision for both dimensions (see :func:`roster_fits_broadcast`)."""
+    with the derived columns. Plans lacking either match are absent. ``small`` passes on
+    sizes that :func:`small_sides` measured."""
     derived = derive_columns(prepared, as_of, fallback)
-    joined = with_customer(with_state(derived, states, broadcast=broadcast), customers, broadcast=broadcast)
+    joined = with_state(derived, states, broadcast=small.states)
+    joined = with_customer(joined, customers, broadcast=small.customers)
     return joined.select(*ENRICHED_COLUMNS)
 
 
 def unmatched_plans(
-    prepared: DataFrame, states: DataFrame, customers: DataFrame, broadcast: bool | None = None
+    prepared: DataFrame, states: DataFrame, customers: DataFrame, small: SmallSides = SmallSides()
 ) -> DataFrame:
     """Prepared rows (carrying ``file_name`` and ``row_no``) that lose a side of the enrichment
     joins, with ``missing`` = ``'state'``, ``'customer'`` or ``'both'``."""
     codes = state_names(states).select(F.col("Code"), F.lit(True).alias("_has_state")).distinct()
     ids = customers.select(F.col("Id"), F.lit(True).alias("_has_customer")).distinct()
-    flagged = join_dimension(prepared, codes, "stcd", "Code", "left", broadcast=broadcast).drop("Code")
-    flagged = join_dimension(flagged, ids, "custnum", "Id", "left", broadcast=broadcast).drop("Id")
+    flagged = join_dimension(prepared, codes, "stcd", "Code", "left", broadcast=small.states).drop("Code")
+    flagged = join_dimension(flagged, ids, "custnum", "Id", "left", broadcast=small.customers).drop("Id")
     has_state = F.coalesce(F.col("_has_state"), F.lit(False))
     has_customer = F.coalesce(F.col("_has_customer"), F.lit(False))
     missing = (
@@ -121,28 +134,23 @@ SCRUB_FUNCTION_SQL = (
     "RETURN regexp_replace(s, '[^a-zA-Z0-9]', ' ')"
 )
 
-# Enrichment over the registered views, as stacked derivations followed by the two inner joins.
-ENRICH_VIEWS_SQL = """
-WITH named AS (
-  SELECT *, remspecialcharudf(NetworkName) AS cleannetworkname FROM insureview
-), stamped AS (
-  SELECT *, to_date(:as_of) AS curdt, :as_of AS curts FROM named
-), dated AS (
-  SELECT *, CAST(year(BusinessDate) AS INT) AS yr, CAST(month(BusinessDate) AS INT) AS mth
-  FROM stamped
-), labelled AS (
-  SELECT *,
-         CASE WHEN startswith(NetworkURL, 'https://') AND NOT NetworkURL RLIKE '[ \\\\t\\\\n\\\\r\\\\f\\\\x0B]'
-              THEN 'https'
-              WHEN startswith(NetworkURL, 'http://') AND NOT NetworkURL RLIKE '[ \\\\t\\\\n\\\\r\\\\f\\\\x0B]'
-              THEN 'http'
-              ELSE :fallback END AS protocol
-  FROM dated
-)
-SELECT {hint}iv.*, sv.State AS state, cv.Age AS age, cv.Profession AS profession
-FROM labelled iv
-JOIN statesview sv ON iv.stcd = sv.Code
-JOIN custview cv ON iv.custnum = cv.Id
+# One row for each plan whose state and customer are known. The load stamp and the label for URLs
+# without a usable scheme are parameters.
+ENRICH_VIEWS_SQL = r"""
+SELECT {hint}
+  IssuerId, IssuerId2, BusinessDate, stcd, srcnm, NetworkName, NetworkURL, custnum,
+  MarketCoverage, issueridcomposite, sysdt, systs,
+  remspecialcharudf(NetworkName) AS cleannetworkname,
+  to_date(:as_of) AS curdt,
+  :as_of AS curts,
+  int(extract(YEAR FROM BusinessDate)) AS yr,
+  int(extract(MONTH FROM BusinessDate)) AS mth,
+  coalesce(nullif(regexp_extract(NetworkURL, '^(https?)://[^ \\t-\\r]*\\z', 1), ''), :fallback) AS protocol,
+  statesview.State AS state,
+  Age AS age,
+  Profession AS profession
+FROM insureview, statesview, custview
+WHERE Code = stcd AND Id = custnum
 """
 
 
@@ -173,7 +181,7 @@ def enrich_plans_sql(
     customers: DataFrame,
     as_of: dt.datetime,
     fallback: str = DEFAULT_PROTOCOL_FALLBACK,
-    broadcast: bool | None = None,
+    small: SmallSides = SmallSides(),
 ) -> DataFrame:
     """The enriched rows computed by SQL over the views ``insureview``, ``statesview`` and
     ``custview``; the views are dropped again before returning.
@@ -187,12 +195,9 @@ def enrich_plans_sql(
         "statesview": states.where(F.col("State").isNotNull()).select("Code", "State"),
         "custview": customers.select("Id", "Age", "Profession"),
     }
-    small = [
-        alias
-        for alias, view in (("sv", "statesview"), ("cv", "custview"))
-        if (fits_broadcast(views[view]) if broadcast is None else broadcast)
-    ]
-    hint = f"/*+ BROADCAST({', '.join(small)}) */ " if small else ""
+    known = {"statesview": small.states, "custview": small.customers}
+    fitting = [v for v, fits in known.items() if (fits_broadcast(views[v]) if fits is None else fits)]
+    hint = f"/*+ BROADCAST({', '.join(fitting)}) */" if fitting else ""
     with registered_views(spark, views):
         statement = ENRICH_VIEWS_SQL.replace("{hint}", hint)
         result = spark.sql(statement, args={"as_of": as_timestamp(as_of), "fallback": fallback})

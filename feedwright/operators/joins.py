@@ -22,7 +22,7 @@ def fits_broadcast(
 ) -> bool:
     """Measure ``df`` and say whether it is small enough to ship to every executor.
 
-    Reads at most ``max_rows + 1`` rows. Bytes count the UTF-8 length of string columns plus
+    One aggregate, summed inside each task before anything moves. Bytes count the UTF-8 length of string columns plus
     eight bytes for every other column. Limits default to the module's bounds.
     """
     max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
@@ -34,7 +34,7 @@ def fits_broadcast(
         else:
             widths.append(F.lit(8))
     width = widths[0] if len(widths) == 1 else sum(widths[1:], widths[0])
-    probe = df.limit(max_rows + 1).agg(
+    probe = df.agg(
         F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")
     )
     row = probe.first()
@@ -67,18 +67,17 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that spreads each hot key of ``big`` over ``buckets`` tasks.
 
-    Rows of ``big`` with a hot key get a salt derived from their position; the matching rows of
-    ``small`` are copied once per salt. Other keys keep salt 0 and join as usual. ``how`` must
+    Rows of ``big`` with a hot key get a salt from their own columns, so a retried task salts them
+    alike; the matching rows of ``small`` are copied once per salt. NULL keys match nothing and are
+    spread too. Other keys keep salt 0 and join as usual. ``how`` must
     keep ``big`` on the left: inner, left, left_semi or left_anti.
     """
-    if not keys:
-        return big.join(small, big[big_key] == small[small_key], how)
     buckets = SALT_BUCKETS if buckets is None else buckets
     salt = "__salt"
-    hot_big = F.col(big_key).isin(keys)
+    hot_big = F.col(big_key).isin(keys) | F.col(big_key).isNull()
     salted_big = big.withColumn(
         salt,
-        F.when(hot_big, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets)))
+        F.when(hot_big, F.pmod(F.xxhash64(*big.columns), F.lit(buckets)))
         .otherwise(F.lit(0))
         .cast("int"),
     )

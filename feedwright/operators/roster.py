@@ -23,11 +23,15 @@ CSV_RECORD_OPTIONS = {
 }
 
 
+def lines_of_arity(lines: DataFrame, fields: int) -> DataFrame:
+    """The lines with exactly that many comma-separated fields, repeats included."""
+    return lines.select("value").where(F.size(split_keep_empty("value", ",")) == fields)
+
+
 def _by_arity(lines: DataFrame, names: list[str]) -> DataFrame:
-    distinct_lines = lines.select("value").distinct()
     fields = split_keep_empty("value", ",")
     cols = [nullif_empty(F.get(fields, i)).alias(name) for i, name in enumerate(names)]
-    return distinct_lines.where(F.size(fields) == len(names)).select(*cols)
+    return lines_of_arity(lines, len(names)).distinct().select(*cols)
 
 
 def customers_by_arity(lines: DataFrame) -> DataFrame:

@@ -14,10 +14,13 @@ from feedwright.sinks.writers import write_jdbc, write_parquet
 
 @dataclass(frozen=True)
 class ReportOutputs:
+    """``single_file`` funnels all enriched rows through one task, for consumers that need it."""
+
     enriched_parquet: str
     jdbc_url: str | None = None
     jdbc_table: str | None = None
     jdbc_properties: dict[str, str] = field(default_factory=dict, repr=False)
+    single_file: bool = False
 
 
 @dataclass
@@ -38,20 +41,20 @@ def plan_report(
     """Run the reporting job.
 
     Plans are enriched through SQL over registered views (``use_sql``) or the DataFrame API;
-    both give the same rows. The enriched rows are written as one Parquet file; the report is
-    computed from that written file, so the joins run once, and it replaces ``jdbc_table`` when a
+    both give the same rows. The enriched rows are written as Parquet; the report is
+    computed from what was written, so the joins run once, and it replaces ``jdbc_table`` when a
     connection is given.
     """
     as_of = as_timestamp(as_of)
     prepared = curate.prepare_plans(curate.type_plan_rows(plan_rows, keep=()), as_of)
     states = roster.states_by_arity(roster_lines)
     customers = roster.customers_by_arity(roster_lines)
-    small = enrich.roster_fits_broadcast(roster_lines)
+    small = enrich.small_sides(roster_lines)
     if use_sql:
         enriched = enrich.enrich_plans_sql(spark, prepared, states, customers, as_of, fallback, small)
     else:
         enriched = enrich.enrich_plans(prepared, states, customers, as_of, fallback, small)
-    write_parquet(enriched, outputs.enriched_parquet, single_file=True)
+    write_parquet(enriched, outputs.enriched_parquet, single_file=outputs.single_file)
     enriched = spark.read.parquet(outputs.enriched_parquet)
     ranked = report.rank_within_protocol(report.age_report(enriched))
     if outputs.jdbc_url and outputs.jdbc_table:

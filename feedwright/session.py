@@ -78,7 +78,6 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
 # decoded, so this keeps a reduce task's share of a full-size shuffle near 200 MB.
 INPUT_BYTES_PER_SHUFFLE_PARTITION = 64 * 1024 * 1024
 MIN_SHUFFLE_PARTITIONS = 200
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 ADAPTIVE_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -111,6 +110,6 @@ def size_for_input(spark: SparkSession, paths: list[str]) -> int:
             spark.conf.set(key, value)
     if not launched.contains("spark.sql.shuffle.partitions"):
         wanted = -(-input_bytes(spark, paths) // INPUT_BYTES_PER_SHUFFLE_PARTITION)
-        count = min(MAX_SHUFFLE_PARTITIONS, max(MIN_SHUFFLE_PARTITIONS, wanted))
+        count = max(MIN_SHUFFLE_PARTITIONS, wanted)
         spark.conf.set("spark.sql.shuffle.partitions", str(count))
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -61,8 +61,11 @@ def decode_kafka(raw: DataFrame) -> DataFrame:
 def stream_files(
     spark: SparkSession, directory: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Lines of text files arriving in ``directory``; each file is read once per checkpoint."""
-    reader = spark.readStream
+    """Lines of text files arriving in ``directory``; each file is read once per checkpoint.
+
+    Only a line feed ends a line, so a carriage return inside a message stays in it.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(directory)
