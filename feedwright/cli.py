@@ -28,11 +28,13 @@ def _stopwords(spark: SparkSession, path: str):
 def cmd_cleanse(spark: SparkSession, args) -> None:
     from feedwright.plans.cleansing import CleanseOutputs, cleanse_and_merge
 
-    result = cleanse_and_merge(spark, spark.read.parquet(args.lines), CleanseOutputs.under(args.out))
-    result.records.write.mode("errorifexists").parquet(f"{args.out.rstrip('/')}/records")
+    outputs = CleanseOutputs.under(args.out)
+    result = cleanse_and_merge(spark, spark.read.parquet(args.lines), outputs)
+    result.records.write.mode("errorifexists").parquet(outputs.records)
     result.audit.show(truncate=False)
     result.reconciliation.show(truncate=False)
     result.duplicates.show(truncate=False)
+    result.close()
 
 
 def cmd_curate(spark: SparkSession, args) -> None:
@@ -85,7 +87,9 @@ def cmd_chat_stream(spark: SparkSession, args) -> None:
         source = stream_socket(spark, host, int(port))
     else:
         source = stream_files(spark, args.directory)
-    outputs = StreamOutputs(args.token_table, args.counts, args.rejects, args.checkpoint)
+    outputs = StreamOutputs(
+        args.token_table, args.counts, args.rejects, args.checkpoint, args.hourly, args.totals
+    )
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.interval} seconds"}
     query = start_keyword_stream(
         spark, source, lambda: _stopwords(spark, args.stopwords), outputs, trigger
@@ -141,13 +145,15 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--counts", required=True)
     c.add_argument("--rejects", required=True)
     c.add_argument("--checkpoint", required=True)
+    c.add_argument("--hourly", help="folder for keyword counts per hour of record time")
+    c.add_argument("--totals", help="folder for running totals over all batches")
     c.add_argument("--interval", type=int, default=50)
     c.add_argument("--once", action="store_true", help="process what is available, then stop")
     c.set_defaults(run=cmd_chat_stream)
     return p
 
 
-INPUT_ARGUMENTS = ("lines", "rows", "roster", "records", "stopwords")
+INPUT_ARGUMENTS = ("lines", "rows", "roster", "records", "stopwords", "directory")
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -31,7 +31,7 @@ def _stopword_loader(spark: SparkSession, folder: str):
 
 
 def run_keyword_stream(
-    spark: SparkSession, folder: str, hourly: bool = False
+    spark: SparkSession, folder: str, hourly: bool = False, totals: bool = False
 ) -> chat_stream.StreamOutputs:
     """Replay the records through the micro-batch keyword job; returns where it wrote."""
     outputs = chat_stream.StreamOutputs(
@@ -40,6 +40,7 @@ def run_keyword_stream(
         rejects=fresh_path(spark, "stream-rejects"),
         checkpoint=fresh_path(spark, "stream-checkpoint"),
         hourly=fresh_path(spark, "stream-hourly") if hourly else None,
+        totals=fresh_path(spark, "stream-totals") if totals else None,
     )
     source = stream_table(spark, _folder_file(folder, "chat_records"))
     query = chat_stream.start_keyword_stream(
@@ -68,15 +69,9 @@ def chat_keywords_kafka_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_total_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Running keyword totals kept in checkpointed streaming state."""
-    path = fresh_path(spark, "stream-totals")
-    source = stream_table(spark, _folder_file(folder, "chat_records"))
-    stopwords = _stopword_loader(spark, folder)()
-    query = chat_stream.start_running_totals(
-        source, stopwords, path, fresh_path(spark, "totals-checkpoint"), AVAILABLE_NOW, True
-    )
-    query.awaitTermination()
-    return chat_stream.running_totals(spark, path)
+    """Running keyword totals after the last batch of the replayed stream."""
+    outputs = run_keyword_stream(spark, folder, totals=True)
+    return chat_stream.running_totals(spark, outputs.totals)
 
 
 def hourly_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,21 +19,25 @@ from feedwright.sinks.writers import delimited_value, write_partitioned, write_t
 class CleanseOutputs:
     """Destinations of one cleansing run; none may exist beforehand.
 
-    ``by_date`` receives one folder per business date, ``business_date=yyyy-MM-dd``.
+    ``by_date`` receives one folder per business date, ``business_date=yyyy-MM-dd``. ``records`` is
+    for callers that store the deduplicated records; it is checked with the other paths.
     """
 
     merged: str
     rejects: str
     by_date: str
     dates: tuple[dt.date, ...] = reconcile.DEFAULT_SPLIT_DATES
+    records: str | None = None
 
     @classmethod
     def under(cls, root: str, dates=reconcile.DEFAULT_SPLIT_DATES) -> CleanseOutputs:
         root = root.rstrip("/")
-        return cls(f"{root}/merged", f"{root}/rejects", f"{root}/by_date", tuple(dates))
+        return cls(
+            f"{root}/merged", f"{root}/rejects", f"{root}/by_date", tuple(dates), f"{root}/records"
+        )
 
     def paths(self) -> list[str]:
-        return [self.merged, self.rejects, self.by_date]
+        return [p for p in (self.merged, self.rejects, self.by_date, self.records) if p]
 
     def date_path(self, date: dt.date) -> str:
         return f"{self.by_date}/business_date={date.isoformat()}"
@@ -45,6 +49,11 @@ class CleanseResult:
     audit: DataFrame
     reconciliation: DataFrame
     duplicates: DataFrame
+    cached: DataFrame = field(repr=False)
+
+    def close(self) -> None:
+        """Release the copy of the records that Spark keeps on the executors' disks."""
+        self.cached.unpersist()
 
 
 def cleanse_and_merge(
@@ -60,8 +69,8 @@ def cleanse_and_merge(
     deduplicated records under the typed plan schema, with the audit, the count check and the
     duplicate count. Lines are classified once and kept on disk for every output; the merged
     counts are observed while the merged records are written, so they cost no extra pass.
-    The deduplicated records stay cached on disk for the returned frame; call ``unpersist()``
-    on ``result.records`` when done with it.
+    The deduplicated records stay cached on disk for the returned frame until ``close()``. The count
+    check sets the records that the audit kept in each feed against those written as merged.
     """
     require_absent(spark, *outputs.paths())
     classified = cleanse.classify_lines(lines, header).persist(StorageLevel.DISK_ONLY)
@@ -71,26 +80,26 @@ def cleanse_and_merge(
         counted = merged.observe(
             observed,
             F.count(F.lit(1)).alias("merged_rows"),
-            F.count_if(F.col("feed") == 1).alias("feed1_rows"),
-            F.count_if(F.col("feed") == 2).alias("feed2_rows"),
         )
         write_text_lines(counted, PLAN_FIELDS, outputs.merged)
         write_partitioned(cleanse.rejects(classified), outputs.rejects, ["feed", "reason"])
         deduped = reconcile.dedup_records(merged).persist(StorageLevel.DISK_ONLY)
         write_days(reconcile.split_by_date(deduped, outputs.dates), outputs.by_date)
-        audit = spark.createDataFrame(reconcile.cleanse_audit(classified).collect())
-        counts = observed.get
+        audit = reconcile.cleanse_audit(classified)
+        audit = spark.createDataFrame(audit.collect(), audit.schema)
+        kept = {row["feed"]: row["kept"] for row in audit.collect()}
+        feed1_rows, feed2_rows = kept.get(1, 0), kept.get(2, 0)
+        merged_rows = observed.get["merged_rows"]
         distinct_rows = deduped.count()
         check = spark.createDataFrame(
-            [(counts["feed1_rows"], counts["feed2_rows"], counts["merged_rows"],
-              counts["feed1_rows"] + counts["feed2_rows"] == counts["merged_rows"])],
+            [(feed1_rows, feed2_rows, merged_rows, feed1_rows + feed2_rows == merged_rows)],
             "feed1_rows bigint, feed2_rows bigint, merged_rows bigint, matches boolean",
         )
         duplicates = spark.createDataFrame(
-            [(counts["merged_rows"], distinct_rows, counts["merged_rows"] - distinct_rows)],
+            [(merged_rows, distinct_rows, merged_rows - distinct_rows)],
             "merged_rows bigint, distinct_rows bigint, duplicate_rows bigint",
         )
-        return CleanseResult(reconcile.type_records(deduped), audit, check, duplicates)
+        return CleanseResult(reconcile.type_records(deduped), audit, check, duplicates, deduped)
     finally:
         classified.unpersist()
 

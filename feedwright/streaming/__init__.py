@@ -10,7 +10,6 @@ from feedwright.streaming.chat_stream import (
     running_totals,
     start_hourly_counts,
     start_keyword_stream,
-    start_running_totals,
 )
 
 __all__ = [
@@ -23,5 +22,4 @@ __all__ = [
     "running_totals",
     "start_hourly_counts",
     "start_keyword_stream",
-    "start_running_totals",
 ]

@@ -3,12 +3,17 @@
 :func:`start_keyword_stream` runs each micro-batch through the batch transforms inside
 ``foreachBatch``: it rereads the stop-word list, appends kept tokens to a catalog table and
 writes the batch's keyword counts and rejects, every output partitioned by ``batch_id`` and
-replaced as a whole. A replayed batch therefore replaces its own outputs, and the checkpoint
-makes a restart resume where the last committed batch ended.
+replaced as a whole, also by nothing. A replayed batch therefore replaces its own outputs, and the
+checkpoint makes a restart resume where the last committed batch ended.
 
-:func:`start_running_totals` and :func:`start_hourly_counts` keep per-keyword totals in
-checkpointed streaming state and emit the changed totals after each batch. The micro-batch
-job can also write per-batch hourly counts, which sum to the same hourly totals with no state.
+A topic may deliver a record again in a later batch. Each batch notes the offset ranges it has
+read, and records in a range of an earlier batch are skipped. Ranges, not the highest offset: a
+record that arrives late and out of order still counts.
+
+Running totals are the totals of the batch before plus the batch's own counts, so what is kept
+grows with the keywords and not with the records. :func:`start_hourly_counts` keeps hourly counts
+in checkpointed streaming state; the micro-batch job can also write per-batch hourly counts, which
+sum to the same totals with no state.
 """
 
 from __future__ import annotations
@@ -17,26 +22,35 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.operators import chat
 from feedwright.schemas import CHAT_POSITION
+from feedwright.session import path_exists
 
 DEFAULT_TRIGGER = {"processingTime": "50 seconds"}
 
 
 @dataclass(frozen=True)
 class StreamOutputs:
-    """Where the micro-batch keyword job writes. ``hourly`` is optional: when set and the
-    records carry a time, each batch also writes its counts per UTC hour and keyword."""
+    """Where the micro-batch keyword job writes.
+
+    Optional: ``hourly``, counts per UTC hour and keyword of records that carry a time, and
+    ``totals``, running totals over all batches. Offset ranges go next to the checkpoint.
+    """
 
     token_table: str
     counts: str
     rejects: str
     checkpoint: str
     hourly: str | None = None
+    totals: str | None = None
+
+    @property
+    def positions(self) -> str:
+        return f"{self.checkpoint.rstrip('/')}-positions"
 
 
 def ensure_token_table(spark: SparkSession, table: str) -> None:
@@ -53,50 +67,103 @@ def _has_positions(df: DataFrame) -> bool:
     return all(c in df.columns for c in CHAT_POSITION)
 
 
-def _write_batch(df: DataFrame, path: str, fmt: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .format(fmt)
-        .save(path)
+def _write_batch(df: DataFrame, path: str, fmt: str, batch_id: int) -> None:
+    """Replace the batch's folder as a whole, so that a replay without rows leaves none."""
+    df.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
+def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What earlier batches wrote under ``path``; ``None`` before the first one."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+
+
+def _offset_ranges(records: DataFrame) -> DataFrame:
+    """Gap-free offset ranges of each topic partition, as ``first_offset`` and ``last_offset``."""
+    log = ["topic", "kafka_partition"]
+    order = Window.partitionBy(*log).orderBy("kafka_offset")
+    run = F.col("kafka_offset") - F.row_number().over(order)
+    return (
+        records.select(*CHAT_POSITION)
+        .withColumn("_run", run)
+        .groupBy(*log, "_run")
+        .agg(F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset"))
+        .drop("_run")
     )
 
 
+def _unseen(records: DataFrame, outputs: StreamOutputs, batch_id: int) -> DataFrame:
+    """Records whose position no earlier batch has read."""
+    seen = _earlier(records.sparkSession, outputs.positions, batch_id)
+    if seen is None:
+        return records
+    ranges = seen.select(
+        F.col("topic").alias("_topic"), F.col("kafka_partition").alias("_partition"), "first_offset", "last_offset"
+    )
+    again = (
+        F.col("topic").eqNullSafe(F.col("_topic"))
+        & F.col("kafka_partition").eqNullSafe(F.col("_partition"))
+        & F.col("kafka_offset").between(F.col("first_offset"), F.col("last_offset"))
+    )
+    return records.join(ranges, again, "left_anti")
+
+
 def process_batch(
     batch: DataFrame,
     batch_id: int,
     load_stopwords: Callable[[], DataFrame],
     outputs: StreamOutputs,
 ) -> None:
-    """Handle one micro-batch; every write replaces only this batch's partition."""
+    """Handle one micro-batch; every write replaces only this batch's part of the output."""
     if batch.isEmpty():
         return
+    spark = batch.sparkSession
     positions = _has_positions(batch)
     timed = outputs.hourly is not None and "ts" in batch.columns
-    records = chat.distinct_positions(batch) if positions else batch
+    records = _unseen(chat.distinct_positions(batch), outputs, batch_id) if positions else batch
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
     kept = None
     try:
         keep = tuple(CHAT_POSITION) if positions else ()
-        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        _write_batch(chat.chat_rejects(records, keep=keep).select("*", tag), outputs.rejects, "parquet")
+        _write_batch(chat.chat_rejects(records, keep=keep), outputs.rejects, "parquet", batch_id)
         carry = ("ts",) if timed else ()
         turns = chat.customer_turns(chat.parse_chat(records, keep=carry))
         kept = chat.remove_stopwords(chat.explode_tokens(turns, keep=carry), load_stopwords())
         kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.select("id", "text", tag).write.insertInto(outputs.token_table, overwrite=True)
-        counts = chat.keyword_counts(kept).select(tag, "chatkeywords", "occurance")
-        _write_batch(counts, outputs.counts, "json")
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {outputs.token_table} PARTITION (batch_id = {int(batch_id)}) "
+            "SELECT id, text FROM {tokens}",
+            tokens=kept,
+        )
+        counts = chat.keyword_counts(kept).select("chatkeywords", "occurance")
+        _write_batch(counts, outputs.counts, "json", batch_id)
         if timed:
-            hourly = chat.hourly_keyword_counts(kept).select(tag, "window_start", "chatkeywords", "occurance")
-            _write_batch(hourly, outputs.hourly, "parquet")
+            hourly = chat.hourly_keyword_counts(kept).select("window_start", "chatkeywords", "occurance")
+            _write_batch(hourly, outputs.hourly, "parquet", batch_id)
+        if outputs.totals:
+            _write_batch(_added_totals(counts, outputs.totals, batch_id), outputs.totals, "parquet", batch_id)
+        if positions:  # last, so that a batch that failed half-way is read in full again
+            _write_batch(_offset_ranges(records), outputs.positions, "parquet", batch_id)
     finally:
         if kept is not None:
             kept.unpersist()
         records.unpersist()
 
 
+def _added_totals(counts: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The totals of the batch before plus this batch's counts."""
+    earlier = _earlier(counts.sparkSession, path, batch_id)
+    if earlier is not None:
+        counts = counts.unionByName(_latest(earlier))
+    return counts.groupBy("chatkeywords").agg(F.sum("occurance").cast("bigint").alias("occurance"))
+
+
+def _latest(totals: DataFrame) -> DataFrame:
+    last = totals.agg(F.max("batch_id")).first()[0]
+    return totals.where(F.col("batch_id") == F.lit(last)).select("chatkeywords", "occurance")
+
+
 def start_keyword_stream(
     spark: SparkSession,
     source: DataFrame,
@@ -132,7 +199,7 @@ def _start_update_stream(
     counts: DataFrame, path: str, checkpoint: str, trigger: dict | None
 ) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*"), path, "parquet")
+        _write_batch(batch, path, "parquet", batch_id)
 
     return (
         counts.writeStream.outputMode("update")
@@ -143,25 +210,6 @@ def _start_update_stream(
     )
 
 
-def start_running_totals(
-    source: DataFrame,
-    stopwords: DataFrame,
-    path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    dedupe_positions: bool = False,
-) -> StreamingQuery:
-    """Running keyword totals in checkpointed state; each batch's changed totals are written
-    under its ``batch_id``.
-
-    A Kafka source with a checkpoint already delivers every offset once, so position
-    deduplication (which keeps one state entry per record) is only for replayed tables.
-    """
-    kept = _kept_tokens(source, stopwords, dedupe_positions)
-    totals = chat.keyword_counts(kept)
-    return _start_update_stream(totals, path, checkpoint, trigger)
-
-
 def start_hourly_counts(
     source: DataFrame,
     stopwords: DataFrame,
@@ -205,12 +253,8 @@ def hourly_totals_from_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def running_totals(spark: SparkSession, path: str) -> DataFrame:
-    """Latest running total per keyword; totals never decrease, so the latest is the largest."""
-    return (
-        spark.read.parquet(path)
-        .groupBy("chatkeywords")
-        .agg(F.max("occurance").cast("bigint").alias("occurance"))
-    )
+    """Keyword totals over all batches so far, as the latest batch wrote them."""
+    return _latest(spark.read.parquet(path))
 
 
 def hourly_totals(spark: SparkSession, path: str) -> DataFrame:

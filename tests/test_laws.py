@@ -9,7 +9,7 @@ from feedwright.jobs import chat, cleansing, curation, streams
 from feedwright.jobs.tables import table
 from feedwright.plans import cleansing as cleanse_job
 from feedwright.plans import curation as curate_job
-from feedwright.session import fresh_path
+from feedwright.session import fresh_path, path_exists
 
 
 def test_heavy_hitters_on_stored_chats(spark, sf001):
@@ -89,3 +89,18 @@ def test_merged_output_is_written_before_dedup_and_dates_after(spark, sf0001):
     for row in per_date:
         written = spark.read.option("lineSep", "\n").text(outputs.date_path(row.split_date)).count()
         assert written == row["count"]
+
+
+def test_cleansing_an_empty_feed_and_one_taken_path(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/plan_lines.parquet")
+    outputs = cleanse_job.CleanseOutputs.under(fresh_path(spark, "cleanse-empty"))
+    result = cleanse_job.cleanse_and_merge(spark, lines.limit(0), outputs)
+    assert result.audit.count() == result.records.count() == 0
+    assert dict(result.audit.dtypes)["feed"] == "int"
+    assert result.reconciliation.first()["matches"]
+    result.close()
+    taken = cleanse_job.CleanseOutputs.under(fresh_path(spark, "cleanse-taken"))
+    lines.limit(1).write.parquet(taken.records)
+    with pytest.raises(FileExistsError):
+        cleanse_job.cleanse_and_merge(spark, lines, taken)
+    assert not path_exists(spark, taken.merged)

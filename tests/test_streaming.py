@@ -1,5 +1,7 @@
 """Streams equal the batch analysis, across restarts and replayed batches."""
 
+import dataclasses
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -88,14 +90,18 @@ def test_replayed_batch_replaces_its_own_outputs(spark, sf0001, landed):
     assert spark.table(out.token_table).where("batch_id = 0").count() == single.agg(F.sum("occurance")).first()[0]
 
 
+def with_totals(spark):
+    return dataclasses.replace(outputs(spark), totals=fresh_path(spark, "s-totals"))
+
+
 def test_running_totals_and_hourly_counts_equal_batch(spark, sf0001, landed):
     folder, _ = landed
     stop = loader(spark, sf0001)()
-    path, ckpt = fresh_path(spark, "s-totals"), fresh_path(spark, "s-tckpt")
+    out = with_totals(spark)
     for _ in range(2):
         source = stream_table(spark, folder, max_files_per_trigger=1)
-        chat_stream.start_running_totals(source, stop, path, ckpt, NOW, True).awaitTermination()
-    totals = chat_stream.running_totals(spark, path)
+        chat_stream.start_keyword_stream(spark, source, loader(spark, sf0001), out, NOW).awaitTermination()
+    totals = chat_stream.running_totals(spark, out.totals)
     assert sorted(totals.collect()) == sorted(batch_counts(spark, sf0001).collect())
     hpath = fresh_path(spark, "s-hourly")
     source = stream_table(spark, folder, max_files_per_trigger=2)
@@ -164,3 +170,39 @@ def test_per_batch_hourly_counts_sum_to_the_stateful_ones(spark, sf0001, landed)
     turns = chat.customer_turns(chat.parse_chat(records, keep=("ts",)))
     expected = chat.hourly_keyword_counts(chat.remove_stopwords(chat.explode_tokens(turns, keep=("ts",)), stop))
     assert sorted(map(tuple, stateless.collect())) == sorted(map(tuple, expected.collect()))
+
+
+# Invented chat records: topic, partition, offset, time, key, value.
+SCHEMA = "topic string, kafka_partition int, kafka_offset long, ts timestamp, chat_key string, value string"
+
+
+def chats(spark, *records):
+    return spark.createDataFrame([("t", p, o, None, None, v) for p, o, v in records], SCHEMA)
+
+
+def test_records_delivered_again_in_a_later_batch_count_once(spark):
+    out = with_totals(spark)
+    chat_stream.ensure_token_table(spark, out.token_table)
+    stop = lambda: spark.createDataFrame([("the",)], "stopword string")
+    batches = [
+        chats(spark, (0, 1, "1~down~c"), (0, 2, "1~slow~c"), (0, 5, "1~bill~c")),
+        chats(spark, (0, 2, "1~slow~c"), (0, 3, "1~late~c"), (1, 2, "2~slow~c"), (0, 6, "x")),
+        chats(spark, (0, 5, "1~bill~c"), (0, 6, "x"), (0, 7, "1~the down~c")),
+    ]
+    for i in (0, 1, 1, 2):  # the second batch runs twice, as after a crash
+        chat_stream.process_batch(batches[i], i, stop, out)
+    wanted = {"down": 2, "slow": 2, "bill": 1, "late": 1}
+    assert dict(chat_stream.keyword_totals_from_batches(spark, out.counts).collect()) == wanted
+    assert dict(chat_stream.running_totals(spark, out.totals).collect()) == wanted
+    assert spark.table(out.token_table).count() == 6
+    assert spark.read.parquet(out.rejects).count() == 1
+
+
+def test_a_replay_that_keeps_nothing_leaves_no_old_rows(spark):
+    out = outputs(spark)
+    chat_stream.ensure_token_table(spark, out.token_table)
+    batch = chats(spark, (0, 1, "1~down~c"))
+    for word in ("the", "down"):
+        chat_stream.process_batch(batch, 0, lambda: spark.createDataFrame([(word,)], "stopword string"), out)
+    assert spark.table(out.token_table).count() == 0
+    assert chat_stream.batch_counts(spark, out.counts).count() == 0
