@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.llm.batches import slices
-from feedwright.llm.shingles import hashed_words, mix
+from feedwright.llm.shingles import hashed_words
 from feedwright.llm.storage import durable
 
 DEPTH = 6
