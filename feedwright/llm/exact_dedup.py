@@ -28,6 +28,11 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of the text that decides equality: A-Z in lower case, NULL as empty."""
+    return F.sha2(ascii_lower(F.coalesce(text, F.lit(""))), 256)
+
+
 def duplicate_groups(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Group rows whose texts are equal after lower-casing A-Z; the largest id of each stays.
 

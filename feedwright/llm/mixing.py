@@ -66,8 +66,8 @@ def fair_queue_mix(
     ``target`` and ``times`` (how often the mix takes the row, 0 to ``repeats``).
 
     The budget is the total size of the table. Rows of size 0 are never taken; NULL sources form
-    one source; repeated ids are separate rows; an empty table gives an empty result. The order
-    depends only on ids, sizes and the seed, so reruns agree.
+    one source; rows that repeat an id, source and size are taken equally often; an empty table
+    gives an empty result. The order depends only on ids, sizes and the seed, so reruns agree.
     """
     rows = df.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.cast("long").alias("size"))
     rows = durable(rows)
@@ -77,7 +77,7 @@ def fair_queue_mix(
     targets = source_targets(per_source, weights, repeats).withColumnRenamed("source", "__of")
     queued = running_total(
         rows.withColumn("__u", seeded_uniform(seed, F.col("id"))),
-        "__u", ["id", "size"], F.col("size"), "__served", slices, groups=("source",),
+        "__u", ["id", "size"], F.col("size"), "__served", slices, groups=("source",), together=True,
     ).join(targets, F.col("source").eqNullSafe(F.col("__of")))
     # Virtual finish time of each serving of the row: 1 is where its source reaches its target.
     finish = F.transform(

@@ -32,11 +32,13 @@ def running_total(
     name: str,
     slices: int,
     groups: tuple[str, ...] = (),
+    together: bool = False,
 ) -> DataFrame:
     """Add ``name``: the total of ``amount`` up to and including each row of its group.
 
     Rows are ordered by ``key`` (a double in [0, 1)) and then by the columns ``tie``, which must
-    make the order total. NULL amounts count as zero.
+    make the order total. NULL amounts count as zero. With ``together``, rows that tie in all of
+    these share one total, which includes them all.
     """
     part = [*groups, "__slice"]
     df = df.withColumn("__amount", F.coalesce(amount, F.lit(0)).cast("long")).withColumn(
@@ -49,7 +51,9 @@ def running_total(
         F.col("__slice").alias("__s"),
         F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__before"),
     )
-    inside = Window.partitionBy(*part).orderBy(key, *tie).rowsBetween(Window.unboundedPreceding, 0)
+    ordered = Window.partitionBy(*part).orderBy(key, *tie)
+    frame = ordered.rangeBetween if together else ordered.rowsBetween
+    inside = frame(Window.unboundedPreceding, Window.currentRow)
     on = F.col("__slice") == F.col("__s")
     for i, g in enumerate(groups):
         on = on & F.col(g).eqNullSafe(F.col(f"__g{i}"))
