@@ -1,7 +1,8 @@
 """Command line for the batch and streaming jobs.
 
 Each subcommand takes its input locations and destinations as arguments and runs one job.
-Inputs are Parquet tables in the landing layout (see the README).
+Inputs are Parquet tables in the landing layout (see the README), or the landed CSV and text files
+themselves.
 """
 
 from __future__ import annotations
@@ -14,22 +15,35 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.schemas import PLAN_HEADER
 from feedwright.session import size_for_input
+from feedwright.sources import files
 
 
 def _as_of(text: str | None) -> dt.datetime | None:
     return dt.datetime.fromisoformat(text) if text else None
 
 
-def _stopwords(spark: SparkSession, path: str):
-    return spark.read.parquet(path).select(F.col("value").alias("stopword"))
+def _stopwords(spark: SparkSession, args):
+    if args.text:
+        return files.scan_stopwords(spark, args.stopwords)
+    return spark.read.parquet(args.stopwords).select(F.col("value").alias("stopword"))
+
+
+def _plan_rows(spark: SparkSession, args):
+    return files.scan_plan_csv(spark, args.rows) if args.text else spark.read.parquet(args.rows)
 
 
 def cmd_cleanse(spark: SparkSession, args) -> None:
     from feedwright.plans.cleansing import CleanseOutputs, cleanse_and_merge
 
     outputs = CleanseOutputs.under(args.out)
-    result = cleanse_and_merge(spark, spark.read.parquet(args.lines), outputs)
+    if args.lines:
+        lines, header = spark.read.parquet(args.lines), None
+    else:
+        feeds = {feed: paths for feed, paths in ((1, args.feed1), (2, args.feed2)) if paths}
+        lines, header = files.scan_plan_lines(spark, feeds), PLAN_HEADER
+    result = cleanse_and_merge(spark, lines, outputs, header)
     result.records.write.mode("errorifexists").parquet(outputs.records)
     result.audit.show(truncate=False)
     result.reconciliation.show(truncate=False)
@@ -41,7 +55,7 @@ def cmd_curate(spark: SparkSession, args) -> None:
     from feedwright.plans.curation import CurationOutputs, curate_plans
 
     outputs = CurationOutputs(args.json, args.csv, args.prepared_table, args.curated_table)
-    result = curate_plans(spark, spark.read.parquet(args.rows), outputs, _as_of(args.as_of))
+    result = curate_plans(spark, _plan_rows(spark, args), outputs, _as_of(args.as_of))
     print(f"complete rows: {result.complete_rows}")
 
 
@@ -57,8 +71,8 @@ def cmd_report(spark: SparkSession, args) -> None:
     outputs = ReportOutputs(args.parquet, args.jdbc_url, args.jdbc_table, props)
     result = plan_report(
         spark,
-        spark.read.parquet(args.rows),
-        spark.read.parquet(args.roster),
+        _plan_rows(spark, args),
+        files.scan_lines(spark, args.roster) if args.text else spark.read.parquet(args.roster),
         outputs,
         _as_of(args.as_of),
         args.fallback,
@@ -70,8 +84,9 @@ def cmd_chat(spark: SparkSession, args) -> None:
     from feedwright.plans.chat_keywords import ChatOutputs, chat_keywords_batch
 
     outputs = ChatOutputs(args.token_table, args.counts, args.rejects)
+    records = files.scan_lines(spark, args.records) if args.text else spark.read.parquet(args.records)
     result = chat_keywords_batch(
-        spark, spark.read.parquet(args.records), _stopwords(spark, args.stopwords), outputs
+        spark, records, _stopwords(spark, args), outputs, dedupe_positions=not args.text
     )
     result.counts.orderBy(F.desc("occurance")).show(30, truncate=False)
 
@@ -92,7 +107,7 @@ def cmd_chat_stream(spark: SparkSession, args) -> None:
     )
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.interval} seconds"}
     query = start_keyword_stream(
-        spark, source, lambda: _stopwords(spark, args.stopwords), outputs, trigger
+        spark, source, lambda: _stopwords(spark, args), outputs, trigger
     )
     query.awaitTermination()
 
@@ -102,7 +117,10 @@ def parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
 
     c = sub.add_parser("cleanse", help="cleanse, merge, deduplicate and split raw plan lines")
-    c.add_argument("--lines", required=True, help="Parquet table of raw plan lines")
+    source = c.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lines", help="Parquet table of raw plan lines")
+    source.add_argument("--feed1", nargs="+", help="text files or folders of the first feed")
+    c.add_argument("--feed2", nargs="+", help="text files or folders of the second feed, with --feed1")
     c.add_argument("--out", required=True, help="folder for all outputs; must not exist")
     c.set_defaults(run=cmd_cleanse)
 
@@ -150,16 +168,22 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--interval", type=int, default=50)
     c.add_argument("--once", action="store_true", help="process what is available, then stop")
     c.set_defaults(run=cmd_chat_stream)
+
+    for name in ("curate", "report", "chat", "chat-stream"):
+        sub.choices[name].add_argument(
+            "--text", action="store_true", help="input paths hold landed CSV and text files, not Parquet"
+        )
     return p
 
 
-INPUT_ARGUMENTS = ("lines", "rows", "roster", "records", "stopwords", "directory")
+INPUT_ARGUMENTS = ("lines", "feed1", "feed2", "rows", "roster", "records", "stopwords", "directory")
 
 
 def main(argv: list[str] | None = None) -> None:
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"feedwright-{args.command}").getOrCreate()
-    inputs = [getattr(args, a) for a in INPUT_ARGUMENTS if getattr(args, a, None)]
+    given = [getattr(args, a) for a in INPUT_ARGUMENTS if getattr(args, a, None)]
+    inputs = [path for paths in given for path in (paths if isinstance(paths, list) else [paths])]
     size_for_input(spark, inputs)
     args.run(spark, args)
 

@@ -128,7 +128,9 @@ def approx_daily_chat_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_intent_model(spark: SparkSession, folder: str) -> DataFrame:
     """One learned intent for every customer turn."""
-    turns = _turns(spark, folder)
+    turns = chat.customer_turns(chat.parse_chat(_records(spark, folder), keep=tuple(CHAT_POSITION)))
     labels = table(spark, folder, "chat_intent_labels")
-    model, names = intent.train_intent_model(intent.labelled_turns(turns, labels))
-    return intent.assign_intents(model, names, turns)
+    # Only labelled turns are left when replayed copies are dropped.
+    labelled = _once(intent.labelled_turns(turns, labels), tuple(CHAT_POSITION))
+    model, names = intent.train_intent_model(labelled)
+    return intent.assign_intents(model, names, _turns(spark, folder))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedwright.jobs.tables import table
 from feedwright.operators import cleanse, reconcile
@@ -86,10 +85,7 @@ def merged_plan_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Check that the two feeds' record counts add up to the merged count."""
-    classified = _classified(spark, folder)
-    feed1 = cleanse.merged_records(classified.where(F.col("feed") == 1))
-    feed2 = cleanse.merged_records(classified.where(F.col("feed") == 2))
-    return reconcile.reconcile(feed1, feed2, reconcile.merge_feeds(feed1, feed2))
+    return reconcile.reconcile(_merged(spark, folder))
 
 
 def dedup_plan_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ Spark jobs.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
@@ -57,13 +58,18 @@ def train_intent_model(
 ) -> tuple[PipelineModel, list[str]]:
     """Fit the pipeline on the labelled turns outside the holdout share.
 
-    Returns the fitted model and the intent names in the order of its class indices.
+    Returns the fitted model and the intent names in the order of its class indices. The labelled
+    turns are kept on disk while the pipeline passes over them.
     """
     chat = F.coalesce(F.col("chat"), F.lit(""))
     train = labelled.where(~holdout_flag(holdout)).withColumn("chat", chat)
+    train = train.select("chat", "intent").persist(StorageLevel.DISK_ONLY)
     indexer = StringIndexer(inputCol="intent", outputCol="_label", stringOrderType="alphabetAsc")
-    indexed = indexer.fit(train)
-    model = intent_pipeline().fit(indexed.transform(train))
+    try:
+        indexed = indexer.fit(train)
+        model = intent_pipeline().fit(indexed.transform(train))
+    finally:
+        train.unpersist()
     return model, list(indexed.labels)
 
 

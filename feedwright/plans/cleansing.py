@@ -73,7 +73,7 @@ def cleanse_and_merge(
     check sets the records that the audit kept in each feed against those written as merged.
     """
     require_absent(spark, *outputs.paths())
-    classified = cleanse.classify_lines(lines, header).persist(StorageLevel.DISK_ONLY)
+    classified = _needed_parts(cleanse.classify_lines(lines, header)).persist(StorageLevel.DISK_ONLY)
     try:
         merged = cleanse.merged_records(classified)
         observed = Observation("merged")
@@ -104,6 +104,17 @@ def cleanse_and_merge(
         classified.unpersist()
 
 
+def _needed_parts(classified: DataFrame) -> DataFrame:
+    """Keep the fields of ok lines and the raw value of rejected ones, never a line twice."""
+    status = F.col("status")
+    return classified.withColumns(
+        {
+            "value": F.when(status.isin(cleanse.REJECT_REASONS), F.col("value")),
+            "fields": F.when(status == "ok", F.col("fields")),
+        }
+    )
+
+
 def write_days(days: DataFrame, path: str) -> None:
     """Each business date's records as comma-delimited text in its own folder, in one job."""
     lines = days.select(

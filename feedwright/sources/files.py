@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,24 @@ def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def scan_plan_lines(spark: SparkSession, feeds: dict[int, list[str]]) -> DataFrame:
+    """Text files of raw plan lines, given per feed, in the layout of the landing table.
+
+    ``line_no`` is NULL, so cleanse these lines against a header value. A byte-order mark at the
+    start of a line is dropped, so that it does not hide a header.
+    """
+    parts = [
+        scan_lines(spark, paths).select(
+            "file_name",
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.lit(feed).alias("feed"),
+            F.regexp_replace("value", "^\uFEFF", "").alias("value"),
+        )
+        for feed, paths in feeds.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def scan_plan_csv(spark: SparkSession, paths: str | list[str], escape: str = '"') -> DataFrame:
     """Plan feeds landed as CSV with a header, every field read as text.
 

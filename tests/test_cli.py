@@ -52,3 +52,33 @@ def test_chat_commands_run_end_to_end(spark, sf0001):
           "--checkpoint", fresh_path(spark, "cli-stream-ckpt"), "--once"])
     assert os.path.isdir(stream_counts)
     assert spark.table("feedwright_test.cli_stream_tokens").count() > 0
+
+
+def test_batch_commands_run_from_landed_files(spark):
+    from feedwright.cli import main
+    from feedwright.schemas import PLAN_HEADER
+    from feedwright.session import fresh_path
+    from tests.small_tables import CHATS, LINES_1, LINES_2, ROSTER, ROWS
+    from tests.test_sources import write_file
+
+    landed, out = fresh_path(spark, "landed"), fresh_path(spark, "cli-files")
+    plans = [f"1,2,2019-10-01,{state or ''},S,N,{url or ''},{customer or ''},M,No" for state, url, customer in ROWS]
+    contents = {"feed1": LINES_1, "feed2": LINES_2, "plans": [PLAN_HEADER, *plans], "roster": ROSTER,
+                "chats": [value for _, _, value in CHATS if value], "words": ["the", "is"]}
+    for name, lines in contents.items():
+        write_file(f"{landed}/{name}", f"{name}.txt", "\n".join(lines) + "\n")
+
+    main(["cleanse", "--feed1", f"{landed}/feed1", "--feed2", f"{landed}/feed2", "--out", f"{out}/cleanse"])
+    assert spark.read.parquet(f"{out}/cleanse/records").count() == 3
+    assert spark.read.text(f"{out}/cleanse/merged").count() == 5
+    rejected = spark.read.parquet(f"{out}/cleanse/rejects").select("reason", "value").collect()
+    assert sorted(map(tuple, rejected)) == [("bad_arity", LINES_1[8]), ("bad_int", LINES_1[9]), ("blank_key", LINES_1[7])]
+
+    main(["curate", "--text", "--rows", f"{landed}/plans", "--json", f"{out}/json", "--csv", f"{out}/csv",
+          "--prepared-table", "feedwright_test.files_prepared", "--curated-table", "feedwright_test.files_curated"])
+    assert spark.table("feedwright_test.files_prepared").count() == len(ROWS)
+    main(["report", "--text", "--rows", f"{landed}/plans", "--roster", f"{landed}/roster", "--parquet", f"{out}/enriched"])
+    assert spark.read.parquet(f"{out}/enriched").count() == 4
+    main(["chat", "--text", "--records", f"{landed}/chats", "--stopwords", f"{landed}/words", "--token-table",
+          "feedwright_test.files_tokens", "--counts", f"{out}/counts", "--rejects", f"{out}/chat-rejects"])
+    assert spark.read.json(f"{out}/counts").where("chatkeywords = 'router'").first().occurance == 4
