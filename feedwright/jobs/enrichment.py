@@ -122,8 +122,8 @@ def protocol_mix_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct customers holding plans in each state."""
-    return report.approx_distinct(_enriched(spark, folder), "state", "custnum", "approx_customers")
+    """Distinct customers holding plans in each state."""
+    return report.distinct_values(_enriched(spark, folder), "state", "custnum", "approx_customers")
 
 
 def approx_age_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,16 +49,13 @@ def protocol_mix(enriched: DataFrame) -> DataFrame:
     return per_pair.select("state", "protocol", "plans", (F.col("plans") / state_total).alias("share"))
 
 
-def approx_distinct(df: DataFrame, group: str, value, name: str, lg_k: int = 14) -> DataFrame:
-    """Estimated number of distinct ``value`` per ``group`` with a mergeable HLL sketch.
+def distinct_values(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Number of distinct ``value`` per ``group``, as a double.
 
-    The sketch keeps exact lists for small groups, and with ``lg_k = 14`` the relative standard
-    error of large ones is under one percent.
+    Exact: values are first grouped by (group, value), which spreads a dominant group over many
+    tasks, so only one count per task and group is left to add up.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(group).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double").alias(name)
-    )
+    return df.groupBy(group).agg(F.count_distinct(F.col(value)).cast("double").alias(name))
 
 
 def approx_age_quantiles(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
