@@ -2,8 +2,8 @@
 
 1. Rotations learned from a bounded sample turn vectors into balanced binary codes: each
    alternates between signing the rotated vectors and fitting the rotation to the signs.
-2. The code is cut into substrings, each the key of a table of its own. Vectors that agree on a
-   substring meet in one bucket, where full codes sort out those too far apart.
+2. The bits are cut into substrings, each the key of a table of its own. Vectors that agree on a
+   substring meet in one bucket, where codes of fixed length sort out those too far apart.
 3. Only vectors with such a partner are fetched, and their cosines are computed in double precision.
 
 The substring length follows the logarithm of the number of vectors, so buckets stay small, and
@@ -29,23 +29,27 @@ SAMPLE_ROWS = 10_000  # distinct vectors that the rotations are learned from
 ITERATIONS = 30
 RECALL = 0.98
 VECTORS_PER_BLOCK = 2000
+CODE_BITS = 256
+ROWS_AT_ONCE = 128  # small buckets are compared together
 CELLS_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
 class HammingTables:
-    """Mean, rotations and shape of the tables; ``slack`` bits may differ between near vectors."""
+    """Mean, rotations and shape of the tables; ``slack`` bits of two near vectors' codes may differ."""
 
     mean: np.ndarray
     rotations: np.ndarray  # dimension x bits
+    tables: int
     bits_per_table: int
     slack: int
 
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """The key of each vector in each table."""
+    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The key of each vector in each table, and its code as bytes."""
         bits = (unit(vectors) - self.mean) @ self.rotations > 0
         place = 1 << np.arange(self.bits_per_table, dtype=np.int64)
-        return (bits.reshape(len(vectors), -1, self.bits_per_table) @ place).astype(np.int32)
+        keyed = bits[:, : self.tables * self.bits_per_table].reshape(len(vectors), self.tables, -1)
+        return (keyed @ place).astype(np.int32), np.packbits(bits[:, :CODE_BITS], axis=1)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -58,7 +62,7 @@ def learn_tables(sample: np.ndarray, rows: int, cosine: float, recall: float = R
     """Learn rotations on ``sample`` for a table of ``rows`` vectors."""
     dim = sample.shape[1]
     flip = math.acos(cosine) / math.pi
-    bits = min(28, max(8, round(math.log2(max(rows, 2))) - 3))
+    bits = min(28, max(8, int(math.log2(max(rows, 2))) - 5))
     same = (1 - flip) ** bits
     tables = math.ceil(math.log(1 - recall) / math.log(1 - same))
     sample = unit(sample)
@@ -66,16 +70,17 @@ def learn_tables(sample: np.ndarray, rows: int, cosine: float, recall: float = R
     centred = sample - mean
     random = np.random.default_rng(41)
     blocks = []
-    for _ in range(math.ceil(tables * bits / dim)):
+    total = max(tables * bits, CODE_BITS)
+    for _ in range(math.ceil(total / dim)):
         rotation, _ = np.linalg.qr(random.standard_normal((dim, dim)))
         for _ in range(ITERATIONS):
             signs = np.where(centred @ rotation > 0, 1.0, -1.0)
             left, _, right = np.linalg.svd(centred.T @ signs)
             rotation = left @ right
         blocks.append(rotation)
-    total = tables * bits
-    spread = 6 * math.sqrt(total * flip * (1 - flip))
-    return HammingTables(mean, np.concatenate(blocks, 1)[:, :total], bits, math.ceil(total * flip + spread))
+    spread = 6 * math.sqrt(CODE_BITS * flip * (1 - flip))
+    slack = math.ceil(CODE_BITS * flip + spread)
+    return HammingTables(mean, np.concatenate(blocks, 1)[:, :total], tables, bits, slack)
 
 
 def near_vectors(df: DataFrame, id_col: str, vector_col: str, cosine: float = 0.9) -> DataFrame:
@@ -128,11 +133,12 @@ def _linked(distinct: DataFrame, tables: HammingTables, dim: int, cosine: float)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                keys = shared.value.keys(_matrix(batch.column(1).to_pylist(), dim))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(keys), pa.list_(pa.int32()))], ["first", "keys"])
+                keys, codes = shared.value.encode(_matrix(batch.column(1).to_pylist(), dim))
+                arrays = [pa.array(list(keys), pa.list_(pa.int32())), pa.array([c.tobytes() for c in codes], pa.binary())]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["first", "keys", "code"])
 
-    coded = durable(distinct.select("first", "vector").mapInArrow(encode, "first long, keys array<int>"))
-    buckets = coded.select("first", "keys", F.posexplode("keys").alias("place", "key")).withColumn(
+    coded = durable(distinct.select("first", "vector").mapInArrow(encode, "first long, keys array<int>, code binary"))
+    buckets = coded.select("first", "code", F.posexplode("keys").alias("place", "key")).withColumn(
         "bucket", F.xxhash64("place", "key")
     )
     buckets = block_units(buckets.drop("key"), "bucket", "first", F.lit(1), VECTORS_PER_BLOCK)
@@ -144,17 +150,22 @@ def _linked(distinct: DataFrame, tables: HammingTables, dim: int, cosine: float)
             hit |= near.any(0)
         return rows.filter(pa.array(hit))
 
-    kept = buckets.select("unit", "first", "keys", "place", "block", "alone")
-    kept = map_units(kept, "unit", partnered, "unit long, first long, keys array<int>, place int, block int, alone boolean")
+    kept = buckets.select("unit", "first", "code", "place", "block", "alone")
+    schema = "unit long, first long, code binary, place int, block int, alone boolean"
+    kept = map_units(kept, "unit", partnered, schema, ROWS_AT_ONCE)
 
     def rerank(rows: pa.Table) -> pa.Table:
         ids, copies = rows["first"].to_numpy(), rows["copies"].to_numpy()
         vectors = unit(_matrix(rows["vector"].to_pylist(), dim))
-        links, root = np.zeros(len(ids), np.int64), ids.copy()
+        keys, place = np.array(rows["keys"].to_pylist(), np.int32), rows["place"].to_numpy()
+        root = ids.copy()
         near = np.zeros((len(ids), len(ids)), bool)
-        for start, codes in _near_codes(rows, shared.value.slack):
+        for start, codes in _near_codes(rows, shared.value.slack, keys.shape[1]):
             part = slice(start, start + len(codes))
             near[part] = codes & (vectors[part] @ vectors.T >= cosine)
+            # A pair counts only in the first table that it shares, so no pair counts twice.
+            a, b = np.nonzero(near[part])
+            near[a + start, b] = (keys[a + start] == keys[b]).argmax(1) == place[b]
         near |= near.T
         links = near @ copies
         while True:  # every vector takes the smallest root among its neighbours until none changes
@@ -165,23 +176,22 @@ def _linked(distinct: DataFrame, tables: HammingTables, dim: int, cosine: float)
         found = links > 0
         return pa.table({"first": ids[found], "links": links[found], "near": root[found]})
 
-    vectors = distinct.select("first", "vector", "copies")
-    return map_units(kept.join(vectors, "first"), "unit", rerank, "first long, links long, near long")
+    vectors = distinct.select("first", "vector", "copies").join(coded.select("first", "keys"), "first")
+    return map_units(kept.join(vectors, "first"), "unit", rerank, "first long, links long, near long", ROWS_AT_ONCE)
 
 
-def _near_codes(rows: pa.Table, slack: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Pairs of a unit whose codes are near, as boolean rows from a start on, upper triangle only.
+def _near_codes(rows: pa.Table, slack: int, width: int = 1) -> Iterator[tuple[int, np.ndarray]]:
+    """Pairs within a unit whose codes are near, as boolean rows from a start on, upper triangle only.
 
-    A pair counts only in the first table that it shares, so no pair counts twice.
+    At most ``CELLS_AT_ONCE`` numbers are held at a time when a pair takes ``width`` of them.
     """
-    keys = np.array(rows["keys"].to_pylist(), np.int32)
-    place, block, alone = rows["place"].to_numpy(), rows["block"].to_numpy(), rows["alone"].to_numpy()
-    step = max(1, CELLS_AT_ONCE // keys.size)
-    for start in range(0, len(keys), step):
+    codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint64).reshape(len(rows), -1)
+    unit, block, alone = (rows[name].to_numpy() for name in ("unit", "block", "alone"))
+    step = max(1, CELLS_AT_ONCE // (len(codes) * max(width, codes.shape[1])))
+    for start in range(0, len(codes), step):
         part = slice(start, start + step)
-        differ = keys[part, None, :] ^ keys[None, :, :]
-        near = np.bitwise_count(differ).sum(2) <= slack
-        near &= ((differ == 0).argmax(2) == place[part, None]) & (place[part, None] == place[None, :])
+        near = np.bitwise_count(codes[part, None, :] ^ codes[None, :, :]).sum(2, dtype=np.uint16) <= slack
+        near &= unit[part, None] == unit[None, :]
         near &= (block[part, None] != block[None, :]) | (alone[part, None] & alone[None, :])
-        near &= np.arange(len(keys))[None, :] > np.arange(len(keys))[part, None]
-        yield start, near & ((differ == 0).any(2))
+        near &= np.arange(len(codes))[None, :] > np.arange(len(codes))[part, None]
+        yield start, near

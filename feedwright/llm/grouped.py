@@ -31,21 +31,29 @@ def block_units(members: DataFrame, group: str, member: str, weight: Column, per
     )
 
 
-def map_units(df: DataFrame, unit: str, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``work`` to the rows of each unit (a long), one unit in memory at a time."""
+def map_units(
+    df: DataFrame, unit: str, work: Callable[[pa.Table], pa.Table], schema: str, at_once: int = 1
+) -> DataFrame:
+    """Apply ``work`` to the rows of each unit (a long), one unit in memory at a time.
+
+    With ``at_once``, whole units are handed over together until they hold that many rows, which
+    spares the cost of a call for each of many small units.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        rows = 0
         for batch in batches:
             units = batch.column(0).to_numpy()
             cuts = [0, *(np.flatnonzero(units[1:] != units[:-1]) + 1).tolist(), len(units)]
             for start, end in zip(cuts[:-1], cuts[1:]):
                 if start == end:
                     continue
-                if held and held[-1].column(0)[0].as_py() != units[start]:
+                if rows >= at_once and held[-1].column(0)[0].as_py() != units[start]:
                     yield from work(pa.Table.from_batches(held)).to_batches()
-                    held = []
+                    held, rows = [], 0
                 held.append(batch.slice(start, end - start))
+                rows += end - start
         if held:
             yield from work(pa.Table.from_batches(held)).to_batches()
 
