@@ -59,6 +59,12 @@ def cmd_curate(spark: SparkSession, args) -> None:
     print(f"complete rows: {result.complete_rows}")
 
 
+def cmd_load(spark: SparkSession, args) -> None:
+    from feedwright.plans.loading import load_new_files
+
+    print(f"rows added: {load_new_files(_plan_rows(spark, args), args.table, _as_of(args.as_of))}")
+
+
 def cmd_report(spark: SparkSession, args) -> None:
     from feedwright.plans.reporting import ReportOutputs, plan_report
 
@@ -103,7 +109,7 @@ def cmd_chat_stream(spark: SparkSession, args) -> None:
     else:
         source = stream_files(spark, args.directory)
     outputs = StreamOutputs(
-        args.token_table, args.counts, args.rejects, args.checkpoint, args.hourly, args.totals
+        args.token_table, args.counts, args.rejects, args.checkpoint, args.hourly, args.totals, args.board
     )
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.interval} seconds"}
     query = start_keyword_stream(
@@ -133,6 +139,12 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--as-of", help="load stamp, ISO 8601; default now")
     c.set_defaults(run=cmd_curate)
 
+    c = sub.add_parser("load", help="add the plan rows of files not loaded before to a catalog table")
+    c.add_argument("--rows", required=True)
+    c.add_argument("--table", required=True)
+    c.add_argument("--as-of", help="load stamp, ISO 8601; default now")
+    c.set_defaults(run=cmd_load)
+
     c = sub.add_parser("report", help="enrich plans and publish the ranked report")
     c.add_argument("--rows", required=True)
     c.add_argument("--roster", required=True)
@@ -165,11 +177,12 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--checkpoint", required=True)
     c.add_argument("--hourly", help="folder for keyword counts per hour of record time")
     c.add_argument("--totals", help="folder for running totals over all batches")
+    c.add_argument("--board", help="folder for totals with customers and times of use, for timed records")
     c.add_argument("--interval", type=int, default=50)
     c.add_argument("--once", action="store_true", help="process what is available, then stop")
     c.set_defaults(run=cmd_chat_stream)
 
-    for name in ("curate", "report", "chat", "chat-stream"):
+    for name in ("curate", "load", "report", "chat", "chat-stream"):
         sub.choices[name].add_argument(
             "--text", action="store_true", help="input paths hold landed CSV and text files, not Parquet"
         )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.jobs import enrichment
 from feedwright.jobs.tables import table
-from feedwright.operators import chat, intent
+from feedwright.operators import chat, intent, issues
 from feedwright.schemas import CHAT_POSITION
 
 
@@ -134,3 +135,20 @@ def chat_intent_model(spark: SparkSession, folder: str) -> DataFrame:
     labelled = _once(intent.labelled_turns(turns, labels), tuple(CHAT_POSITION))
     model, names = intent.train_intent_model(labelled)
     return intent.assign_intents(model, names, _turns(spark, folder))
+
+
+def issue_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Keywords that customers use together in one message, to name issues by more than one word."""
+    return issues.issue_pairs(_kept_tokens(spark, folder, keep=tuple(CHAT_POSITION)))
+
+
+def issues_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Keywords by the states of the customers' plans, to find regional problems."""
+    return issues.issues_by_state(keywords_per_customer(spark, folder), enrichment.plans_with_state(spark, folder))
+
+
+def support_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations of customers with agents: length, turns and the wait for the first answer."""
+    parsed = chat.parse_chat(_records(spark, folder), keep=(*CHAT_POSITION, "ts", "chat_key"))
+    messages = parsed.where(F.col("type").isin("c", "a") & F.col("chat_key").isNotNull()).drop("id", "chat")
+    return issues.conversations(_once(messages, ()))

@@ -122,3 +122,7 @@ def issuer_plan_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records and distinct customers per issuer and business date."""
     return reconcile.issuer_plan_counts(cleansed_plans(spark, folder))
 
+
+def issuer_state_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """States that each issuer entered, left or kept between the two business dates."""
+    return reconcile.issuer_state_changes(cleansed_plans(spark, folder), *reconcile.DEFAULT_SPLIT_DATES)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedwright.jobs.tables import QUERY_AS_OF, table
 from feedwright.operators import cleanse, curate, enrich, roster
-from feedwright.plans import chat_keywords, cleansing, curation, reporting
+from feedwright.plans import chat_keywords, cleansing, curation, loading, reporting
 from feedwright.schemas import CURATED_COLUMNS, CURATED_SCHEMA, ENRICHED_COLUMNS, PLAN_FIELDS
 from feedwright.session import fresh_path
 from feedwright.sinks import writers
@@ -146,3 +146,13 @@ def chat_keywords_batch(spark: SparkSession, folder: str) -> DataFrame:
     stopwords = table(spark, folder, "stopword_lines").select(F.col("value").alias("stopword"))
     return chat_keywords.chat_keywords_batch(spark, records, stopwords, outputs).counts
 
+
+def load_new_plan_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated table after three deliveries: the first feed's files, then all files twice.
+
+    Files that were loaded before add nothing.
+    """
+    rows, name = table(spark, folder, "plan_rows"), _table_name("loaded_plans")
+    for delivery in (rows.where("feed = 1"), rows, rows):
+        loading.load_new_files(delivery, name, QUERY_AS_OF)
+    return spark.table(name).select("file_name", *CURATED_COLUMNS)

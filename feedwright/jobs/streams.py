@@ -31,7 +31,7 @@ def _stopword_loader(spark: SparkSession, folder: str):
 
 
 def run_keyword_stream(
-    spark: SparkSession, folder: str, hourly: bool = False, totals: bool = False
+    spark: SparkSession, folder: str, hourly: bool = False, totals: bool = False, board: bool = False
 ) -> chat_stream.StreamOutputs:
     """Replay the records through the micro-batch keyword job; returns where it wrote."""
     outputs = chat_stream.StreamOutputs(
@@ -41,6 +41,7 @@ def run_keyword_stream(
         checkpoint=fresh_path(spark, "stream-checkpoint"),
         hourly=fresh_path(spark, "stream-hourly") if hourly else None,
         totals=fresh_path(spark, "stream-totals") if totals else None,
+        board=fresh_path(spark, "issue-board") if board else None,
     )
     source = stream_table(spark, _folder_file(folder, "chat_records"))
     query = chat_stream.start_keyword_stream(
@@ -74,6 +75,12 @@ def stream_total_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
     return chat_stream.running_totals(spark, outputs.totals)
 
 
+def live_issue_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Keywords with totals, customers and first and last use after the last batch of the stream."""
+    outputs = run_keyword_stream(spark, folder, board=True)
+    return chat_stream.issue_board(spark, outputs.board)
+
+
 def hourly_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Keyword counts per UTC hour of record time, late records included: each micro-batch
     writes its own hourly counts and the totals are their sums, so no state grows."""

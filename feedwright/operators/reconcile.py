@@ -147,3 +147,16 @@ def issuer_plan_counts(typed: DataFrame) -> DataFrame:
     return typed.groupBy("IssuerId", "BusinessDate").agg(
         F.count(F.lit(1)).alias("plans"), F.countDistinct("custnum").alias("customers")
     )
+
+
+def issuer_state_changes(records: DataFrame, before: dt.date, after: dt.date) -> DataFrame:
+    """Plans per issuer and state on two business dates, and whether the pair is new, gone or kept.
+
+    ``records`` are typed. NULL issuers and states form groups of their own.
+    """
+    on = {day: F.count_if(F.col("BusinessDate") == F.lit(day)) for day in (before, after)}
+    counted = records.where(F.col("BusinessDate").isin(before, after)).groupBy("IssuerId", "StateCode").agg(
+        on[before].alias("plans_before"), on[after].alias("plans_after")
+    )
+    change = F.when(F.col("plans_before") == 0, "new").when(F.col("plans_after") == 0, "gone").otherwise("kept")
+    return counted.withColumn("change", change)

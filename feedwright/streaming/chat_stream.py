@@ -37,8 +37,9 @@ DEFAULT_TRIGGER = {"processingTime": "50 seconds"}
 class StreamOutputs:
     """Where the micro-batch keyword job writes.
 
-    Optional: ``hourly``, counts per UTC hour and keyword of records that carry a time, and
-    ``totals``, running totals over all batches. Offset ranges go next to the checkpoint.
+    Optional: ``hourly``, counts per UTC hour and keyword of records that carry a time,
+    ``totals``, running totals over all batches, and ``board``, the same with customers and times of
+    use for records that carry a time. Offset ranges go next to the checkpoint.
     """
 
     token_table: str
@@ -47,6 +48,7 @@ class StreamOutputs:
     checkpoint: str
     hourly: str | None = None
     totals: str | None = None
+    board: str | None = None
 
     @property
     def positions(self) -> str:
@@ -120,7 +122,7 @@ def process_batch(
         return
     spark = batch.sparkSession
     positions = _has_positions(batch)
-    timed = outputs.hourly is not None and "ts" in batch.columns
+    timed = "ts" in batch.columns and (outputs.hourly or outputs.board)
     records = _unseen(chat.distinct_positions(batch), outputs, batch_id) if positions else batch
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
     kept = None
@@ -138,11 +140,13 @@ def process_batch(
         )
         counts = chat.keyword_counts(kept).select("chatkeywords", "occurance")
         _write_batch(counts, outputs.counts, "json", batch_id)
-        if timed:
+        if timed and outputs.hourly:
             hourly = chat.hourly_keyword_counts(kept).select("window_start", "chatkeywords", "occurance")
             _write_batch(hourly, outputs.hourly, "parquet", batch_id)
         if outputs.totals:
             _write_batch(_added_totals(counts, outputs.totals, batch_id), outputs.totals, "parquet", batch_id)
+        if timed and outputs.board:
+            _update_board(kept, outputs.board, batch_id)
         if positions:  # last, so that a batch that failed half-way is read in full again
             _write_batch(_offset_ranges(records), outputs.positions, "parquet", batch_id)
     finally:
@@ -161,7 +165,37 @@ def _added_totals(counts: DataFrame, path: str, batch_id: int) -> DataFrame:
 
 def _latest(totals: DataFrame) -> DataFrame:
     last = totals.agg(F.max("batch_id")).first()[0]
-    return totals.where(F.col("batch_id") == F.lit(last)).select("chatkeywords", "occurance")
+    return totals.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
+def _update_board(kept: DataFrame, board: str, batch_id: int) -> None:
+    """Bring the keyword board up to date: ``rows`` (Parquet), ``totals`` (JSON) and ``users``.
+
+    ``users`` holds each keyword and customer once, in the batch that first saw them together, so
+    that a customer who returns in a later batch isn't counted again.
+    """
+    spark, pair = kept.sparkSession, ["chatkeywords", "id"]
+    uses = kept.groupBy(F.col("text").alias("chatkeywords"), "id").agg(
+        F.count(F.lit(1)).alias("occurance"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")
+    )
+    known = _earlier(spark, f"{board}/users", batch_id)
+    if known is None:
+        uses = uses.withColumn("customers", F.lit(1))
+    else:
+        uses = uses.join(known.select(*pair, F.lit(0).alias("known")), pair, "left")
+        uses = uses.withColumn("customers", F.coalesce("known", F.lit(1))).drop("known")
+    rows = uses.select("chatkeywords", "occurance", F.col("customers").cast("bigint"), "first_seen", "last_seen")
+    earlier = _earlier(spark, f"{board}/rows", batch_id)
+    if earlier is not None:
+        rows = rows.unionByName(_latest(earlier))
+    rows = rows.groupBy("chatkeywords").agg(
+        F.sum("occurance").alias("occurance"), F.sum("customers").alias("customers"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+    )
+    _write_batch(rows, f"{board}/rows", "parquet", batch_id)
+    written = spark.read.parquet(f"{board}/rows/batch_id={batch_id}")
+    _write_batch(written.select("chatkeywords", "occurance"), f"{board}/totals", "json", batch_id)
+    _write_batch(uses.where("customers = 1").select(*pair), f"{board}/users", "parquet", batch_id)
 
 
 def start_keyword_stream(
@@ -257,6 +291,11 @@ def running_totals(spark: SparkSession, path: str) -> DataFrame:
     return _latest(spark.read.parquet(path))
 
 
+def issue_board(spark: SparkSession, board: str) -> DataFrame:
+    """Each keyword's total, customers and first and last use, as the latest batch wrote them."""
+    return _latest(spark.read.parquet(f"{board}/rows"))
+
+
 def hourly_totals(spark: SparkSession, path: str) -> DataFrame:
     """Latest count per (hour, keyword) written by :func:`start_hourly_counts`."""
     return (

@@ -1,6 +1,7 @@
 """Named queries against rows written by hand for the small tables."""
 
 import datetime as dt
+from itertools import combinations
 
 import pytest
 
@@ -34,6 +35,7 @@ EXPECTED = {
     ],
     cleansing.feed_overlap: [(*FIVE, 2, 1)],
     cleansing.issuer_plan_counts: [(1, OCTOBER, 2, 2), (None, None, 1, 1)],
+    cleansing.issuer_state_changes: [(1, "AA", 2, 0, "gone")],
     cleansing.reconcile_merge: [(4, 1, 5, True)],
     curation.business_year_month: [
         *(("r.csv", n, OCTOBER, 2019, 10) for n in (1, 2, 3, 4, 6, 7)), ("r.csv", 5, None, None, None)
@@ -52,6 +54,7 @@ EXPECTED = {
         (1, "router", 2), (1, "down", 1), (2, "router", 1), (2, "down", 2), *((2, word, 1) for word in "abcde")
     ],
     chat.customers_per_keyword: [("router", 2, 3), ("down", 2, 3), *((word, 1, 1) for word in "abcde")],
+    chat.issue_pairs: [("down", "router", 2, 4 / 3), *((a, b, 1, 4.0) for a, b in combinations("abcde", 2))],
     chat.daily_keyword_counts: [
         (FIRST, "router", 2), (FIRST, "down", 3), (SECOND, "router", 1), *((SECOND, word, 1) for word in "abcde")
     ],
