@@ -3,12 +3,14 @@
 Every byte is predicted bit by bit. For each prefix of bits there is a tree of contexts, the last
 0 to ``DEPTH`` bytes, and each context keeps a Krichevsky-Trofimov estimate of the next bit. The
 weighting mixes the estimates of all depths: a context's own estimate weighs as much as it
-explained the training texts better than the contexts that refine it.
-
-Spark counts the n-grams and words of all training texts. What scoring tasks hold is bounded: the
-trees over the most frequent contexts, with at most ``MAX_GRAMS`` n-grams (elsewhere the longest
-context held predicts), and the words that make up at least one in ``MAX_WORDS`` tokens (all
-others are joined exactly).
+explained the training texts better than the contexts that refine it. Where a context never
+occurred, the longest one that did predicts.
+
+Spark counts the n-grams and words of all training texts, and every context counts. Contexts that
+share their last ``SHORT + 1`` bytes form a part of the trees that one task weighs; only the contexts
+of up to ``SHORT`` bytes, whose number is bounded, are weighed in one place. Scoring tasks hold the
+scores of the ``MAX_GRAMS`` most frequent n-grams and the words that make up at least one in
+``MAX_WORDS`` tokens; all others are joined exactly.
 """
 
 from __future__ import annotations
@@ -16,20 +18,24 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.llm.batches import slices
+from feedwright.llm.grouped import map_units
 from feedwright.llm.shingles import hashed_words
 from feedwright.llm.storage import durable
 
 DEPTH = 6
-MAX_GRAMS = 1_000_000
+SHORT = 2
+MAX_GRAMS = 2_000_000
+GRAMS_AT_ONCE = 100_000  # small parts of the trees are weighed together
+SMALL_COUNTS = 4096
 MAX_WORDS = 2_000_000
 START, END = 0xFE, 0xFF  # bytes that UTF-8 never uses
 WORD, GRAM = 0, 1
@@ -55,12 +61,14 @@ class Lookup:
 
 @dataclass(frozen=True)
 class TrainedModel:
-    """Counts of all training tokens, and the bounded tables that scoring tasks hold."""
+    """Counts of all training tokens and n-grams, and the bounded tables that scoring tasks hold."""
 
     vocabulary: DataFrame  # word (hash), n
     train_tokens: int
     distinct_tokens: int
-    tables: Broadcast  # nodes by depth, and frequent words
+    grams: DataFrame  # gram, n
+    short: Broadcast  # state of the mixture at the nodes of short contexts
+    tables: Broadcast  # scores of frequent n-grams, and frequent words
 
 
 def _framed(texts: list[str]) -> tuple[bytes, np.ndarray]:
@@ -107,8 +115,10 @@ def train(df: DataFrame, text_col: str) -> TrainedModel:
     vocabulary = counts.where(F.col("kind") == WORD).select(F.col("item").alias("word"), "n")
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     grams = counts.where(F.col("kind") == GRAM).select(F.col("item").alias("gram"), "n")
-    tables = {"nodes": weighted_trees(_frequent_grams(grams)), "words": _frequent_words(vocabulary, tokens)}
-    return TrainedModel(vocabulary, tokens, distinct, df.sparkSession.sparkContext.broadcast(tables))
+    context = df.sparkSession.sparkContext
+    short = context.broadcast(_short_contexts(grams))
+    tables = {"grams": _frequent_grams(grams, short), "words": _frequent_words(vocabulary, tokens)}
+    return TrainedModel(vocabulary, tokens, distinct, grams, short, context.broadcast(tables))
 
 
 def _summed(parts: list) -> tuple[np.ndarray, np.ndarray]:
@@ -123,27 +133,14 @@ def _counted(kind: int, parts: list) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([kinds, pa.array(keys.view(np.int64)), pa.array(n)], ["kind", "item", "n"])
 
 
-def _frequent_grams(grams: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each depth from 0, the sorted n-grams of the contexts that the tree holds, and counts.
-
-    A context is held if it occurred at least a certain number of times: twice, or the next power
-    of two that leaves at most ``MAX_GRAMS`` n-grams. No context is rarer than those refining it.
-    """
-    levels, level = [], grams
-    for depth in range(DEPTH, -1, -1):
-        shorter = F.col("gram").bitwiseAND((1 << 8 * (depth + 1)) - 1)
-        level = level.groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n")) if depth < DEPTH else level
-        context = Window.partitionBy(F.shiftrightunsigned("gram", 8))  # at most 256 rows each
-        levels.append(level.select(F.lit(depth).alias("depth"), "gram", "n", F.floor(F.log2(F.sum("n").over(context))).alias("size")))
-    every = durable(reduce(DataFrame.union, levels).where("size > 0"))
-    rows = every.where(F.col("size") >= _least_size(every, MAX_GRAMS)).select("depth", "gram", "n").toArrow()
-    depths, keys, n = (rows[c].to_numpy() for c in ("depth", "gram", "n"))
-    found = []
-    for depth in range(DEPTH + 1):
-        order = np.flatnonzero(depths == depth)
-        order = order[np.argsort(keys[order])]
-        found.append((keys[order].astype(np.uint64), n[order].astype(np.float64)))
-    return found
+def _frequent_grams(grams: DataFrame, short: Broadcast) -> Lookup:
+    """Scores of the most frequent n-grams, at most ``MAX_GRAMS``."""
+    sized = grams.withColumn("size", F.floor(4 * F.log2("n")))
+    asked = F.col("size") >= _least_size(sized, MAX_GRAMS)
+    rows = gram_scores(sized.select("gram", "n", asked.alias("asked")), short).toArrow()
+    keys = rows["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return Lookup(keys[order], rows["score"].to_numpy()[order])
 
 
 def _least_size(df: DataFrame, most: int) -> int:
@@ -163,53 +160,150 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (z - 0.5) * np.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z**3) - np.log(product)
 
 
-def weighted_trees(levels: list[tuple[np.ndarray, np.ndarray]]) -> Lookup:
-    """The mixed probability that the next bit is 1 at every node, by depth, context and bits.
+_WHOLE = log_gamma(np.arange(SMALL_COUNTS) + 1.0)
+_HALF = log_gamma(np.arange(SMALL_COUNTS) + 0.5)
+
+
+def _log_gamma_of_counts(n: np.ndarray, table: np.ndarray, plus: float) -> np.ndarray:
+    """ln gamma(n + plus), from ``table`` for small counts."""
+    result = table[np.minimum(n, SMALL_COUNTS - 1).astype(np.int64)]
+    large = np.flatnonzero(n >= SMALL_COUNTS)
+    result[large] = log_gamma(n[large] + plus)
+    return result
+
+
+@dataclass(frozen=True)
+class Level:
+    """The nodes of one depth: contexts, from the last byte back, behind a 1 and the first bits of the byte."""
+
+    nodes: np.ndarray
+    held: np.ndarray  # whether the node occurred in training
+    estimate: np.ndarray  # of the next bit being 1
+    stop: np.ndarray  # weight of the node's own estimate against those of longer contexts
+    below: np.ndarray  # node of this depth for each node of the next, or for each n-gram
+
+
+def _weigh(
+    grams: np.ndarray, n: np.ndarray, i: int, depths: range, refined: Lookup | None = None
+) -> tuple[np.ndarray, list[Level], np.ndarray, np.ndarray]:
+    """Weigh the contexts of ``depths`` for bit ``i``, from the longest up.
 
-    ``levels`` holds sorted n-grams and counts for each depth. Weighted probabilities are summed
-    from the deepest contexts up; then the estimates are mixed from the root down. Symbols in
-    contexts that the tree doesn't hold count as coded by the shorter context's own estimate.
+    Returns an order of the n-grams in which all nodes are runs, the levels from the shortest
+    context on, and for each node of the first level its parent and ln of its weighted probability.
+    ``refined`` holds the sums of that over the nodes below the last level. N-grams with a count of
+    0 change nothing for the others.
     """
-    keys, values = [np.empty(0, np.uint64)], [np.empty(0, np.float32)]
-    for i in range(8):
-        trees = [_bit_nodes(grams, n, i) for grams, n in levels]
-        weighted, stop, places = [np.empty(0)] * len(trees), [np.empty(0)] * len(trees), [np.empty(0, np.int64)] * len(trees)
-        for depth in range(len(trees) - 1, -1, -1):
-            nodes, zeros, ones = trees[depth]
-            n = zeros + ones
-            own = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(n + 1) - math.log(math.pi)
-            if depth == len(trees) - 1:
-                refined = own
-            else:
-                longer, *counts = trees[depth + 1]
-                place = np.searchsorted(nodes, longer & np.uint64((1 << 8 * (depth + 1)) - 1))
-                places[depth + 1] = place
-                held = np.bincount(place, counts[0] + counts[1], len(nodes))
-                refined = np.bincount(place, weighted[depth + 1], len(nodes)) + own * (1 - held / n)
-            weighted[depth] = np.logaddexp(own, refined) - math.log(2)
-            stop[depth] = np.exp(own - math.log(2) - weighted[depth])
-        so_far, left = np.zeros(1), np.ones(1)
-        for depth, (nodes, zeros, ones) in enumerate(trees):
-            place = places[depth] if depth else np.zeros(len(nodes), np.int64)
-            estimate = (ones + 0.5) / (zeros + ones + 1)
-            so_far = so_far[place] + left[place] * stop[depth] * estimate
-            left = left[place] * (1 - stop[depth])
-            keys.append(nodes + np.uint64(depth << 8 * (DEPTH + 1)))
-            values.append((so_far + left * estimate).astype(np.float32))
-    every = np.concatenate(keys)
+    rest, width = np.uint64(8 - i), np.uint64(8 * depths[-1])
+    byte = grams & np.uint64(0xFF)
+    context = (grams >> np.uint64(8)).byteswap() >> (np.uint64(64) - width)
+    prefix = (byte + np.uint64(256)) >> rest
+    nodes = (prefix << width) | context
+    order = np.argsort(nodes)
+    nodes, n = nodes[order], n[order]
+    ones = n * ((byte[order] >> (rest - np.uint64(1))) & np.uint64(1))
+    levels, weighted = [], None
+    for _ in depths:
+        new = np.concatenate(([True], nodes[1:] != nodes[:-1]))
+        start = np.flatnonzero(new)
+        nodes, n, ones = nodes[start], np.add.reduceat(n, start), np.add.reduceat(ones, start)
+        own = _log_gamma_of_counts(n - ones, _HALF, 0.5) + _log_gamma_of_counts(ones, _HALF, 0.5)
+        own -= _log_gamma_of_counts(n, _WHOLE, 1.0) + math.log(math.pi)
+        if weighted is not None:
+            longer = np.add.reduceat(weighted, start)
+        else:
+            longer = own if refined is None else refined.find(nodes)[0]
+        weighted = np.logaddexp(own, longer) - math.log(2)
+        stop = np.exp(own - math.log(2) - weighted)
+        levels.append(Level(nodes, n > 0, (ones + 0.5) / (n + 1), stop, np.cumsum(new) - 1))
+        nodes = nodes >> np.uint64(8)
+    return order, levels[::-1], nodes, weighted
+
+
+def _mixed(level: Level, state: np.ndarray) -> np.ndarray:
+    """Mix a level's estimates into the state of the nodes above.
+
+    A state is the mixture so far, the weight left for longer contexts, and the probability that
+    the next bit is 1 if no longer context occurred.
+    """
+    so_far, left, ones = state
+    share = left * level.stop
+    so_far, left = so_far + share * level.estimate, left - share
+    return np.stack((so_far, left, np.where(level.held, so_far + left * level.estimate, ones)))
+
+
+def _short_contexts(grams: DataFrame) -> Lookup:
+    """The state of the mixture at all nodes with contexts of up to ``SHORT`` bytes."""
+
+    def work(rows: pa.Table) -> pa.Table:
+        nodes, sums = [], []
+        for i in range(8):
+            _, _, parents, weighted = _weigh(*_gram_counts(rows), i, range(SHORT + 1, DEPTH + 1))
+            start = np.flatnonzero(np.concatenate(([True], parents[1:] != parents[:-1])))
+            nodes.append(parents[start].view(np.int64))
+            sums.append(np.add.reduceat(weighted, start))
+        return pa.table({"node": np.concatenate(nodes), "weighted": np.concatenate(sums)})
+
+    parts = map_units(grams.withColumn("part", _part()), "part", work, "node long, weighted double", GRAMS_AT_ONCE)
+    rows = parts.groupBy("node").agg(F.sum("weighted").alias("weighted")).orderBy("node").toArrow()
+    refined = Lookup(rows["node"].to_numpy().view(np.uint64), rows["weighted"].to_numpy())
+    shorter = F.col("gram").bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
+    counts = _gram_counts(grams.groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n")).toArrow())
+    nodes, states = [np.empty(0, np.uint64)], [np.empty((3, 0))]
+    for i in range(8 if len(counts[0]) else 0):
+        _, levels, root, _ = _weigh(*counts, i, range(SHORT + 1), refined)
+        state = np.repeat([[0.0], [1.0], [0.5]], len(root), 1)
+        for level in levels:
+            state = _mixed(level, state)
+            nodes.append(level.nodes)
+            states.append(state)
+            state = state[:, level.below]
+    every = np.concatenate(nodes)
     order = np.argsort(every)
-    return Lookup(every[order], np.concatenate(values)[order])
+    return Lookup(every[order], np.concatenate(states, 1).T[order])
 
 
-def _bit_nodes(grams: np.ndarray, n: np.ndarray, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Nodes (context and the first ``i`` bits of the byte) and how often a 0 and a 1 followed."""
-    byte = grams & np.uint64(0xFF)
-    nodes = (grams & ~np.uint64(0xFF)) | ((byte + np.uint64(256)) >> np.uint64(8 - i))
-    if not len(nodes):
-        return nodes, np.empty(0), np.empty(0)
-    start = np.flatnonzero(np.concatenate(([True], nodes[1:] != nodes[:-1])))
-    ones = np.add.reduceat(n * ((byte >> np.uint64(7 - i)) & np.uint64(1)), start)
-    return nodes[start], np.add.reduceat(n, start) - ones, ones
+def _part() -> Column:
+    """The last bytes of an n-gram's context, which all contexts that are weighed together share."""
+    return F.shiftrightunsigned("gram", 8).bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
+
+
+def _gram_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy().astype(np.float64)
+
+
+def gram_scores(grams: DataFrame, short: Broadcast) -> DataFrame:
+    """log10 probability of the last byte of each n-gram that is ``asked`` for, after the others.
+
+    ``grams`` holds ``gram``, ``n`` and ``asked``: all n-grams of the training texts with their
+    counts, and with a count of 0 any others to score.
+    """
+
+    def work(rows: pa.Table) -> pa.Table:
+        keys, n = _gram_counts(rows)
+        asked = rows["asked"].to_numpy()
+        total = np.zeros(len(keys))
+        for i in range(8 if asked.any() else 0):
+            order, levels, parents, _ = _weigh(keys, n, i, range(SHORT + 1, DEPTH + 1))
+            state = _states(short.value, parents)
+            for level in levels:
+                state = _mixed(level, state)[:, level.below]
+            bit = (keys[order] >> np.uint64(7 - i)) & np.uint64(1)
+            total[order] += np.log10(np.where(bit, state[2], 1 - state[2]))
+        return pa.table({"gram": keys[asked].view(np.int64), "score": total[asked].astype(np.float32)})
+
+    return map_units(grams.withColumn("part", _part()), "part", work, "gram long, score float", GRAMS_AT_ONCE)
+
+
+def _states(short: Lookup, nodes: np.ndarray) -> np.ndarray:
+    """The state at each node, or at the longest context above it that occurred."""
+    states = np.repeat([[0.0], [1.0], [0.5]], len(nodes), 1)
+    open_ = np.arange(len(nodes))
+    for depth in range(SHORT, -1, -1):
+        if len(short.keys):
+            value, found = short.find(nodes[open_] >> np.uint64(8 * (SHORT - depth)))
+            states[:, open_[found]] = value[found].T
+            open_ = open_[~found]
+    return states
 
 
 def _frequent_words(vocabulary: DataFrame, tokens: int) -> Lookup:
@@ -223,18 +317,20 @@ def _frequent_words(vocabulary: DataFrame, tokens: int) -> Lookup:
 class ByteScorer:
     """log10 probability of each byte after its context; recent results are kept by n-gram."""
 
-    def __init__(self, nodes: Lookup) -> None:
-        self.nodes = nodes
+    def __init__(self, grams: Lookup) -> None:
+        self.grams = grams
         self.seen = np.full(1 << CACHE_BITS, np.iinfo(np.uint64).max, np.uint64)
         self.known = np.zeros(1 << CACHE_BITS, np.float32)
 
     def score(self, grams: np.ndarray) -> np.ndarray:
+        """The score of each n-gram, NaN for those that the table doesn't hold."""
         slot = ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CACHE_BITS)).astype(np.int64)
         result = self.known[slot]
         missing = np.flatnonzero(self.seen[slot] != grams)
         if len(missing):
             new, place = np.unique(grams[missing], return_inverse=True)
-            scores = self._from_tree(new).astype(np.float32)
+            value, found = self.grams.find(new)
+            scores = np.where(found, value, np.float32(np.nan))
             result[missing] = scores[place]
             at = np.empty(len(new), np.int64)
             at[place] = slot[missing]
@@ -242,23 +338,12 @@ class ByteScorer:
             # Where two new n-grams share a slot, both assignments end with the same one of them.
         return result
 
-    def _from_tree(self, grams: np.ndarray) -> np.ndarray:
-        context, byte = grams >> np.uint64(8), (grams & np.uint64(0xFF)).astype(np.int64)
-        total = np.zeros(len(grams))
-        for i in range(8):
-            prefix = ((256 + byte) >> (8 - i)).astype(np.uint64)
-            ones = np.full(len(grams), 0.5)
-            open_ = np.arange(len(grams))
-            for depth in range(DEPTH, -1, -1):
-                known = context[open_] & np.uint64((1 << 8 * depth) - 1)
-                node = np.uint64(depth << 8 * (DEPTH + 1)) + (known << np.uint64(8)) + prefix[open_]
-                value, found = self.nodes.find(node)
-                ones[open_[found]] = value[found]
-                open_ = open_[~found]
-                if not len(open_):
-                    break
-            total += np.log10(np.where((byte >> (7 - i)) & 1, ones, 1 - ones))
-        return total
+
+def _lists(text: np.ndarray, items: np.ndarray, texts: int) -> pa.ListArray:
+    """The items of each text, given the text of each item."""
+    order = np.argsort(text, kind="stable")
+    cuts = np.cumsum([0, *np.bincount(text, minlength=texts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(cuts), pa.array(items[order].view(np.int64)))
 
 
 def score_texts(df: DataFrame, id_col: str, text_col: str, model: TrainedModel) -> DataFrame:
@@ -277,7 +362,10 @@ def score_texts(df: DataFrame, id_col: str, text_col: str, model: TrainedModel)
             data, starts = _framed(batch.column(1).to_pylist())
             grams = _grams(data)
             scores = np.where((grams & np.uint64(0xFF)) != START, scorer.score(grams), 0)
+            open_ = np.flatnonzero(np.isnan(scores))
+            scores[open_] = 0
             score = np.add.reduceat(scores.astype(np.float64), starts[:-1])
+            rare_grams = _lists(np.searchsorted(starts, open_, "right") - 1, grams[open_], batch.num_rows)
             hashes, first = hashed_words(data)
             text = np.searchsorted(starts, first, "right") - 1
             hashes = np.concatenate((hashes, np.full(batch.num_rows, END_TOKEN, np.uint64)))
@@ -288,36 +376,42 @@ def score_texts(df: DataFrame, id_col: str, text_col: str, model: TrainedModel)
             sums = np.bincount(text, logs[place], batch.num_rows)
             known = np.bincount(text, found[place], batch.num_rows).astype(np.int64)
             rare = ~found[place]
-            order = np.argsort(text[rare], kind="stable")
-            cuts = np.cumsum([0, *np.bincount(text[rare], minlength=batch.num_rows)]).astype(np.int32)
-            rest = pa.ListArray.from_arrays(pa.array(cuts), pa.array(hashes[rare][order].view(np.int64)))
+            rest = _lists(text[rare], hashes[rare], batch.num_rows)
             columns = [batch.column(0), np.bincount(text, minlength=batch.num_rows), known, sums, score, np.diff(starts) - DEPTH]
             arrays = [c if isinstance(c, pa.Array) else pa.array(c) for c in columns]
-            yield pa.RecordBatch.from_arrays([*arrays, rest], names)
+            yield pa.RecordBatch.from_arrays([*arrays, rest, rare_grams], names)
 
-    names = ["id", "n_tokens", "known", "sums", "score", "n_bytes", "rest"]
+    names = ["id", "n_tokens", "known", "sums", "score", "n_bytes", "rest", "grams"]
     rows = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     scored = durable(
-        rows.mapInArrow(work, f"id {kind}, n_tokens long, known long, sums double, score double, n_bytes long, rest array<long>")
+        rows.mapInArrow(
+            work,
+            f"id {kind}, n_tokens long, known long, sums double, score double, n_bytes long, rest array<long>, grams array<long>",
+        )
     ).withColumn("row", F.monotonically_increasing_id())  # stable, as the rows are stored by now
     n = F.coalesce("n", F.lit(0))
     rare = scored.select("row", F.explode("rest").alias("word"))
     rare = rare.join(model.vocabulary, "word", "left").groupBy("row").agg(
         F.sum(F.log10(n + 0.5)).alias("rare_sums"), F.count("n").alias("rare_known")
     )
+    grams = scored.select("row", F.explode("grams").alias("gram"))
+    asked = grams.select("gram").distinct().select("gram", F.lit(0).cast("long").alias("n"), F.lit(True).alias("asked"))
+    scores = gram_scores(model.grams.withColumn("asked", F.lit(False)).unionByName(asked), model.short)
+    rare_scores = grams.join(scores, "gram").groupBy("row").agg(F.sum("score").alias("rare_score"))
+    score = F.col("score") + F.coalesce("rare_score", F.lit(0.0))
     share = math.log10(model.train_tokens + 0.5 * (model.distinct_tokens + 1))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(rare_scores, "row", "left").select(
         "id",
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         (F.col("sums") + F.coalesce("rare_sums", F.lit(0.0)) - F.col("n_tokens") * share).alias("base_score"),
-        "score",
-        (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"),
+        score.alias("score"),
+        (-score * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
 @lru_cache(maxsize=1)
 def _scorer(tables: Broadcast) -> ByteScorer:
-    return ByteScorer(tables.value["nodes"])
+    return ByteScorer(tables.value["grams"])

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -126,10 +127,62 @@ def test_scores(spark, monkeypatch):
 
 def test_next_byte_probabilities_add_up_to_one(spark):
     df = spark.createDataFrame([("abracadabra",), ("abra",)], "text string")
-    scorer = context_tree.ByteScorer(context_tree.train(df, "text").tables.value["nodes"])
+    model = context_tree.train(df, "text")
     for context in (b"??abra", b"zzzzzz"):
-        grams = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
-        assert np.sum(10.0 ** scorer.score(grams)) == pytest.approx(1, abs=1e-4)
+        grams = [(int.from_bytes(context + bytes([b]), "big"), 0, True) for b in range(256)]
+        asked = spark.createDataFrame(grams, "gram long, n long, asked boolean")
+        scores = context_tree.gram_scores(model.grams.withColumn("asked", F.lit(False)).union(asked), model.short)
+        assert sum(10.0 ** r["score"] for r in scores.collect()) == pytest.approx(1, abs=1e-4)
+
+
+def tree_scores(training, texts):
+    """log10 probability of each text, by plain recursion over the trees of all contexts."""
+    def symbols(text):
+        data = bytes([0xFE]) * 6 + (text or "").encode().lower() + bytes([0xFF])
+        return [(data[at - 6 : at], f"{data[at]:08b}") for at in range(6, len(data))]
+
+    counts = Counter()
+    for context, bits in (s for t in training for s in symbols(t)):
+        counts.update((context[6 - d :], bits[: i + 1]) for d in range(7) for i in range(8))
+    longer = {}
+    for context, bits in counts:
+        if context:
+            longer.setdefault((context[1:], bits[:-1]), set()).add(context)
+
+    @cache
+    def own(context, prefix):
+        zeros, ones = (counts[context, prefix + b] for b in "01")
+        return sum(math.lgamma(k + 0.5) for k in (zeros, ones)) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @cache
+    def weighted(context, prefix):
+        if len(context) == 6:
+            return own(context, prefix)
+        refined = sum(weighted(c, prefix) for c in longer[context, prefix])
+        return np.logaddexp(own(context, prefix), refined) - math.log(2)
+
+    def probability(context, prefix, bit):
+        mixed, left, last = 0.0, 1.0, 0.5
+        for d in range(7):
+            node = context[6 - d :], prefix
+            seen = [counts[node[0], prefix + b] for b in "01"]
+            if not sum(seen):
+                break
+            last = (seen[int(bit)] + 0.5) / (sum(seen) + 1)
+            stop = math.exp(own(*node) - math.log(2) - weighted(*node))
+            mixed, left = mixed + left * stop * last, left * (1 - stop)
+        return mixed + left * last
+
+    return [sum(math.log10(probability(c, bits[:i], bits[i])) for c, bits in symbols(t) for i in range(8)) for t in texts]
+
+
+@pytest.mark.parametrize("held", [0, 20, 1_000_000])
+def test_all_contexts_count_however_few_are_held(spark, monkeypatch, held):
+    monkeypatch.setattr(context_tree, "MAX_GRAMS", held)
+    df = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    model = context_tree.train(df.where("doc_id < 6"), "text")
+    found = dict(context_tree.score_texts(df, "doc_id", "text", model).select("id", "score").collect())
+    assert [found[i] for i in range(len(TEXTS))] == pytest.approx(tree_scores(TEXTS[:6], TEXTS), rel=1e-5)
 
 
 def test_empty_tables(spark):
