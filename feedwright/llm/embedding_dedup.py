@@ -7,7 +7,9 @@
 3. Only vectors with such a partner are fetched, and their cosines are computed in double precision.
 
 The substring length follows the logarithm of the number of vectors, so buckets stay small, and
-the number of tables follows from the recall wanted at the threshold.
+the number of tables follows from the recall wanted at the threshold. How often the bits of two
+vectors at the threshold differ is measured on the sample, as it depends on the vectors: where they
+share a common direction, the rest of them, which the codes describe, differs more.
 """
 
 from __future__ import annotations
@@ -26,10 +28,12 @@ from feedwright.llm.grouped import block_units, map_units
 from feedwright.llm.storage import durable
 
 SAMPLE_ROWS = 10_000  # distinct vectors that the rotations are learned from
+PAIRS = 10_000  # made from the sample to measure how codes differ
 ITERATIONS = 30
 RECALL = 0.98
 VECTORS_PER_BLOCK = 2000
 CODE_BITS = 256
+ROW_COST = 128  # comparisons of codes that take as long as dealing a vector to a table
 ROWS_AT_ONCE = 128  # small buckets are compared together
 CELLS_AT_ONCE = 1 << 22
 
@@ -48,7 +52,7 @@ class HammingTables:
         """The key of each vector in each table, and its code as bytes."""
         bits = (unit(vectors) - self.mean) @ self.rotations > 0
         place = 1 << np.arange(self.bits_per_table, dtype=np.int64)
-        keyed = bits[:, : self.tables * self.bits_per_table].reshape(len(vectors), self.tables, -1)
+        keyed = bits[:, : self.tables * self.bits_per_table].reshape(len(vectors), self.tables, self.bits_per_table)
         return (keyed @ place).astype(np.int32), np.packbits(bits[:, :CODE_BITS], axis=1)
 
 
@@ -60,27 +64,65 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 def learn_tables(sample: np.ndarray, rows: int, cosine: float, recall: float = RECALL) -> HammingTables:
     """Learn rotations on ``sample`` for a table of ``rows`` vectors."""
-    dim = sample.shape[1]
-    flip = math.acos(cosine) / math.pi
-    bits = min(28, max(8, int(math.log2(max(rows, 2))) - 5))
-    same = (1 - flip) ** bits
-    tables = math.ceil(math.log(1 - recall) / math.log(1 - same))
     sample = unit(sample)
     mean = sample.mean(0)
-    centred = sample - mean
     random = np.random.default_rng(41)
+    rotations = _rotations(sample - mean, CODE_BITS, random)
+    pairs = np.resize(sample, (PAIRS, sample.shape[1]))
+    turned = _turned(pairs, cosine, random)
+    differ = (((pairs - mean) @ rotations > 0) != ((turned - mean) @ rotations > 0)).sum(1)
+    flip = math.acos(cosine) / math.pi  # of vectors without a common direction
+    most = min(28, max(8, int(math.log2(max(rows, 2))) - 5))
+    choices = [(_tables_needed(differ, flip, bits, recall, rows), bits) for bits in range(most + 1)]
+    tables, bits = min(choices, key=lambda c: c[0] * (ROW_COST + rows / 2 ** c[1]))
+    if tables * bits > CODE_BITS:
+        more = _rotations(sample - mean, tables * bits - CODE_BITS, random)
+        rotations = np.concatenate((rotations, more), 1)
+    spread = 6 * max(differ.std(), math.sqrt(CODE_BITS * flip * (1 - flip)))
+    slack = min(CODE_BITS, math.ceil(max(differ.mean(), CODE_BITS * flip) + spread))
+    return HammingTables(mean, rotations, tables, bits, slack)
+
+
+def _rotations(centred: np.ndarray, bits: int, random: np.random.Generator) -> np.ndarray:
+    """Directions whose signs are the bits of a code, learned in blocks of one rotation each."""
+    dim = centred.shape[1]
     blocks = []
-    total = max(tables * bits, CODE_BITS)
-    for _ in range(math.ceil(total / dim)):
+    for _ in range(math.ceil(bits / dim)):
         rotation, _ = np.linalg.qr(random.standard_normal((dim, dim)))
         for _ in range(ITERATIONS):
             signs = np.where(centred @ rotation > 0, 1.0, -1.0)
             left, _, right = np.linalg.svd(centred.T @ signs)
             rotation = left @ right
         blocks.append(rotation)
-    spread = 6 * math.sqrt(CODE_BITS * flip * (1 - flip))
-    slack = math.ceil(CODE_BITS * flip + spread)
-    return HammingTables(mean, np.concatenate(blocks, 1)[:, :total], tables, bits, slack)
+    return np.concatenate(blocks, 1)[:, :bits]
+
+
+def _turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
+    """Each unit vector turned in a random direction until its cosine with the old one is ``cosine``."""
+    if vectors.shape[1] == 1:
+        return vectors
+    aside = random.standard_normal(vectors.shape)
+    aside -= (aside * vectors).sum(1, keepdims=True) * vectors
+    return cosine * vectors + math.sqrt(1 - cosine**2) * unit(aside)
+
+
+def _tables_needed(differ: np.ndarray, flip: float, bits: int, recall: float, rows: int) -> int:
+    """Tables in which a share ``recall`` of pairs agrees on a key, given how many code bits differ.
+
+    Pairs aren't alike: those whose codes differ more need more tables, so each counts on its own.
+    The search ends where comparing all ``rows`` with each other, a single table without bits, is cheaper.
+    """
+    same = np.ones(len(differ))
+    for i in range(bits):
+        same *= np.maximum(CODE_BITS - differ - i, 0) / (CODE_BITS - i)
+    same = np.minimum(same, (1 - flip) ** bits)
+    low, high = 0, 1
+    while np.mean((1 - same) ** high) > 1 - recall and high <= rows + ROW_COST:
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if np.mean((1 - same) ** middle) > 1 - recall else (low, middle)
+    return high
 
 
 def near_vectors(df: DataFrame, id_col: str, vector_col: str, cosine: float = 0.9) -> DataFrame:

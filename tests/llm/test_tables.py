@@ -102,6 +102,21 @@ def test_vectors_against_all_pairs(spark):
         assert found[len(odd) + 360 + i]["component_id"] == found[len(odd) + i]["component_id"]
 
 
+@pytest.mark.parametrize("common", [0.0, 0.5, 0.7])
+def test_tables_find_near_vectors_that_share_a_direction(common):
+    random = np.random.default_rng(3)
+    every = math.sqrt(1 - common) * embedding_dedup.unit(random.standard_normal((6000, 64)))
+    every[:, 0] += math.sqrt(common)
+    one = embedding_dedup.unit(every[4000:])
+    aside = random.standard_normal(one.shape)
+    aside -= (aside * one).sum(1, keepdims=True) * one
+    other = 0.9 * one + math.sqrt(1 - 0.9**2) * embedding_dedup.unit(aside)
+    tables = embedding_dedup.learn_tables(every[:4000], 1_000_000, 0.9)
+    (keys, codes), (other_keys, other_codes) = tables.encode(one), tables.encode(other)
+    near = np.bitwise_count(codes ^ other_codes).sum(1) <= tables.slack
+    assert np.mean((keys == other_keys).any(1) & near) >= 0.95
+
+
 TEXTS = [None, "", "The cat sat on the mat", "the cat sat on the hat", "a dog\tsat", "The cat", "cat cat cat zebra"] * 3
 
 
