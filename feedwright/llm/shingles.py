@@ -29,7 +29,7 @@ def multipliers(count: int, seed: int) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _powers() -> tuple[np.ndarray, np.ndarray]:
-    exponents = np.ones(2 * WINDOW_BYTES, np.uint64)
+    exponents = np.ones(WINDOW_BYTES, np.uint64)
     up, down = exponents.copy(), exponents.copy()
     up[1:], down[1:] = _BASE, _BASE_INVERSE
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
@@ -47,28 +47,31 @@ def hashed_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first byte of each word of lower-cased UTF-8 text.
 
     The bytes FE and FF, which UTF-8 never uses, separate words too. Texts are hashed window by
-    window; windows end between words, or inside a word of more than half a window.
+    window, and the parts of a word that goes on in the next window are put together.
     """
-    hashes, firsts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    start = 0
-    while start < len(data):
-        end = min(len(data), start + WINDOW_BYTES)
-        if end < len(data):
-            end = next((i for i in range(end, end - WINDOW_BYTES // 2, -1) if _IS_SPACE[data[i]]), end)
-        found, first = _window_words(np.frombuffer(data, np.uint8, end - start, start))
-        hashes.append(found)
-        firsts.append(first + start)
-        start = end
-    return np.concatenate(hashes), np.concatenate(firsts)
-
-
-def _window_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    parts = [_window_words(data, start) for start in range(0, len(data), WINDOW_BYTES)]
+    if not parts:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    sums, firsts, ends = (np.concatenate(column) for column in zip(*parts))
+    if not len(sums):
+        return sums, firsts
+    begins = np.concatenate(([True], firsts[1:] != ends[:-1]))
+    words = np.flatnonzero(begins)
+    later = np.flatnonzero(~begins)
+    before = firsts[later] - firsts[words[np.searchsorted(words, later) - 1]]
+    sums[later] *= np.array([pow(int(_BASE), int(n), 1 << 64) for n in before], np.uint64)
+    return mix(np.add.reduceat(sums, words)), firsts[words]
+
+
+def _window_words(data: bytes, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sum of byte codes, first byte and end of each word or part of a word in a window."""
+    window = np.frombuffer(data, np.uint8, min(WINDOW_BYTES, len(data) - start), start)
     up, down = _powers()
-    space = np.concatenate(([True], _IS_SPACE[data], [True]))
+    space = np.concatenate(([True], _IS_SPACE[window], [True]))
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE_CODES[data] * up[: len(data)], dtype=np.uint64)))
-    return mix((sums[ends] - sums[starts]) * down[starts]), starts
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE_CODES[window] * up[: len(window)], dtype=np.uint64)))
+    return (sums[ends] - sums[starts]) * down[starts], starts + start, ends + start
 
 
 def shingle_set(text: str, words: int = 5) -> np.ndarray:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.llm import byte_bpe, exact_dedup, language_id, near_dedup, personal_data, token_counts
+from feedwright.llm import shingles as shingles_of
 
 SCHEMA = "doc_id long, text string, lang string, score double, id long"
 BASE = "the quick brown fox jumps over the lazy dog while seven small birds watch from an old oak tree near the river bank "
@@ -76,6 +77,17 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch):
     }
 
 
+def test_long_words_stay_whole():
+    word = "".join(chr(97 + i * i % 23) for i in range(1000)) * 3000
+    alone = shingles_of.word_hashes(word)
+    assert len(alone) == 1
+    for before in ("some words ", "x" * 700_000 + " ", "ab " * 500_000):
+        hashes, firsts = shingles_of.hashed_words((before + word + " end").encode())
+        assert len(hashes) == len(before.split()) + 2
+        assert (hashes[-2], firsts[-2]) == (alone[0], len(before))
+    assert shingles_of.word_hashes(word[:-1] + "~")[0] != alone[0]
+
+
 def test_sketch_estimates_high_similarity():
     one = near_dedup.shingle_set(" ".join(f"w{i}" for i in range(1000)))
     other = near_dedup.shingle_set(" ".join(f"w{i}" for i in range(100, 1000)))
