@@ -31,6 +31,7 @@ from feedwright.schemas import CHAT_POSITION
 from feedwright.session import path_exists
 
 DEFAULT_TRIGGER = {"processingTime": "50 seconds"}
+OFFSETS_PER_SLOT = 100_000
 
 
 @dataclass(frozen=True)
@@ -82,16 +83,21 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
 
 
 def _offset_ranges(records: DataFrame) -> DataFrame:
-    """Gap-free offset ranges of each topic partition, as ``first_offset`` and ``last_offset``."""
+    """Gap-free offset ranges of each topic partition, as ``first_offset`` and ``last_offset``.
+
+    Ranges also end where a slot of ``OFFSETS_PER_SLOT`` does, so that no task sorts a whole partition.
+    """
     log = ["topic", "kafka_partition"]
-    order = Window.partitionBy(*log).orderBy("kafka_offset")
+    slot = F.floor(F.col("kafka_offset") / OFFSETS_PER_SLOT)
+    order = Window.partitionBy(*log, "_slot").orderBy("kafka_offset")
     run = F.col("kafka_offset") - F.row_number().over(order)
     return (
         records.select(*CHAT_POSITION)
+        .withColumn("_slot", slot)
         .withColumn("_run", run)
-        .groupBy(*log, "_run")
+        .groupBy(*log, "_slot", "_run")
         .agg(F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset"))
-        .drop("_run")
+        .drop("_slot", "_run")
     )
 
 

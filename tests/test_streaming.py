@@ -206,3 +206,11 @@ def test_a_replay_that_keeps_nothing_leaves_no_old_rows(spark):
         chat_stream.process_batch(batch, 0, lambda: spark.createDataFrame([(word,)], "stopword string"), out)
     assert spark.table(out.token_table).count() == 0
     assert chat_stream.batch_counts(spark, out.counts).count() == 0
+
+
+def test_offset_ranges_end_at_slot_borders(spark):
+    edge = chat_stream.OFFSETS_PER_SLOT
+    offsets = [5, 6, 8, edge - 1, edge, edge + 1]
+    records = spark.createDataFrame([("chat", 0, o) for o in offsets], "topic string, kafka_partition int, kafka_offset long")
+    ranges = chat_stream._offset_ranges(records).select("first_offset", "last_offset").collect()
+    assert sorted(map(tuple, ranges)) == [(5, 6), (8, 8), (edge - 1, edge - 1), (edge, edge + 1)]
