@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 ROWS_PER_SLICE = 256
 
@@ -14,3 +16,15 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_PER_SLICE) -> Ite
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def slices_by_size(batches: Iterator[pa.RecordBatch], column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``size`` bytes of a text column at a time, or a single longer text."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        total = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+        start = 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(total, total[start] + size, "right")) - 1)
+            yield batch.slice(start, end - start)
+            start = end

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.jobs.tables import table
+from feedwright.jobs.tables import QUERY_AS_OF, table
 from feedwright.llm import (
     byte_bpe,
     context_tree,
@@ -23,7 +23,9 @@ from feedwright.llm import (
     personal_data,
     sharding,
     token_counts,
+    web_archives,
 )
+from feedwright.session import fresh_path
 
 SHARDS = 16
 TOKEN_LIMIT = 2048
@@ -118,3 +120,17 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Components of vectors with a cosine of at least 0.9."""
     found = embedding_dedup.near_vectors(table(spark, sf_dir, "embeddings"), "vec_id", "embedding")
     return found.withColumnRenamed("id", "vec_id")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to web archives, equal ones once, and list the records read back."""
+    path = fresh_path(spark, "web-archives")
+    web_archives.write_archives(table(spark, sf_dir, "pages"), "page_id", "url", "html", path, QUERY_AS_OF)
+
+    def page(uri: str) -> Column:
+        return F.substring_index(uri, ":", -1).cast("long")
+
+    records = web_archives.read_archives(spark, path, with_payload=False)
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
