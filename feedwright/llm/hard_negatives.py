@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 ROWS_PER_SHARD = 131_072
 # Smaller tables are dealt to this many shards, so that all executors have work.
 LEAST_SHARDS = 32
-LEAST_ROWS_PER_SHARD = 2_048
-CLUSTERS = 16
+LEAST_ROWS_PER_SHARD = 8_192
+# Clusters of each half: as many as leave this many rows in a cell, for a visit costs time too.
+ROWS_PER_CELL = 512
+MOST_CLUSTERS = 16
 TRAINING_ROWS = 4_096
 TRAINING_STEPS = 8
 EXACT = 2.0**53
@@ -138,17 +140,18 @@ class MultiIndex:
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
         self.longest = np.sqrt((vectors**2).sum(axis=1).max())
         middle = vectors.shape[1] // 2
+        self.clusters = min(MOST_CLUSTERS, 1 + int((len(ids) / ROWS_PER_CELL) ** 0.5))
         self.halves, cell = [], np.zeros(len(ids), np.int64)
         for part in (slice(0, middle), slice(middle, vectors.shape[1])):
-            centroids, nearest = _clusters(vectors[:, part])
+            centroids, nearest = _clusters(vectors[:, part], self.clusters)
             away = np.linalg.norm(vectors[:, part] - centroids[nearest], axis=1)
             radii = np.zeros(len(centroids))
             np.maximum.at(radii, nearest, away)
             self.halves.append((part, centroids, radii))
-            cell = cell * CLUSTERS + nearest
+            cell = cell * self.clusters + nearest
         order = np.argsort(cell, kind="stable")
         self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
-        self.starts = np.searchsorted(cell[order], np.arange(CLUSTERS**2 + 1))
+        self.starts = np.searchsorted(cell[order], np.arange(self.clusters**2 + 1))
 
     def cells(self, vector: np.ndarray) -> Iterator[tuple[float, slice]]:
         """Cells with rows and the highest score they can hold, from the highest down."""
@@ -168,7 +171,7 @@ class MultiIndex:
                 heapq.heappush(heap, (-bounds[0][i] - bounds[1][j + 1], i, j + 1))
             if j == 0 and i + 1 < len(bounds[0]):
                 heapq.heappush(heap, (-bounds[0][i + 1] - bounds[1][0], i + 1, 0))
-            cell = orders[0][i] * CLUSTERS + orders[1][j]
+            cell = orders[0][i] * self.clusters + orders[1][j]
             rows = slice(self.starts[cell], self.starts[cell + 1])
             if rows.start < rows.stop:
                 # Half a unit covers rounding; scores are whole numbers.
@@ -179,10 +182,10 @@ class MultiIndex:
         return self.vectors[rows, :width] @ vector[:width]
 
 
-def _clusters(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids of at most ``CLUSTERS`` clusters, and the nearest one of each vector."""
+def _clusters(vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centroids of at most ``count`` clusters, and the nearest one of each vector."""
     sample = vectors[:: -(-len(vectors) // TRAINING_ROWS)]
-    centroids = sample[:: -(-len(sample) // CLUSTERS)].copy()
+    centroids = sample[:: -(-len(sample) // count)].copy()
 
     def nearest(points: np.ndarray) -> np.ndarray:
         return np.argmax(points @ centroids.T - (centroids**2).sum(axis=1) / 2, axis=1)

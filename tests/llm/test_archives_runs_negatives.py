@@ -131,6 +131,7 @@ def test_hard_negatives_equal_a_full_comparison(spark, monkeypatch, shards):
     rows[10:200:10] = [(i, vectors[0], 1) for i in range(10, 200, 10)]  # equal vectors tie
     rows += [(900, None, 1), (910, [1.0] * 9 + [None], 1), (920, [float("nan")] * 10, 2), (930, vectors[0], None)]
     monkeypatch.setattr(hard_negatives, "ROWS_PER_SHARD", -(-len(rows) // shards))
+    monkeypatch.setattr(hard_negatives, "ROWS_PER_CELL", 4)
     df = spark.createDataFrame([(*r, 0.5) for r in rows], "key long, v array<double>, label int, score double")
     found = hard_negatives.mine_hard_negatives(df, "key", "v", "label", F.col("key") % 10 == 0)
     assert sorted(map(tuple, found.collect())) == sorted(plain_negatives(rows, 10))
