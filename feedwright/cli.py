@@ -15,7 +15,6 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.schemas import PLAN_HEADER
 from feedwright.session import size_for_input
 from feedwright.sources import files
 
@@ -34,6 +33,18 @@ def _plan_rows(spark: SparkSession, args):
     return files.scan_plan_csv(spark, args.rows) if args.text else spark.read.parquet(args.rows)
 
 
+def _feeds(args) -> dict[int, list[str]]:
+    return {feed: paths for feed, paths in ((1, args.feed1), (2, args.feed2)) if paths}
+
+
+def _jdbc_properties(args) -> dict[str, str]:
+    props = {
+        "user": os.environ.get("FEEDWRIGHT_JDBC_USER", ""),
+        "password": os.environ.get("FEEDWRIGHT_JDBC_PASSWORD", ""),
+    }
+    return props | ({"driver": args.jdbc_driver} if args.jdbc_driver else {})
+
+
 def cmd_cleanse(spark: SparkSession, args) -> None:
     from feedwright.plans.cleansing import CleanseOutputs, cleanse_and_merge
 
@@ -41,8 +52,8 @@ def cmd_cleanse(spark: SparkSession, args) -> None:
     if args.lines:
         lines, header = spark.read.parquet(args.lines), None
     else:
-        feeds = {feed: paths for feed, paths in ((1, args.feed1), (2, args.feed2)) if paths}
-        lines, header = files.scan_plan_lines(spark, feeds), PLAN_HEADER
+        feeds = _feeds(args)
+        lines, header = files.scan_plan_lines(spark, feeds), files.first_lines(spark, sum(feeds.values(), []))
     result = cleanse_and_merge(spark, lines, outputs, header)
     result.records.write.mode("errorifexists").parquet(outputs.records)
     result.audit.show(truncate=False)
@@ -68,13 +79,7 @@ def cmd_load(spark: SparkSession, args) -> None:
 def cmd_report(spark: SparkSession, args) -> None:
     from feedwright.plans.reporting import ReportOutputs, plan_report
 
-    props = {
-        "user": os.environ.get("FEEDWRIGHT_JDBC_USER", ""),
-        "password": os.environ.get("FEEDWRIGHT_JDBC_PASSWORD", ""),
-    }
-    if args.jdbc_driver:
-        props["driver"] = args.jdbc_driver
-    outputs = ReportOutputs(args.parquet, args.jdbc_url, args.jdbc_table, props)
+    outputs = ReportOutputs(args.parquet, args.jdbc_url, args.jdbc_table, _jdbc_properties(args))
     result = plan_report(
         spark,
         _plan_rows(spark, args),
@@ -86,6 +91,17 @@ def cmd_report(spark: SparkSession, args) -> None:
     result.report.orderBy("protocol", "seqno").show(30, truncate=False)
 
 
+def cmd_landed_report(spark: SparkSession, args) -> None:
+    from feedwright.plans.landed import LandedOutputs, landed_plan_report
+
+    outputs = LandedOutputs(
+        args.out, args.prepared_table, args.curated_table, args.jdbc_url, args.jdbc_table, _jdbc_properties(args)
+    )
+    result = landed_plan_report(spark, _feeds(args), args.roster, outputs, _as_of(args.as_of), args.fallback)
+    result.audit.show(truncate=False)
+    result.report.orderBy("protocol", "seqno").show(30, truncate=False)
+
+
 def cmd_chat(spark: SparkSession, args) -> None:
     from feedwright.plans.chat_keywords import ChatOutputs, chat_keywords_batch
 
@@ -149,13 +165,25 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--rows", required=True)
     c.add_argument("--roster", required=True)
     c.add_argument("--parquet", required=True)
-    c.add_argument("--jdbc-url")
-    c.add_argument("--jdbc-table")
-    c.add_argument("--jdbc-driver")
-    c.add_argument("--fallback", default="noprotocol")
-    c.add_argument("--as-of")
     c.set_defaults(run=cmd_report)
 
+    c = sub.add_parser("landed-report", help="run the whole plan chain from landed text files to the report")
+    c.add_argument("--feed1", nargs="+", required=True, help="plan text files or folders of the first feed")
+    c.add_argument("--feed2", nargs="+", help="plan text files or folders of the second feed")
+    c.add_argument("--roster", nargs="+", required=True, help="text files of customers and states")
+    c.add_argument("--out", required=True, help="folder for all files written; must not exist")
+    c.add_argument("--prepared-table", required=True)
+    c.add_argument("--curated-table", required=True)
+    c.set_defaults(run=cmd_landed_report)
+
+    for name in ("report", "landed-report"):
+        c = sub.choices[name]
+        c.add_argument("--jdbc-url")
+        c.add_argument("--jdbc-table")
+        c.add_argument("--jdbc-driver")
+        c.add_argument("--fallback", default="noprotocol")
+        c.add_argument("--as-of", help="load stamp, ISO 8601; default now")
+
     c = sub.add_parser("chat", help="keyword counts over stored chat records")
     c.add_argument("--records", required=True)
     c.add_argument("--stopwords", required=True)

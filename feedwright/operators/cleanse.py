@@ -30,19 +30,17 @@ CUSTNUM_INDEX = PLAN_FIELDS.index("custnum")
 HEADER_TABLE_MAX_ROWS = 2_000_000
 
 
-def with_file_header(
-    lines: DataFrame, file_col: str = "file_name", line_col: str = "line_no"
-) -> DataFrame:
+def with_file_header(lines: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:
     """Attach ``_file_header``, the value of line 1 of each line's file.
 
-    The header table has one row per file. It is broadcast when measured small, which keeps
+    ``first_lines`` holds ``file_name`` and ``value`` of those lines; by default they are the lines
+    numbered 1. The header table has one row per file. It is broadcast when measured small, which keeps
     the lines where they are; otherwise both sides shuffle on the file name, with the lines of
     very large files salted over several tasks.
     """
-    heads = lines.where(F.col(line_col) == 1).select(
-        F.col(file_col).alias("_header_file"), F.col("value").alias("_file_header")
-    )
-    joined = join_dimension(lines, heads, file_col, "_header_file", "left", HEADER_TABLE_MAX_ROWS)
+    heads = lines.where("line_no = 1") if first_lines is None else first_lines
+    heads = heads.select(F.col("file_name").alias("_header_file"), F.col("value").alias("_file_header"))
+    joined = join_dimension(lines, heads, "file_name", "_header_file", "left", HEADER_TABLE_MAX_ROWS)
     return joined.drop("_header_file")
 
 
@@ -68,17 +66,17 @@ def line_status(value: Column, header: Column, fields: Column) -> Column:
     )
 
 
-def _headed(lines: DataFrame, header: str | None) -> DataFrame:
-    if header is None:
-        return with_file_header(lines)
-    return lines.withColumn("_file_header", F.lit(header))
+def _headed(lines: DataFrame, header: str | DataFrame | None) -> DataFrame:
+    if isinstance(header, str):
+        return lines.withColumn("_file_header", F.lit(header))
+    return with_file_header(lines, header)
 
 
-def classify_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
+def classify_lines(lines: DataFrame, header: str | DataFrame | None = None) -> DataFrame:
     """Raw lines with ``fields`` (the comma split) and ``status``.
 
-    By default a header is whatever line 1 of the same file holds, which needs ``line_no``;
-    lines read from text files without line numbers are compared with ``header`` instead.
+    By default a header is whatever line 1 of the same file holds, which needs ``line_no``. For lines
+    read from text files without line numbers, ``header`` gives the files' first lines or one value.
     """
     with_header = _headed(lines, header)
     fields = split_keep_empty("value", ",")
@@ -89,9 +87,9 @@ def classify_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
     )
 
 
-def header_free(lines: DataFrame, header: str | None = None) -> DataFrame:
-    """Lines that differ from line 1 of their file (or from ``header`` when given); later
-    copies of the header go too."""
+def header_free(lines: DataFrame, header: str | DataFrame | None = None) -> DataFrame:
+    """Lines that differ from line 1 of their file, which ``header`` can give as in
+    :func:`classify_lines`; later copies of the header go too."""
     with_header = _headed(lines, header)
     return with_header.where(~is_header(F.col("value"), F.col("_file_header"))).drop("_file_header")
 

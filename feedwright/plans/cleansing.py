@@ -60,10 +60,12 @@ def cleanse_and_merge(
     spark: SparkSession,
     lines: DataFrame,
     outputs: CleanseOutputs,
-    header: str | None = None,
+    header: str | DataFrame | None = None,
 ) -> CleanseResult:
     """Run the whole cleansing job over raw plan lines of both feeds.
 
+    ``header`` is that of :func:`feedwright.operators.cleanse.classify_lines`.
+
     Writes the merged ok records as text before deduplication, the rejects by feed and reason,
     and each business date's deduplicated records as text in its own folder. Returns the
     deduplicated records under the typed plan schema, with the audit, the count check and the

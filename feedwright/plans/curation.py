@@ -48,8 +48,14 @@ def curate_plans(
     appended to ``curated_table``. The curated rows are kept on disk across the three writes;
     the returned rows are read back from this run's JSON export.
     """
-    as_of = as_timestamp(as_of)
-    prepared = curate.prepare_plans(curate.type_plan_rows(rows, keep=()), as_of)
+    return curate_typed_plans(spark, curate.type_plan_rows(rows, keep=()), outputs, as_of)
+
+
+def curate_typed_plans(
+    spark: SparkSession, typed: DataFrame, outputs: CurationOutputs, as_of: dt.datetime | None = None
+) -> CurationResult:
+    """The curation job over plans that already have the typed schema."""
+    prepared = curate.prepare_plans(typed, as_timestamp(as_of))
     overwrite_table(prepared, outputs.prepared_table)
     prepared = spark.table(outputs.prepared_table)
     curated = curate.curate_plans(curate.complete_plans(prepared)).persist(StorageLevel.DISK_ONLY)

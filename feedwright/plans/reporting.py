@@ -47,6 +47,19 @@ def plan_report(
     """
     as_of = as_timestamp(as_of)
     prepared = curate.prepare_plans(curate.type_plan_rows(plan_rows, keep=()), as_of)
+    return report_prepared_plans(spark, prepared, roster_lines, outputs, as_of, fallback, use_sql)
+
+
+def report_prepared_plans(
+    spark: SparkSession,
+    prepared: DataFrame,
+    roster_lines: DataFrame,
+    outputs: ReportOutputs,
+    as_of: dt.datetime,
+    fallback: str = DEFAULT_PROTOCOL_FALLBACK,
+    use_sql: bool = True,
+) -> ReportResult:
+    """The reporting job over plans that are already typed and prepared."""
     states = roster.states_by_arity(roster_lines)
     customers = roster.customers_by_arity(roster_lines)
     small = enrich.small_sides(roster_lines)

@@ -11,28 +11,49 @@ from feedwright.operators.roster import read_ragged
 from feedwright.schemas import PLAN_TEXT_SCHEMA
 
 
+def _text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of the text files at or anywhere below ``paths``; folder names add no columns."""
+    return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
+
+
 def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per line of the text files, as ``file_name, value``.
 
-    Text files carry no line numbers; cleanse such lines against a known header value.
+    Only a line feed ends a line; a carriage return before it belongs to the line. Text files carry no
+    line numbers; :func:`first_lines` finds their headers.
     """
-    return spark.read.text(paths).select(
+    return _text(spark, paths).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value")
     )
 
 
+def first_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The first line of each text file, as ``file_name, value``.
+
+    A large file is read by several tasks, of which only the one at the file's start can see its first
+    line. That is the first of the file's rows in this task, and a task numbers its rows in order.
+    """
+    numbered = _text(spark, paths).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+    return numbered.where("block = 0").groupBy("file_name").agg(F.min_by("value", "place").alias("value"))
+
+
 def scan_plan_lines(spark: SparkSession, feeds: dict[int, list[str]]) -> DataFrame:
     """Text files of raw plan lines, given per feed, in the layout of the landing table.
 
-    ``line_no`` is NULL, so cleanse these lines against a header value. A byte-order mark at the
-    start of a line is dropped, so that it does not hide a header.
+    ``line_no`` is NULL; give :func:`feedwright.operators.cleanse.classify_lines` the files'
+    :func:`first_lines`. Spark drops a byte-order mark at the start of a file, so it hides no header.
     """
     parts = [
         scan_lines(spark, paths).select(
             "file_name",
             F.lit(None).cast("bigint").alias("line_no"),
             F.lit(feed).alias("feed"),
-            F.regexp_replace("value", "^\uFEFF", "").alias("value"),
+            "value",
         )
         for feed, paths in feeds.items()
     ]
@@ -58,4 +79,4 @@ def scan_csv_ragged(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def scan_stopwords(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """A word list, one word per line, as the single column ``stopword``."""
-    return spark.read.text(paths).toDF("stopword")
+    return _text(spark, paths).toDF("stopword")
