@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwright.jobs import enrichment
 from feedwright.jobs.tables import table
-from feedwright.operators import chat, intent, issues
+from feedwright.operators import chat, intent, issues, themes
 from feedwright.schemas import CHAT_POSITION
 
 
@@ -152,3 +152,8 @@ def support_conversations(spark: SparkSession, folder: str) -> DataFrame:
     parsed = chat.parse_chat(_records(spark, folder), keep=(*CHAT_POSITION, "ts", "chat_key"))
     messages = parsed.where(F.col("type").isin("c", "a") & F.col("chat_key").isNotNull()).drop("id", "chat")
     return issues.conversations(_once(messages, ()))
+
+
+def issue_themes(spark: SparkSession, folder: str) -> DataFrame:
+    """One of five themes for every customer turn, found from the texts without labels."""
+    return themes.find_themes(_turns(spark, folder), _stopwords(spark, folder)).turns
