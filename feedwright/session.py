@@ -67,6 +67,20 @@ def data_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return sorted(names)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it doesn't exist."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory())
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself has written in this run."""
+    fs, p = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Fail before any write when one of the destinations already exists."""
     taken = [p for p in paths if path_exists(spark, p)]

@@ -8,10 +8,12 @@ checkpoint makes a restart resume where the last committed batch ended.
 
 A topic may deliver a record again in a later batch. Each batch notes the offset ranges it has
 read, and records in a range of an earlier batch are skipped. Ranges, not the highest offset: a
-record that arrives late and out of order still counts.
+record that arrives late and out of order still counts. The ranges are stored by slots of offsets, and
+a batch reads only the slots of its own records, so its time doesn't depend on how many came before.
 
 Running totals are the totals of the batch before plus the batch's own counts, so what is kept
-grows with the keywords and not with the records. :func:`start_hourly_counts` keeps hourly counts
+grows with the keywords and not with the records. Totals of older batches are removed again by the
+run that wrote them. :func:`start_hourly_counts` keeps hourly counts
 in checkpointed streaming state; the micro-batch job can also write per-batch hourly counts, which
 sum to the same totals with no state.
 """
@@ -22,13 +24,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.operators import chat
 from feedwright.schemas import CHAT_POSITION
-from feedwright.session import path_exists
+from feedwright.session import path_exists, remove_own_folder, subfolders
 
 DEFAULT_TRIGGER = {"processingTime": "50 seconds"}
 OFFSETS_PER_SLOT = 100_000
@@ -39,7 +41,8 @@ class StreamOutputs:
     """Where the micro-batch keyword job writes.
 
     Optional: ``hourly``, counts per UTC hour and keyword of records that carry a time,
-    ``totals``, running totals over all batches, and ``board``, the same with customers and times of
+    ``totals``, running totals over all batches (below it ``all``, and ``changed`` with the totals that
+    each batch changed), and ``board``, the same with customers and times of
     use for records that carry a time. Offset ranges go next to the checkpoint.
     """
 
@@ -82,35 +85,54 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 
 
+def _newest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """What the newest batch wrote under ``path``, or the newest one before another."""
+    batches = [int(name.removeprefix("batch_id=")) for name in subfolders(spark, path) if name.startswith("batch_id=")]
+    for batch_id in sorted(batches, reverse=True):
+        folder = f"{path}/batch_id={batch_id}"
+        if (before is None or batch_id < before) and path_exists(spark, f"{folder}/_SUCCESS"):
+            return spark.read.parquet(folder)
+    return None
+
+
+def _slot() -> Column:
+    return F.floor(F.col("kafka_offset") / OFFSETS_PER_SLOT)
+
+
 def _offset_ranges(records: DataFrame) -> DataFrame:
     """Gap-free offset ranges of each topic partition, as ``first_offset`` and ``last_offset``.
 
     Ranges also end where a slot of ``OFFSETS_PER_SLOT`` does, so that no task sorts a whole partition.
     """
     log = ["topic", "kafka_partition"]
-    slot = F.floor(F.col("kafka_offset") / OFFSETS_PER_SLOT)
-    order = Window.partitionBy(*log, "_slot").orderBy("kafka_offset")
+    order = Window.partitionBy(*log, "slot").orderBy("kafka_offset")
     run = F.col("kafka_offset") - F.row_number().over(order)
     return (
         records.select(*CHAT_POSITION)
-        .withColumn("_slot", slot)
+        .withColumn("slot", _slot())
         .withColumn("_run", run)
-        .groupBy(*log, "_slot", "_run")
+        .groupBy(*log, "slot", "_run")
         .agg(F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset"))
-        .drop("_slot", "_run")
+        .drop("_run")
     )
 
 
 def _unseen(records: DataFrame, outputs: StreamOutputs, batch_id: int) -> DataFrame:
     """Records whose position no earlier batch has read."""
-    seen = _earlier(records.sparkSession, outputs.positions, batch_id)
-    if seen is None:
+    spark = records.sparkSession
+    slots = [r[0] for r in records.select(_slot()).distinct().collect()]
+    read_before = {int(name.removeprefix("slot=")) for name in subfolders(spark, outputs.positions) if name.startswith("slot=")}
+    folders = [f"{outputs.positions}/slot={slot}" for slot in slots if slot in read_before]
+    if not folders:
         return records
+    seen = spark.read.option("basePath", outputs.positions).parquet(*folders).where(F.col("batch_id") < batch_id)
     ranges = seen.select(
-        F.col("topic").alias("_topic"), F.col("kafka_partition").alias("_partition"), "first_offset", "last_offset"
+        F.col("slot").alias("_slot"), F.col("topic").alias("_topic"), F.col("kafka_partition").alias("_partition"),
+        "first_offset", "last_offset",
     )
     again = (
-        F.col("topic").eqNullSafe(F.col("_topic"))
+        (_slot() == F.col("_slot"))
+        & F.col("topic").eqNullSafe(F.col("_topic"))
         & F.col("kafka_partition").eqNullSafe(F.col("_partition"))
         & F.col("kafka_offset").between(F.col("first_offset"), F.col("last_offset"))
     )
@@ -129,7 +151,7 @@ def process_batch(
     spark = batch.sparkSession
     positions = _has_positions(batch)
     timed = "ts" in batch.columns and (outputs.hourly or outputs.board)
-    records = _unseen(chat.distinct_positions(batch), outputs, batch_id) if positions else batch
+    records = chat.distinct_positions(_unseen(batch, outputs, batch_id)) if positions else batch
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
     kept = None
     try:
@@ -150,28 +172,32 @@ def process_batch(
             hourly = chat.hourly_keyword_counts(kept).select("window_start", "chatkeywords", "occurance")
             _write_batch(hourly, outputs.hourly, "parquet", batch_id)
         if outputs.totals:
-            _write_batch(_added_totals(counts, outputs.totals, batch_id), outputs.totals, "parquet", batch_id)
+            _update_totals(counts, outputs.totals, batch_id)
         if timed and outputs.board:
             _update_board(kept, outputs.board, batch_id)
         if positions:  # last, so that a batch that failed half-way is read in full again
-            _write_batch(_offset_ranges(records), outputs.positions, "parquet", batch_id)
+            ranges = _offset_ranges(records).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            writer = ranges.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("slot", "batch_id").parquet(outputs.positions)
     finally:
         if kept is not None:
             kept.unpersist()
         records.unpersist()
 
 
-def _added_totals(counts: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """The totals of the batch before plus this batch's counts."""
-    earlier = _earlier(counts.sparkSession, path, batch_id)
+def _update_totals(counts: DataFrame, path: str, batch_id: int) -> None:
+    """Add this batch's counts to the totals of the batch before, and note which totals changed."""
+    spark = counts.sparkSession
+    added = counts.withColumn("changed", F.lit(True))
+    earlier = _newest(spark, f"{path}/all", batch_id)
     if earlier is not None:
-        counts = counts.unionByName(_latest(earlier))
-    return counts.groupBy("chatkeywords").agg(F.sum("occurance").cast("bigint").alias("occurance"))
-
-
-def _latest(totals: DataFrame) -> DataFrame:
-    last = totals.agg(F.max("batch_id")).first()[0]
-    return totals.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+        added = added.unionByName(earlier.withColumn("changed", F.lit(False)))
+    totals = added.groupBy("chatkeywords").agg(
+        F.sum("occurance").cast("bigint").alias("occurance"), F.max("changed").alias("changed")
+    )
+    _write_batch(totals, f"{path}/all", "parquet", batch_id)
+    written = spark.read.parquet(f"{path}/all/batch_id={batch_id}")
+    _write_batch(written.where("changed").drop("changed"), f"{path}/changed", "json", batch_id)
 
 
 def _update_board(kept: DataFrame, board: str, batch_id: int) -> None:
@@ -191,9 +217,9 @@ def _update_board(kept: DataFrame, board: str, batch_id: int) -> None:
         uses = uses.join(known.select(*pair, F.lit(0).alias("known")), pair, "left")
         uses = uses.withColumn("customers", F.coalesce("known", F.lit(1))).drop("known")
     rows = uses.select("chatkeywords", "occurance", F.col("customers").cast("bigint"), "first_seen", "last_seen")
-    earlier = _earlier(spark, f"{board}/rows", batch_id)
+    earlier = _newest(spark, f"{board}/rows", batch_id)
     if earlier is not None:
-        rows = rows.unionByName(_latest(earlier))
+        rows = rows.unionByName(earlier)
     rows = rows.groupBy("chatkeywords").agg(
         F.sum("occurance").alias("occurance"), F.sum("customers").alias("customers"),
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
@@ -217,9 +243,18 @@ def start_keyword_stream(
     ``trigger`` defaults to a batch every 50 seconds of processing time; empty batches are skipped.
     """
     ensure_token_table(spark, outputs.token_table)
+    growing = [f"{outputs.totals}/all"] if outputs.totals else []
+    growing += [f"{outputs.board}/rows", f"{outputs.board}/totals"] if outputs.board else []
+    done: list[int] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_batch(batch, batch_id, load_stopwords, outputs)
+        done.append(batch_id)
+        # A batch that is repeated after a failure needs the totals of the one before it.
+        while growing and len(done) > 2:
+            old = done.pop(0)
+            for path in growing:
+                remove_own_folder(spark, f"{path}/batch_id={old}")
 
     return (
         source.writeStream.foreachBatch(handle)
@@ -294,12 +329,12 @@ def hourly_totals_from_batches(spark: SparkSession, path: str) -> DataFrame:
 
 def running_totals(spark: SparkSession, path: str) -> DataFrame:
     """Keyword totals over all batches so far, as the latest batch wrote them."""
-    return _latest(spark.read.parquet(path))
+    return _newest(spark, f"{path}/all").select("chatkeywords", "occurance")
 
 
 def issue_board(spark: SparkSession, board: str) -> DataFrame:
     """Each keyword's total, customers and first and last use, as the latest batch wrote them."""
-    return _latest(spark.read.parquet(f"{board}/rows"))
+    return _newest(spark, f"{board}/rows")
 
 
 def hourly_totals(spark: SparkSession, path: str) -> DataFrame:

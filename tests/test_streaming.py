@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.operators import chat
-from feedwright.session import fresh_path
+from feedwright.session import fresh_path, subfolders
 from feedwright.sources.streams import decode_kafka, stream_files, stream_table
 from feedwright.streaming import chat_stream
 
@@ -214,3 +214,26 @@ def test_offset_ranges_end_at_slot_borders(spark):
     records = spark.createDataFrame([("chat", 0, o) for o in offsets], "topic string, kafka_partition int, kafka_offset long")
     ranges = chat_stream._offset_ranges(records).select("first_offset", "last_offset").collect()
     assert sorted(map(tuple, ranges)) == [(5, 6), (8, 8), (edge - 1, edge - 1), (edge, edge + 1)]
+
+
+def test_a_batch_reads_only_its_own_slots_and_old_totals_go(spark, monkeypatch):
+    monkeypatch.setattr(chat_stream, "OFFSETS_PER_SLOT", 10)
+    out = with_totals(spark)
+    chat_stream.ensure_token_table(spark, out.token_table)
+    stop = lambda: spark.createDataFrame([("the",)], "stopword string")
+    for i in range(4):
+        chat_stream.process_batch(chats(spark, *((0, o, "1~down~c") for o in range(10 * i, 10 * i + 12))), i, stop, out)
+    assert dict(chat_stream.running_totals(spark, out.totals).collect()) == {"down": 42}
+    again = chat_stream._unseen(chats(spark, (0, 41, "1~down~c"), (0, 42, "1~down~c")), out, 4)
+    assert [r["kafka_offset"] for r in again.collect()] == [42]
+    files = {f for f in again.inputFiles() if "positions" in f}
+    assert files and all("slot=4" in f for f in files)
+    changed = spark.read.json(f"{out.totals}/changed")
+    assert sorted(map(tuple, changed.select("batch_id", "occurance").collect())) == [(0, 12), (1, 22), (2, 32), (3, 42)]
+
+
+def test_a_run_removes_the_totals_it_no_longer_needs(spark, sf0001, landed):
+    out = with_totals(spark)
+    source = stream_table(spark, landed[0], max_files_per_trigger=1)
+    chat_stream.start_keyword_stream(spark, source, loader(spark, sf0001), out, NOW).awaitTermination()
+    assert subfolders(spark, f"{out.totals}/all") == ["batch_id=2", "batch_id=3"]
