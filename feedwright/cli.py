@@ -127,13 +127,26 @@ def cmd_chat_stream(spark: SparkSession, args) -> None:
     outputs = StreamOutputs(
         args.token_table, args.counts, args.rejects, args.checkpoint, args.hourly, args.totals, args.board
     )
-    trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.interval} seconds"}
-    query = start_keyword_stream(
-        spark, source, lambda: _stopwords(spark, args), outputs, trigger
-    )
+    query = start_keyword_stream(spark, source, lambda: _stopwords(spark, args), outputs, _trigger(args))
     query.awaitTermination()
 
 
+def _trigger(args) -> dict:
+    return {"availableNow": True} if args.once else {"processingTime": f"{args.interval} seconds"}
+
+
+def cmd_conversations(spark: SparkSession, args) -> None:
+    from feedwright.sources.streams import stream_kafka, stream_table
+    from feedwright.streaming.conversations import start_conversation_stream
+
+    if args.kafka_servers:
+        source = stream_kafka(spark, args.kafka_servers, args.topic, args.starting_offsets)
+    else:
+        source = stream_table(spark, args.records)
+    gap = dt.timedelta(minutes=args.gap)
+    start_conversation_stream(source, args.out, args.checkpoint, gap, _trigger(args)).awaitTermination()
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="feedwright", description=__doc__)
     sub = p.add_subparsers(dest="command", required=True)
@@ -210,6 +223,19 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--once", action="store_true", help="process what is available, then stop")
     c.set_defaults(run=cmd_chat_stream)
 
+    c = sub.add_parser("conversations", help="follow support conversations live")
+    source = c.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka-servers")
+    source.add_argument("--records", help="folder where Parquet files of chat records arrive")
+    c.add_argument("--topic", default="support-chat")
+    c.add_argument("--starting-offsets", default="earliest")
+    c.add_argument("--out", required=True, help="folder for messages, conversations and closings")
+    c.add_argument("--checkpoint", required=True)
+    c.add_argument("--gap", type=int, default=30, help="minutes of silence that end a conversation")
+    c.add_argument("--interval", type=int, default=50)
+    c.add_argument("--once", action="store_true", help="process what is available, then stop")
+    c.set_defaults(run=cmd_conversations)
+
     for name in ("curate", "load", "report", "chat", "chat-stream"):
         sub.choices[name].add_argument(
             "--text", action="store_true", help="input paths hold landed CSV and text files, not Parquet"

@@ -149,9 +149,7 @@ def issues_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def support_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Conversations of customers with agents: length, turns and the wait for the first answer."""
-    parsed = chat.parse_chat(_records(spark, folder), keep=(*CHAT_POSITION, "ts", "chat_key"))
-    messages = parsed.where(F.col("type").isin("c", "a") & F.col("chat_key").isNotNull()).drop("id", "chat")
-    return issues.conversations(_once(messages, ()))
+    return issues.conversations(_once(issues.conversation_messages(_records(spark, folder)), ()))
 
 
 def issue_themes(spark: SparkSession, folder: str) -> DataFrame:

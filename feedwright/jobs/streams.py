@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedwright.jobs.tables import table
 from feedwright.session import fresh_path
 from feedwright.sources.streams import stream_table
-from feedwright.streaming import chat_stream
+from feedwright.streaming import chat_stream, conversations
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -81,6 +81,15 @@ def live_issue_board(spark: SparkSession, folder: str) -> DataFrame:
     return chat_stream.issue_board(spark, outputs.board)
 
 
+def live_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Support conversations as stored after the last batch of the stream, and whether they closed."""
+    path = fresh_path(spark, "live-conversations")
+    source = stream_table(spark, _folder_file(folder, "chat_records"))
+    checkpoint = fresh_path(spark, "conversation-checkpoint")
+    conversations.start_conversation_stream(source, path, checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
+    return conversations.stored_conversations(spark, path)
+
+
 def hourly_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Keyword counts per UTC hour of record time, late records included: each micro-batch
     writes its own hourly counts and the totals are their sums, so no state grows."""

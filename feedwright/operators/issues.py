@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedwright.operators import chat
 from feedwright.operators.joins import join_dimension
 from feedwright.schemas import CHAT_POSITION
 from feedwright.session import checkpoint_root
@@ -56,6 +57,12 @@ def issues_by_state(keywords: DataFrame, plans: DataFrame) -> DataFrame:
     return issues.join(chatting, "state").select("state", "chatkeywords", "customers", "occurance", share)
 
 
+def conversation_messages(records: DataFrame) -> DataFrame:
+    """Customer and agent messages with a chat key: position, ``ts``, ``chat_key`` and ``type``."""
+    parsed = chat.parse_chat(records, keep=(*CHAT_POSITION, "ts", "chat_key"))
+    return parsed.where(F.col("type").isin("c", "a") & F.col("chat_key").isNotNull()).drop("id", "chat")
+
+
 def conversations(messages: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
     """Messages of one ``chat_key`` grouped into conversations, with the wait for the first answer.
 

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedwright.operators import chat
 from feedwright.schemas import CHAT_POSITION
 from feedwright.session import path_exists, remove_own_folder, subfolders
+from feedwright.streaming.storage import newest_batch, write_batch
 
 DEFAULT_TRIGGER = {"processingTime": "50 seconds"}
 OFFSETS_PER_SLOT = 100_000
@@ -73,11 +74,6 @@ def _has_positions(df: DataFrame) -> bool:
     return all(c in df.columns for c in CHAT_POSITION)
 
 
-def _write_batch(df: DataFrame, path: str, fmt: str, batch_id: int) -> None:
-    """Replace the batch's folder as a whole, so that a replay without rows leaves none."""
-    df.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch_id={batch_id}")
-
-
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """What earlier batches wrote under ``path``; ``None`` before the first one."""
     if not path_exists(spark, path):
@@ -85,16 +81,6 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 
 
-def _newest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """What the newest batch wrote under ``path``, or the newest one before another."""
-    batches = [int(name.removeprefix("batch_id=")) for name in subfolders(spark, path) if name.startswith("batch_id=")]
-    for batch_id in sorted(batches, reverse=True):
-        folder = f"{path}/batch_id={batch_id}"
-        if (before is None or batch_id < before) and path_exists(spark, f"{folder}/_SUCCESS"):
-            return spark.read.parquet(folder)
-    return None
-
-
 def _slot() -> Column:
     return F.floor(F.col("kafka_offset") / OFFSETS_PER_SLOT)
 
@@ -156,7 +142,7 @@ def process_batch(
     kept = None
     try:
         keep = tuple(CHAT_POSITION) if positions else ()
-        _write_batch(chat.chat_rejects(records, keep=keep), outputs.rejects, "parquet", batch_id)
+        write_batch(chat.chat_rejects(records, keep=keep), outputs.rejects, "parquet", batch_id)
         carry = ("ts",) if timed else ()
         turns = chat.customer_turns(chat.parse_chat(records, keep=carry))
         kept = chat.remove_stopwords(chat.explode_tokens(turns, keep=carry), load_stopwords())
@@ -167,10 +153,10 @@ def process_batch(
             tokens=kept,
         )
         counts = chat.keyword_counts(kept).select("chatkeywords", "occurance")
-        _write_batch(counts, outputs.counts, "json", batch_id)
+        write_batch(counts, outputs.counts, "json", batch_id)
         if timed and outputs.hourly:
             hourly = chat.hourly_keyword_counts(kept).select("window_start", "chatkeywords", "occurance")
-            _write_batch(hourly, outputs.hourly, "parquet", batch_id)
+            write_batch(hourly, outputs.hourly, "parquet", batch_id)
         if outputs.totals:
             _update_totals(counts, outputs.totals, batch_id)
         if timed and outputs.board:
@@ -189,15 +175,15 @@ def _update_totals(counts: DataFrame, path: str, batch_id: int) -> None:
     """Add this batch's counts to the totals of the batch before, and note which totals changed."""
     spark = counts.sparkSession
     added = counts.withColumn("changed", F.lit(True))
-    earlier = _newest(spark, f"{path}/all", batch_id)
+    earlier = newest_batch(spark, f"{path}/all", batch_id)
     if earlier is not None:
         added = added.unionByName(earlier.withColumn("changed", F.lit(False)))
     totals = added.groupBy("chatkeywords").agg(
         F.sum("occurance").cast("bigint").alias("occurance"), F.max("changed").alias("changed")
     )
-    _write_batch(totals, f"{path}/all", "parquet", batch_id)
+    write_batch(totals, f"{path}/all", "parquet", batch_id)
     written = spark.read.parquet(f"{path}/all/batch_id={batch_id}")
-    _write_batch(written.where("changed").drop("changed"), f"{path}/changed", "json", batch_id)
+    write_batch(written.where("changed").drop("changed"), f"{path}/changed", "json", batch_id)
 
 
 def _update_board(kept: DataFrame, board: str, batch_id: int) -> None:
@@ -217,17 +203,17 @@ def _update_board(kept: DataFrame, board: str, batch_id: int) -> None:
         uses = uses.join(known.select(*pair, F.lit(0).alias("known")), pair, "left")
         uses = uses.withColumn("customers", F.coalesce("known", F.lit(1))).drop("known")
     rows = uses.select("chatkeywords", "occurance", F.col("customers").cast("bigint"), "first_seen", "last_seen")
-    earlier = _newest(spark, f"{board}/rows", batch_id)
+    earlier = newest_batch(spark, f"{board}/rows", batch_id)
     if earlier is not None:
         rows = rows.unionByName(earlier)
     rows = rows.groupBy("chatkeywords").agg(
         F.sum("occurance").alias("occurance"), F.sum("customers").alias("customers"),
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
     )
-    _write_batch(rows, f"{board}/rows", "parquet", batch_id)
+    write_batch(rows, f"{board}/rows", "parquet", batch_id)
     written = spark.read.parquet(f"{board}/rows/batch_id={batch_id}")
-    _write_batch(written.select("chatkeywords", "occurance"), f"{board}/totals", "json", batch_id)
-    _write_batch(uses.where("customers = 1").select(*pair), f"{board}/users", "parquet", batch_id)
+    write_batch(written.select("chatkeywords", "occurance"), f"{board}/totals", "json", batch_id)
+    write_batch(uses.where("customers = 1").select(*pair), f"{board}/users", "parquet", batch_id)
 
 
 def start_keyword_stream(
@@ -274,7 +260,7 @@ def _start_update_stream(
     counts: DataFrame, path: str, checkpoint: str, trigger: dict | None
 ) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, path, "parquet", batch_id)
+        write_batch(batch, path, "parquet", batch_id)
 
     return (
         counts.writeStream.outputMode("update")
@@ -329,12 +315,12 @@ def hourly_totals_from_batches(spark: SparkSession, path: str) -> DataFrame:
 
 def running_totals(spark: SparkSession, path: str) -> DataFrame:
     """Keyword totals over all batches so far, as the latest batch wrote them."""
-    return _newest(spark, f"{path}/all").select("chatkeywords", "occurance")
+    return newest_batch(spark, f"{path}/all").select("chatkeywords", "occurance")
 
 
 def issue_board(spark: SparkSession, board: str) -> DataFrame:
     """Each keyword's total, customers and first and last use, as the latest batch wrote them."""
-    return _newest(spark, f"{board}/rows")
+    return newest_batch(spark, f"{board}/rows")
 
 
 def hourly_totals(spark: SparkSession, path: str) -> DataFrame:
