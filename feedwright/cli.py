@@ -76,6 +76,12 @@ def cmd_load(spark: SparkSession, args) -> None:
     print(f"rows added: {load_new_files(_plan_rows(spark, args), args.table, _as_of(args.as_of))}")
 
 
+def cmd_drift(spark: SparkSession, args) -> None:
+    from feedwright.plans.drift import judge_files
+
+    judge_files(_plan_rows(spark, args), args.summaries, args.threshold).where("changed").show(1000, truncate=False)
+
+
 def cmd_report(spark: SparkSession, args) -> None:
     from feedwright.plans.reporting import ReportOutputs, plan_report
 
@@ -174,6 +180,12 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--as-of", help="load stamp, ISO 8601; default now")
     c.set_defaults(run=cmd_load)
 
+    c = sub.add_parser("drift", help="list landed plan files whose contents have shifted")
+    c.add_argument("--rows", required=True)
+    c.add_argument("--summaries", required=True, help="folder that keeps a summary of each file")
+    c.add_argument("--threshold", type=float, default=0.2)
+    c.set_defaults(run=cmd_drift)
+
     c = sub.add_parser("report", help="enrich plans and publish the ranked report")
     c.add_argument("--rows", required=True)
     c.add_argument("--roster", required=True)
@@ -236,7 +248,7 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--once", action="store_true", help="process what is available, then stop")
     c.set_defaults(run=cmd_conversations)
 
-    for name in ("curate", "load", "report", "chat", "chat-stream"):
+    for name in ("curate", "load", "drift", "report", "chat", "chat-stream"):
         sub.choices[name].add_argument(
             "--text", action="store_true", help="input paths hold landed CSV and text files, not Parquet"
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwright.jobs import enrichment
 from feedwright.jobs.tables import table
-from feedwright.operators import chat, intent, issues, themes
+from feedwright.operators import chat, curate, history, intent, issues, spelling, themes
 from feedwright.schemas import CHAT_POSITION
 
 
@@ -155,3 +155,22 @@ def support_conversations(spark: SparkSession, folder: str) -> DataFrame:
 def issue_themes(spark: SparkSession, folder: str) -> DataFrame:
     """One of five themes for every customer turn, found from the texts without labels."""
     return themes.find_themes(_turns(spark, folder), _stopwords(spark, folder)).turns
+
+
+def rising_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Keywords that far more customers than usual mention in an hour."""
+    return issues.rising_issues(_kept_tokens(spark, folder, keep=("ts",)))
+
+
+def keyword_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Misspelt keywords and the frequent ones they probably stand for."""
+    return spelling.keyword_corrections(chat_keyword_counts(spark, folder))
+
+
+def plan_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """The plan that each customer held when they wrote, to trace issues to issuers and networks.
+
+    The stored chats are younger than the plans, so they are moved back by 2437 days.
+    """
+    plans = curate.type_plan_rows(table(spark, folder, "plan_rows"), keep=("file_name", "row_no"))
+    return history.plan_in_force(_turns(spark, folder, keep=(*CHAT_POSITION, "ts")), plans, days_back=2437)

@@ -129,3 +129,8 @@ def approx_distinct_customers_by_state(spark: SparkSession, folder: str) -> Data
 def approx_age_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th-percentile age per state."""
     return report.approx_age_quantiles(_enriched(spark, folder))
+
+
+def age_report_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """The age report with all subtotals and the grand total."""
+    return report.age_report_subtotals(_enriched(spark, folder))

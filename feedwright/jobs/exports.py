@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedwright.jobs.tables import QUERY_AS_OF, table
 from feedwright.operators import cleanse, curate, enrich, roster
-from feedwright.plans import chat_keywords, cleansing, curation, loading, reporting
+from feedwright.plans import chat_keywords, cleansing, curation, drift, loading, reporting
 from feedwright.schemas import CURATED_COLUMNS, CURATED_SCHEMA, ENRICHED_COLUMNS, PLAN_FIELDS
 from feedwright.session import fresh_path
 from feedwright.sinks import writers
@@ -156,3 +156,9 @@ def load_new_plan_files(spark: SparkSession, folder: str) -> DataFrame:
     for delivery in (rows.where("feed = 1"), rows, rows):
         loading.load_new_files(delivery, name, QUERY_AS_OF)
     return spark.table(name).select("file_name", *CURATED_COLUMNS)
+
+
+def plan_file_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each column of each landed plan file departs from the other files."""
+    rows, summaries = table(spark, folder, "plan_rows"), fresh_path(spark, "file-summaries")
+    return drift.judge_files(rows, summaries)

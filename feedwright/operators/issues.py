@@ -97,3 +97,25 @@ def conversations(messages: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=
         F.sum("customer_turns").alias("customer_turns"), F.sum("agent_turns").alias("agent_turns"),
         ((F.min(answer) - F.min("question")) / 1e6).alias("wait_seconds"),
     ).drop("talk")
+
+
+def rising_issues(tokens: DataFrame, hours: int = 24, least: int = 3, factor: int = 4) -> DataFrame:
+    """Hours in which far more customers than usual mention a keyword.
+
+    ``tokens`` holds the kept tokens as ``text`` with ``id`` and ``ts``. ``usual`` is the mean number of the
+    keyword's customers in the ``hours`` before. An hour stands out with at least ``least`` customers that
+    exceed ``usual`` by more than ``factor`` times its square root, the spread of a steady issue. The first
+    ``hours`` of the data have no full past and are not judged.
+    """
+    hour = 3_600_000_000
+    at = F.floor(F.unix_micros("ts") / hour)
+    hourly = tokens.groupBy(at.alias("hour"), F.col("text").alias("chatkeywords")).agg(F.count_distinct("id").alias("customers"))
+    past = Window.partitionBy("chatkeywords").orderBy("hour").rangeBetween(-hours, -1)
+    judged = hourly.withColumn("past", F.coalesce(F.sum("customers").over(past), F.lit(0)))
+    first = tokens.agg(F.min(at)).scalar()
+    # In whole numbers, so that an exact tie is none by rounding.
+    excess = F.col("customers") * hours - F.col("past")
+    rises = (excess > 0) & (excess * excess > factor * factor * hours * F.col("past"))
+    return judged.where((F.col("customers") >= least) & rises & (F.col("hour") >= first + hours)).select(
+        F.timestamp_micros(F.col("hour") * hour).alias("window_start"), "chatkeywords", "customers", (F.col("past") / hours).alias("usual")
+    )

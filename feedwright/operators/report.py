@@ -25,6 +25,25 @@ def age_report(enriched: DataFrame) -> DataFrame:
     )
 
 
+def age_report_subtotals(enriched: DataFrame) -> DataFrame:
+    """The age report for every subset of state, protocol and profession, down to the grand total.
+
+    ``grouped_by`` names the columns of the subset, which tells a NULL value from a column left out. Rows
+    are summed up once, to the finest groups; all subtotals come from these.
+    """
+    age = parse_decimal("age")
+    finest = enriched.groupBy(*REPORT_KEYS).agg(
+        F.sum(age).alias("ages"), F.count(age).alias("readable"), F.count(F.lit(1)).alias("plans")
+    )
+    names = F.array_compact(F.array(*(F.when(F.grouping(k) == 0, k) for k in REPORT_KEYS)))
+    totals = finest.cube(*REPORT_KEYS).agg(
+        F.array_join(names, ",").alias("grouped_by"),
+        F.try_divide(F.sum("ages"), F.sum("readable")).alias("avg_age"),
+        F.sum("plans").alias("count_state"),
+    )
+    return totals.select("grouped_by", *REPORT_KEYS, "avg_age", "count_state")
+
+
 def rank_within_protocol(report: DataFrame) -> DataFrame:
     """Add ``seqno``: 1, 2, ... per protocol by count descending, then state, then profession
     (NULL last). The order is total, so the numbering is repeatable."""
