@@ -16,6 +16,7 @@ scores of the ``MAX_GRAMS`` most frequent n-grams and the words that make up at
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -26,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.batches import slices
+from feedwright.llm.batches import slices_by_size
 from feedwright.llm.grouped import map_units
 from feedwright.llm.shingles import hashed_words
 from feedwright.llm.storage import durable
@@ -42,6 +43,8 @@ WORD, GRAM = 0, 1
 END_TOKEN = 0
 HELD_COUNTS = 2_000_000
 CACHE_BITS = 21
+BYTES_AT_ONCE = 1 << 20
+SEPARATOR = re.compile(rb"[\x09-\x0d\x20\xfe\xff]")
 
 
 @dataclass(frozen=True)
@@ -85,8 +88,22 @@ def _grams(data: bytes) -> np.ndarray:
     return words.astype(np.uint64) & np.uint64((1 << 8 * (DEPTH + 1)) - 1)
 
 
-def _text_grams(data: bytes) -> np.ndarray:
-    grams = _grams(data)
+def _pieces(data: bytes) -> Iterator[tuple[int, int]]:
+    """Stretches of the framed texts of about ``BYTES_AT_ONCE`` bytes, none of which ends inside a word."""
+    start = 0
+    while start < len(data):
+        border = SEPARATOR.search(data, start + BYTES_AT_ONCE)
+        end = border.start() if border else len(data)
+        yield start, end
+        start = end
+
+
+def _grams_between(data: bytes, start: int, end: int) -> np.ndarray:
+    """The n-grams that end in a stretch; the very first bytes have none."""
+    return _grams(data[max(0, start - DEPTH) : end])
+
+
+def _text_grams(grams: np.ndarray) -> np.ndarray:
     return grams[(grams & np.uint64(0xFF)) != START]
 
 
@@ -95,16 +112,18 @@ def train(df: DataFrame, text_col: str) -> TrainedModel:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {WORD: [], GRAM: []}
-        for batch in slices(batches):
+        for batch in slices_by_size(batches, 0, BYTES_AT_ONCE):
             data, _ = _framed(batch.column(0).to_pylist())
-            words = np.concatenate((hashed_words(data)[0], np.full(batch.num_rows, END_TOKEN, np.uint64)))
-            for kind, found in ((WORD, words), (GRAM, _text_grams(data))):
-                held[kind].append(np.unique(found, return_counts=True))
-                if sum(len(k) for k, _ in held[kind]) > HELD_COUNTS:
-                    held[kind] = [_summed(held[kind])]
-                    if len(held[kind][0][0]) > HELD_COUNTS // 2:
-                        yield from _counted(kind, held[kind])
-                        held[kind] = []
+            held[WORD].append((np.array([END_TOKEN], np.uint64), np.array([batch.num_rows])))
+            for start, end in _pieces(data):
+                words, grams = hashed_words(data[start:end])[0], _text_grams(_grams_between(data, start, end))
+                for kind, found in ((WORD, words), (GRAM, grams)):
+                    held[kind].append(np.unique(found, return_counts=True))
+                    if sum(len(k) for k, _ in held[kind]) > HELD_COUNTS:
+                        held[kind] = [_summed(held[kind])]
+                        if len(held[kind][0][0]) > HELD_COUNTS // 2:
+                            yield from _counted(kind, held[kind])
+                            held[kind] = []
         for kind, parts in held.items():
             yield from _counted(kind, parts)
 
@@ -358,28 +377,37 @@ def score_texts(df: DataFrame, id_col: str, text_col: str, model: TrainedModel)
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _scorer(tables)
         words = tables.value["words"]
-        for batch in slices(batches):
+        for batch in slices_by_size(batches, 1, BYTES_AT_ONCE):
+            rows = batch.num_rows
             data, starts = _framed(batch.column(1).to_pylist())
-            grams = _grams(data)
-            scores = np.where((grams & np.uint64(0xFF)) != START, scorer.score(grams), 0)
-            open_ = np.flatnonzero(np.isnan(scores))
-            scores[open_] = 0
-            score = np.add.reduceat(scores.astype(np.float64), starts[:-1])
-            rare_grams = _lists(np.searchsorted(starts, open_, "right") - 1, grams[open_], batch.num_rows)
-            hashes, first = hashed_words(data)
-            text = np.searchsorted(starts, first, "right") - 1
-            hashes = np.concatenate((hashes, np.full(batch.num_rows, END_TOKEN, np.uint64)))
-            text = np.concatenate((text, np.arange(batch.num_rows)))
-            distinct, place = np.unique(hashes, return_inverse=True)
-            count, found = words.find(distinct)
-            logs = np.where(found, np.log10(np.maximum(count, 1) + 0.5), 0)
-            sums = np.bincount(text, logs[place], batch.num_rows)
-            known = np.bincount(text, found[place], batch.num_rows).astype(np.int64)
-            rare = ~found[place]
-            rest = _lists(text[rare], hashes[rare], batch.num_rows)
-            columns = [batch.column(0), np.bincount(text, minlength=batch.num_rows), known, sums, score, np.diff(starts) - DEPTH]
+            tokens, known, sums, score = np.zeros(rows, np.int64), np.zeros(rows, np.int64), np.zeros(rows), np.zeros(rows)
+            rare: dict[int, list] = {WORD: [], GRAM: []}
+
+            def add_words(hashes: np.ndarray, text: np.ndarray) -> None:
+                distinct, place = np.unique(hashes, return_inverse=True)
+                count, found = words.find(distinct)
+                logs = np.where(found, np.log10(np.maximum(count, 1) + 0.5), 0)
+                tokens[:] += np.bincount(text, minlength=rows)
+                sums[:] += np.bincount(text, logs[place], rows)
+                known[:] += np.bincount(text, found[place], rows).astype(np.int64)
+                rare[WORD].append((text[~found[place]], hashes[~found[place]]))
+
+            add_words(np.full(rows, END_TOKEN, np.uint64), np.arange(rows))
+            for start, end in _pieces(data):
+                grams = _grams_between(data, start, end)
+                first = end - len(grams)
+                scores = np.where((grams & np.uint64(0xFF)) != START, scorer.score(grams), 0)
+                open_ = np.flatnonzero(np.isnan(scores))
+                scores[open_] = 0
+                rare[GRAM].append((np.searchsorted(starts, open_ + first, "right") - 1, grams[open_]))
+                upto = np.concatenate(([0.0], np.cumsum(scores, dtype=np.float64)))
+                score += np.diff(upto[np.clip(starts - first, 0, len(grams))])
+                hashes, at = hashed_words(data[start:end])
+                add_words(hashes, np.searchsorted(starts, at + start, "right") - 1)
+            columns = [batch.column(0), tokens, known, sums, score, np.diff(starts) - DEPTH]
             arrays = [c if isinstance(c, pa.Array) else pa.array(c) for c in columns]
-            yield pa.RecordBatch.from_arrays([*arrays, rest, rare_grams], names)
+            rest = [_lists(*map(np.concatenate, zip(*rare[kind])), rows) for kind in (WORD, GRAM)]
+            yield pa.RecordBatch.from_arrays([*arrays, *rest], names)
 
     names = ["id", "n_tokens", "known", "sums", "score", "n_bytes", "rest", "grams"]
     rows = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))

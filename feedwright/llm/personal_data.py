@@ -68,14 +68,55 @@ class SpanClassifier:
         return 1 / (1 + F.exp(-total))
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _blocks(items: Column, power: float) -> Column:
+    """An array of n items cut into blocks of n to the given power.
+
+    Adding to an array copies it, and comparing two arrays meets all pairs. Done block by block, both
+    take little more than time in proportion to the items.
+    """
+    width = F.greatest(F.lit(32), F.ceil(F.pow(F.size(items), F.lit(power))).cast("int"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), width)
+    return F.transform(starts, lambda start: F.slice(items, start, width))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Start, end, value and preceding characters of each match, counted in code points.
 
-    The text between matches has their lengths, so positions add up in one pass.
+    The text between matches has their lengths, so positions add up: first within each block of
+    matches, then over the blocks.
     """
     steps = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")
     )
+    placed = F.transform(_let(steps, lambda s: _blocks(s, 1 / 3)), _places)
+
+    def add(so_far: Column, block: Column) -> Column:
+        at = so_far["at"] + block["at"]
+        return F.struct(at.alias("at"), F.array_append(so_far["starts"], so_far["at"]).alias("starts"))
+
+    def shifted(block: Column) -> Column:
+        def shift(span: Column) -> Column:
+            return F.struct(
+                (span["start"] + block["from"]).alias("start"), (span["end"] + block["from"]).alias("end"), span["value"], span["before"]
+            )
+
+        return F.transform(block["block"]["found"], shift)
+
+    def joined(blocks: Column) -> Column:
+        empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        starts = F.aggregate(blocks, empty, add, lambda done: done["starts"])
+        return F.flatten(F.transform(F.arrays_zip(blocks.alias("block"), starts.alias("from")), shifted))
+
+    return _let(placed, joined)
+
+
+def _places(steps: Column) -> Column:
+    """The matches of one block, counted from its start, and the length of its text as ``at``."""
     found = "array<struct<start:int,end:int,value:string,before:string>>"
 
     def step(so_far: Column, part: Column) -> Column:
@@ -89,7 +130,7 @@ def _matches(text: Column, pattern: str) -> Column:
         )
 
     empty = F.struct(F.lit(0).alias("at"), F.array().cast(found).alias("found"))
-    return F.aggregate(steps, empty, step, lambda done: done["found"])
+    return F.aggregate(steps, empty, step)
 
 
 def _digits(value: Column) -> Column:
@@ -220,12 +261,29 @@ def find_personal_data(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
         & ((s["gazetteer"] == 1) | (s["context"] == 1))
         & (classifier.probability([s[n] for n in LABELERS]) >= ADD_FROM),
     )
-    apart = F.filter("likely", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    apart = _apart(F.array_sort("likely"), F.col("base"))
     return found.select("id", base.alias("base"), likely.alias("likely")).select(
         "id", _named(F.col("base")).alias("base"), _named(apart).alias("added")
     )
 
 
+def _apart(spans: Column, others: Column) -> Column:
+    """The spans, given by start, that overlap none of the others."""
+
+    def overlaps(start: Column, end: Column) -> Callable[[Column], Column]:
+        return lambda other: (other["start"] < end) & (start < other["end"])
+
+    def beside(block: Column) -> Column:
+        reach = F.struct(F.get(block, F.lit(0))["start"].alias("start"), F.array_max(F.transform(block, lambda s: s["end"])).alias("end"))
+        near = _let(reach, lambda r: F.filter(others, overlaps(r["start"], r["end"])))
+        return F.struct(block.alias("block"), near.alias("near"))
+
+    pairs = F.transform(_let(spans, lambda s: _blocks(s, 1 / 2)), beside)
+    return F.flatten(
+        F.transform(pairs, lambda p: F.filter(p["block"], lambda s: ~F.exists(p["near"], overlaps(s["start"], s["end"]))))
+    )
+
+
 def _named(spans: Column) -> Column:
     names = F.array(*map(F.lit, KINDS))
     return F.transform(

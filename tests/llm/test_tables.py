@@ -206,3 +206,16 @@ def test_empty_tables(spark):
     assert context_tree.score_texts(df, "doc_id", "text", context_tree.train(df, "text")).count() == 0
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert embedding_dedup.near_vectors(none, "vec_id", "embedding").count() == 0
+
+
+def test_long_texts_score_the_same_piece_by_piece(spark, monkeypatch):
+    texts = ["one two three " * 40, None, "w" * 500 + " été one", "two", " \t ", "three  two one " * 60]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = []
+    for size in (1 << 20, 64):
+        monkeypatch.setattr(context_tree, "BYTES_AT_ONCE", size)
+        model = context_tree.train(df.where("id != 5"), "text")
+        found.append(context_tree.score_texts(df, "id", "text", model).orderBy("id").collect())
+    for whole, pieces in zip(*found):
+        assert list(whole) == pytest.approx(list(pieces), abs=1e-6)
+        assert whole["n_tokens"] == len((texts[whole["id"]] or "").encode().split()) + 1

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -205,3 +206,17 @@ def test_classifier_trusts_labelers_that_agree(spark):
 )
 def test_empty_tables(spark, operator):
     assert operator(frame(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_personal_data_among_very_many_numbers(spark):
+    numbers = ", ".join(str(10 + i % 90) for i in range(100_000))
+    pairs = "; ".join(f"555-123-{1000 + i} a{i}@b.com" for i in range(3000))
+    texts = [f"mail x@example.com {numbers} from 8.8.8.8", pairs]
+    began = time.monotonic()
+    rows = {r["id"]: r for r in personal_data.find_personal_data(frame(spark, texts), "doc_id", "text").collect()}
+    assert time.monotonic() - began < 60
+    found = [(s["kind"], texts[0][s["start"] : s["end"]]) for s in rows[0]["base"]]
+    assert found == [("email", "x@example.com"), ("ip", "8.8.8.8")]
+    assert [texts[1][s["start"] : s["end"]] for s in rows[1]["base"]] == [f"a{i}@b.com" for i in range(3000)]
+    strict = [(s["start"], s["end"]) for s in rows[1]["base"]]
+    assert all(texts[1][s["start"] : s["end"]].startswith("555-") for s in rows[1]["added"]) and len(strict) == 3000
