@@ -19,7 +19,7 @@ from feedwright.functions.plans import (
 )
 from feedwright.functions.text import scrub_special
 from feedwright.operators import roster
-from feedwright.operators.joins import fits_broadcast, join_dimension
+from feedwright.operators.joins import fits_broadcast, hot_keys, join_dimension
 from feedwright.schemas import CUSTOMER_FIELDS, ENRICHED_COLUMNS, PREPARED_COLUMNS, STATE_FIELDS
 
 
@@ -61,11 +61,19 @@ def with_state(
 
 
 def with_customer(
-    plans: DataFrame, customers: DataFrame, how: str = "inner", broadcast: bool | None = None
+    plans: DataFrame, customers: DataFrame, how: str = "inner", broadcast: bool | None = None, hot: list | None = None
 ) -> DataFrame:
-    """Plans joined to customers on ``custnum = Id`` as text; adds ``age`` and ``profession``."""
+    """Plans joined to customers on ``custnum = Id`` as text; adds ``age`` and ``profession``.
+
+    ``hot`` lists customers with very many plans, if they are known already.
+    """
     details = customer_details(customers)
-    return join_dimension(plans, details, "custnum", "Id", how, broadcast=broadcast).drop("Id")
+    return join_dimension(plans, details, "custnum", "Id", how, broadcast=broadcast, hot=hot).drop("Id")
+
+
+def _hot_customers(prepared: DataFrame, small: SmallSides) -> list | None:
+    """Customers with very many plans, counted before any join; not needed for a small roster."""
+    return hot_keys(prepared.select("custnum"), "custnum") if small.customers is False else None
 
 
 def derive_columns(
@@ -99,7 +107,7 @@ def enrich_plans(
     sizes that :func:`small_sides` measured."""
     derived = derive_columns(prepared, as_of, fallback)
     joined = with_state(derived, states, broadcast=small.states)
-    joined = with_customer(joined, customers, broadcast=small.customers)
+    joined = with_customer(joined, customers, broadcast=small.customers, hot=_hot_customers(prepared, small))
     return joined.select(*ENRICHED_COLUMNS)
 
 
@@ -111,7 +119,8 @@ def unmatched_plans(
     codes = state_names(states).select(F.col("Code"), F.lit(True).alias("_has_state")).distinct()
     ids = customers.select(F.col("Id"), F.lit(True).alias("_has_customer")).distinct()
     flagged = join_dimension(prepared, codes, "stcd", "Code", "left", broadcast=small.states).drop("Code")
-    flagged = join_dimension(flagged, ids, "custnum", "Id", "left", broadcast=small.customers).drop("Id")
+    hot = _hot_customers(prepared, small)
+    flagged = join_dimension(flagged, ids, "custnum", "Id", "left", broadcast=small.customers, hot=hot).drop("Id")
     has_state = F.coalesce(F.col("_has_state"), F.lit(False))
     has_customer = F.coalesce(F.col("_has_customer"), F.lit(False))
     missing = (

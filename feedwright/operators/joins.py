@@ -7,7 +7,9 @@ share of the fact rows are salted so that no single task receives a hot key's ro
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -44,16 +46,15 @@ def fits_broadcast(
 def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
     """Non-NULL key values that hold at least ``share`` of the rows of ``df``.
 
-    There are at most ``1 / share`` of them, so the list is bounded whatever the data size.
-    The counts are partial-aggregated before the shuffle.
+    There are at most ``1 / share`` of them, so the list is bounded whatever the data size. One pass:
+    the total is observed while the most frequent keys are found, from counts summed up in each task.
     """
     share = HOT_KEY_SHARE if share is None else share
-    total = df.count()
-    if total == 0:
-        return []
-    threshold = max(2, int(total * share))
-    counted = df.where(F.col(key).isNotNull()).groupBy(key).count()
-    return [r[0] for r in counted.where(F.col("count") >= threshold).select(key).collect()]
+    seen = Observation()
+    counted = df.groupBy(key).count().observe(seen, F.sum("count").alias("rows"))
+    top = counted.orderBy(F.desc("count")).limit(math.ceil(1 / share) + 1).collect()  # and perhaps NULL
+    threshold = max(2, int((seen.get["rows"] or 0) * share))
+    return [r[0] for r in top if r[0] is not None and r["count"] >= threshold]
 
 
 def salted_join(
@@ -109,13 +110,15 @@ def join_dimension(
     max_bytes: int | None = None,
     hot_share: float | None = None,
     broadcast: bool | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """Join a fact frame to a dimension: broadcast when measured small, else a salted shuffle.
 
     The join condition is ``big[big_key] == small[small_key]``; NULL keys match nothing.
     Both key columns stay in the output of inner and left joins. ``broadcast`` passes a size
     decision the caller has already proven (for example on the raw rows a deduplicated
-    dimension comes from); ``None`` measures ``small`` itself.
+    dimension comes from); ``None`` measures ``small`` itself. ``hot`` passes on keys that
+    :func:`hot_keys` found on an earlier form of ``big``, which spares building ``big`` to count them.
     """
     if broadcast is None:
         broadcast = fits_broadcast(small, max_rows, max_bytes)
@@ -123,5 +126,5 @@ def join_dimension(
         return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
     if big.isStreaming:
         return big.join(small, big[big_key] == small[small_key], how)
-    keys = hot_keys(big.select(big_key), big_key, hot_share)
+    keys = hot_keys(big.select(big_key), big_key, hot_share) if hot is None else hot
     return salted_join(big, small, big_key, small_key, how, keys)

@@ -2,10 +2,11 @@
 
 import pytest
 
-from feedwright.jobs.tables import reference_sql
+from feedwright.jobs.tables import QUERY_AS_OF, reference_sql
 from feedwright.jobs import enrichment
-from feedwright.operators import cleanse, joins
+from feedwright.operators import cleanse, joins, roster
 from tests.compare import assert_same_bag
+from tests.small_tables import write_tables
 from tests.test_reference_sql import query_function
 
 NAMES = [
@@ -31,3 +32,23 @@ def test_salted_shuffle_path(spark, sf001, monkeypatch, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "__salt" in plan or "SortMergeJoin" in plan
     assert_same_bag(df, sf001, reference_sql(name))
+
+
+def test_hot_customers_are_counted_before_the_states_are_joined(spark, monkeypatch):
+    from feedwright.jobs.tables import table
+    from feedwright.operators import enrich, joins
+
+    counted = []
+
+    def spy(df, key, share=None):
+        counted.append((key, df._jdf.queryExecution().optimizedPlan().toString()))
+        return joins.hot_keys(df, key, share)
+
+    monkeypatch.setattr(enrich, "hot_keys", spy)
+    folder = write_tables(spark)
+    plans = enrichment._prepared(spark, folder)
+    people = table(spark, folder, "roster_lines")
+    small = enrich.SmallSides(states=True, customers=False)
+    result = enrich.enrich_plans(plans, roster.states_by_arity(people), roster.customers_by_arity(people), QUERY_AS_OF, small=small)
+    assert [key for key, _ in counted] == ["custnum"] and "Join" not in counted[0][1]
+    assert result.count() == enrichment.enriched_plans(spark, folder).count()
