@@ -41,9 +41,9 @@ MAX_WORDS = 2_000_000
 START, END = 0xFE, 0xFF  # bytes that UTF-8 never uses
 WORD, GRAM = 0, 1
 END_TOKEN = 0
-HELD_COUNTS = 2_000_000
+HELD_COUNTS = 1_000_000
 CACHE_BITS = 21
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 19
 SEPARATOR = re.compile(rb"[\x09-\x0d\x20\xfe\xff]")
 
 
