@@ -174,3 +174,14 @@ def plan_in_force(spark: SparkSession, folder: str) -> DataFrame:
     """
     plans = curate.type_plan_rows(table(spark, folder, "plan_rows"), keep=("file_name", "row_no"))
     return history.plan_in_force(_turns(spark, folder, keep=(*CHAT_POSITION, "ts")), plans, days_back=2437)
+
+
+def support_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Support conversations that run in each hour, and the most at one moment, to plan agents."""
+    return issues.support_load(support_conversations(spark, folder))
+
+
+def unresolved_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Keywords that customers raise again in another conversation within three days."""
+    tokens = _kept_tokens(spark, folder, keep=("chat_key", "ts"))
+    return issues.unresolved_issues(tokens, support_conversations(spark, folder))

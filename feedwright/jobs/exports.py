@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.jobs.tables import QUERY_AS_OF, table
-from feedwright.operators import cleanse, curate, enrich, roster
+from feedwright.operators import cleanse, curate, enrich, reconcile, roster
 from feedwright.plans import chat_keywords, cleansing, curation, drift, loading, reporting
 from feedwright.schemas import CURATED_COLUMNS, CURATED_SCHEMA, ENRICHED_COLUMNS, PLAN_FIELDS
 from feedwright.session import fresh_path
@@ -162,3 +162,12 @@ def plan_file_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each column of each landed plan file departs from the other files."""
     rows, summaries = table(spark, folder, "plan_rows"), fresh_path(spark, "file-summaries")
     return drift.judge_files(rows, summaries)
+
+
+def recovered_plan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records of rejected lines whose quoted fields hold commas; the other rejects are written."""
+    rejected = cleanse.rejects(cleanse.classify_lines(table(spark, folder, "plan_lines")))
+    recovered, remaining = cleanse.recover_lines(rejected)
+    writers.write_partitioned(remaining, fresh_path(spark, "remaining-rejects"), ["feed", "reason"])
+    place = ("file_name", "line_no", "feed")
+    return reconcile.type_records(recovered, keep=place).select(*place, *PLAN_FIELDS)

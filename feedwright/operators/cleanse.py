@@ -149,3 +149,29 @@ def rejects(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status").isin(REJECT_REASONS)).select(
         "file_name", "line_no", "feed", "value", F.col("status").alias("reason")
     )
+
+
+# A quoted field, in which commas and doubled quotes are text, or one that doesn't start with a quote.
+CSV_FIELD = r'"(?:[^"]++|"")*+"|(?:[^",][^,]*+)?'
+
+
+def quoted_fields(value: Column) -> Column:
+    """The fields of a line read as one CSV record; NULL unless it is a well-formed one of ten fields."""
+    record = F.concat(F.lit(","), value)
+    raw = F.regexp_extract_all(record, F.lit(f",({CSV_FIELD})"), F.lit(1))
+    plain = lambda f: F.when(f.startswith('"'), F.replace(F.substr(f, F.lit(2), F.char_length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+    return F.when(record.rlike(rf"\A(?:,(?:{CSV_FIELD})){{{PLAN_ARITY}}}\z"), F.transform(raw, plain))
+
+
+def recover_lines(rejected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Win back rejected lines that failed only because a quoted field holds a comma.
+
+    Returns the bound records of the recovered lines, with ``file_name``, ``line_no`` and ``feed``, and the
+    lines that stay rejected.
+    """
+    fields = F.when(F.col("reason") == "bad_arity", quoted_fields(F.col("value")))
+    read = rejected.withColumn("fields", fields)
+    status = line_status(F.col("value"), F.lit(None).cast("string"), F.col("fields"))
+    good = F.coalesce(F.col("fields").isNotNull() & (status == "ok"), F.lit(False))
+    records = bind_fields(read.where(good), keep=("file_name", "line_no", "feed"))
+    return records, read.where(~good).drop("fields")

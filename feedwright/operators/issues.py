@@ -119,3 +119,45 @@ def rising_issues(tokens: DataFrame, hours: int = 24, least: int = 3, factor: in
     return judged.where((F.col("customers") >= least) & rises & (F.col("hour") >= first + hours)).select(
         F.timestamp_micros(F.col("hour") * hour).alias("window_start"), "chatkeywords", "customers", (F.col("past") / hours).alias("usual")
     )
+
+
+def support_load(talks: DataFrame) -> DataFrame:
+    """Conversations that run in each UTC hour, and how many at most at one moment of it.
+
+    ``talks`` has ``started_at`` and ``ended_at``, both of which belong to the conversation. Each is cut at
+    full hours, so every hour is counted on its own.
+    """
+    hour = 3_600_000_000
+    start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
+    hours = F.explode(F.sequence(F.floor(start / hour), F.floor(end / hour)))
+    running = talks.select(start.alias("start"), end.alias("end"), hours.alias("hour"))
+    # At one and the same moment starts count before ends.
+    events = F.array(
+        F.struct(F.greatest("start", F.col("hour") * hour).alias("at"), F.lit(-1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(1).alias("change"))
+    )
+    moments = running.select("hour", F.inline(events)).groupBy("hour", "at", "change").agg(F.count("at").alias("n"))
+    order = Window.partitionBy("hour").orderBy("at", "change")
+    level = moments.withColumn("level", F.sum(-F.col("change") * F.col("n")).over(order))
+    starts = F.when(F.col("change") == -1, F.col("n"))
+    return level.groupBy("hour").agg(F.sum(starts).alias("conversations"), F.max("level").alias("peak")).select(
+        F.timestamp_micros(F.col("hour") * hour).alias("window_start"), "conversations", "peak"
+    )
+
+
+def unresolved_issues(tokens: DataFrame, talks: DataFrame, days: int = 3) -> DataFrame:
+    """How often an issue raised in one conversation is raised again in a later one within ``days`` days.
+
+    ``tokens`` holds the kept tokens as ``text`` with ``chat_key`` and ``ts``; ``talks`` are the conversations they
+    come from. Tokens find their conversation among those of the same customer and day.
+    """
+    spanned = F.explode(F.sequence(chat.utc_day("started_at"), chat.utc_day("ended_at")))
+    dated = talks.select(F.col("chat_key").alias("_key"), "started_at", "ended_at", spanned.alias("_day"))
+    said = tokens.where("chat_key is not null").select("chat_key", "text", "ts", chat.utc_day("ts").alias("day")).distinct()
+    within = (F.col("chat_key") == F.col("_key")) & (F.col("day") == F.col("_day")) & F.col("ts").between(F.col("started_at"), F.col("ended_at"))
+    raised = said.join(dated, within).select("chat_key", "text", "started_at", "ended_at").distinct()
+    again = F.lead("started_at").over(Window.partitionBy("chat_key", "text").orderBy("started_at"))
+    back = F.coalesce(again <= F.col("ended_at") + F.lit(dt.timedelta(days=days)), F.lit(False))
+    counted = raised.withColumn("back", back).groupBy(F.col("text").alias("chatkeywords")).agg(
+        F.count("text").alias("conversations"), F.count_if("back").alias("returns")
+    )
+    return counted.withColumn("share", F.col("returns") / F.col("conversations"))
