@@ -185,3 +185,9 @@ def unresolved_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Keywords that customers raise again in another conversation within three days."""
     tokens = _kept_tokens(spark, folder, keep=("chat_key", "ts"))
     return issues.unresolved_issues(tokens, support_conversations(spark, folder))
+
+
+def standard_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """The replies that agents give most often to each customer keyword, to offer as ready answers."""
+    messages = _once(issues.messages_with_text(_records(spark, folder)), tuple(CHAT_POSITION))
+    return issues.standard_replies(messages, support_conversations(spark, folder), _stopwords(spark, folder))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedwright.functions.text import tokenize
 from feedwright.operators import chat
 from feedwright.operators.joins import join_dimension
 from feedwright.schemas import CHAT_POSITION
@@ -59,8 +60,13 @@ def issues_by_state(keywords: DataFrame, plans: DataFrame) -> DataFrame:
 
 def conversation_messages(records: DataFrame) -> DataFrame:
     """Customer and agent messages with a chat key: position, ``ts``, ``chat_key`` and ``type``."""
+    return messages_with_text(records).drop("chat")
+
+
+def messages_with_text(records: DataFrame) -> DataFrame:
+    """The messages of :func:`conversation_messages` with their text as ``chat``."""
     parsed = chat.parse_chat(records, keep=(*CHAT_POSITION, "ts", "chat_key"))
-    return parsed.where(F.col("type").isin("c", "a") & F.col("chat_key").isNotNull()).drop("id", "chat")
+    return parsed.where(F.col("type").isin("c", "a") & F.col("chat_key").isNotNull()).drop("id")
 
 
 def conversations(messages: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
@@ -144,17 +150,44 @@ def support_load(talks: DataFrame) -> DataFrame:
     )
 
 
+def _in_conversations(rows: DataFrame, talks: DataFrame) -> DataFrame:
+    """Rows with ``chat_key`` and ``ts``, each with the start and end of its conversation."""
+    spanned = F.explode(F.sequence(chat.utc_day("started_at"), chat.utc_day("ended_at")))
+    dated = talks.select(F.col("chat_key").alias("_key"), "started_at", "ended_at", spanned.alias("_day"))
+    within = (F.col("chat_key") == F.col("_key")) & (chat.utc_day("ts") == F.col("_day")) & F.col("ts").between(F.col("started_at"), F.col("ended_at"))
+    return rows.join(dated, within).drop("_key", "_day")
+
+
+def standard_replies(messages: DataFrame, talks: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """The replies that agents give to each customer keyword, numbered from the most frequent.
+
+    ``messages`` are those of :func:`messages_with_text`. A customer message is answered by the first agent
+    message of its conversation that isn't earlier; of several at that moment, by the first in the topic.
+    ``share`` is the reply's part of all answered messages that hold the keyword.
+    """
+    own = _in_conversations(messages, talks)
+    answer = F.when(F.col("type") == "a", F.struct(*CHAT_POSITION, "chat"))
+    talk = ["chat_key", "started_at"]
+    at_once = own.withColumn("answer", F.min(answer).over(Window.partitionBy(*talk, "ts")))
+    # Backwards in time, the last answer seen is the next one given.
+    later = Window.partitionBy(*talk).orderBy(F.desc("ts")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    answered = at_once.withColumn("reply", F.last("answer", ignorenulls=True).over(later)["chat"]).where("type = 'c' and reply is not null")
+    words = answered.select("reply", F.explode(F.array_distinct(tokenize("chat"))).alias("text"))
+    counted = chat.remove_stopwords(words, stopwords).groupBy(F.col("text").alias("chatkeywords"), "reply").agg(F.count("reply").alias("messages"))
+    keyword = Window.partitionBy("chatkeywords")
+    place = F.row_number().over(keyword.orderBy(F.desc("messages"), "reply"))
+    share = F.col("messages") / F.sum("messages").over(keyword)
+    return counted.select("chatkeywords", place.alias("seqno"), "reply", "messages", share.alias("share"))
+
+
 def unresolved_issues(tokens: DataFrame, talks: DataFrame, days: int = 3) -> DataFrame:
     """How often an issue raised in one conversation is raised again in a later one within ``days`` days.
 
     ``tokens`` holds the kept tokens as ``text`` with ``chat_key`` and ``ts``; ``talks`` are the conversations they
     come from. Tokens find their conversation among those of the same customer and day.
     """
-    spanned = F.explode(F.sequence(chat.utc_day("started_at"), chat.utc_day("ended_at")))
-    dated = talks.select(F.col("chat_key").alias("_key"), "started_at", "ended_at", spanned.alias("_day"))
-    said = tokens.where("chat_key is not null").select("chat_key", "text", "ts", chat.utc_day("ts").alias("day")).distinct()
-    within = (F.col("chat_key") == F.col("_key")) & (F.col("day") == F.col("_day")) & F.col("ts").between(F.col("started_at"), F.col("ended_at"))
-    raised = said.join(dated, within).select("chat_key", "text", "started_at", "ended_at").distinct()
+    said = tokens.where("chat_key is not null").select("chat_key", "text", "ts").distinct()
+    raised = _in_conversations(said, talks).select("chat_key", "text", "started_at", "ended_at").distinct()
     again = F.lead("started_at").over(Window.partitionBy("chat_key", "text").orderBy("started_at"))
     back = F.coalesce(again <= F.col("ended_at") + F.lit(dt.timedelta(days=days)), F.lit(False))
     counted = raised.withColumn("back", back).groupBy(F.col("text").alias("chatkeywords")).agg(
