@@ -53,6 +53,8 @@ def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
     seen = Observation()
     counted = df.groupBy(key).count().observe(seen, F.sum("count").alias("rows"))
     top = counted.orderBy(F.desc("count")).limit(math.ceil(1 / share) + 1).collect()  # and perhaps NULL
+    if not top:  # nothing is observed where Spark finds out early that there are no rows
+        return []
     threshold = max(2, int((seen.get["rows"] or 0) * share))
     return [r[0] for r in top if r[0] is not None and r["count"] >= threshold]
 

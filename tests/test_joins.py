@@ -45,6 +45,7 @@ def test_fits_broadcast_measures_rows_and_bytes(spark):
 
 
 def test_empty_inputs_and_bounded_hot_key_list(spark):
+    assert joins.hot_keys(spark.range(5).where("id < 0"), "id") == []
     empty = spark.createDataFrame([], "dkey string, label string")
     assert joins.fits_broadcast(empty)
     assert joins.hot_keys(spark.createDataFrame([], "key string"), "key") == []
