@@ -13,6 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.llm.grouped import join_groups
 from feedwright.llm.storage import durable
 
 MIN_CHUNK = 512
@@ -52,8 +53,14 @@ def duplicate_groups(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
         )
     )
     recipes = _verified(recipes)
-    groups = recipes.groupBy("recipe").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return recipes.join(groups, "recipe").select(
+    recipes = recipes.withColumn("recipe_hash", F.xxhash64("recipe"))
+    groups = durable(
+        recipes.groupBy("recipe_hash", F.col("recipe").alias("same_recipe")).agg(
+            F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
+        )
+    )
+    named = join_groups(recipes, groups, "recipe_hash", "group_size").where("recipe = same_recipe")
+    return named.select(
         "id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 

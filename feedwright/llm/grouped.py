@@ -13,6 +13,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.operators.joins import salted_join
+
+LARGEST_GROUPS = 200
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Inner join of rows to a table with one row per group, however many rows one group has.
+
+    The rows of the largest groups by the column ``size`` are spread over many tasks. Any other group
+    holds at most one in ``LARGEST_GROUPS`` of the rows. ``groups`` is read twice, so it should be stored.
+    """
+    largest = groups.orderBy(F.desc(size), key).limit(LARGEST_GROUPS).select(key).collect()
+    named = groups.withColumnRenamed(key, "__group")
+    return salted_join(rows, named, key, "__group", "inner", [r[0] for r in largest]).drop("__group")
+
 
 def block_units(members: DataFrame, group: str, member: str, weight: Column, per_block: int) -> DataFrame:
     """Deal the members of every group to units; adds ``unit``, ``block`` and ``blocks``.
@@ -21,7 +36,12 @@ def block_units(members: DataFrame, group: str, member: str, weight: Column, per
     blocks by a hash of ``member``, and each pair of blocks meets in one unit.
     """
     sizes = members.groupBy(group).agg(F.ceil(F.sum(weight) / per_block).cast("int").alias("blocks"))
-    dealt = members.join(sizes, group).withColumn("block", F.pmod(F.xxhash64(member), F.col("blocks")).cast("int"))
+    return dealt_units(members.join(sizes, group), group, member)
+
+
+def dealt_units(members: DataFrame, group: str, member: str) -> DataFrame:
+    """As :func:`block_units`, for members that know the number of ``blocks`` of their group."""
+    dealt = members.withColumn("block", F.pmod(F.xxhash64(member), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (
         dealt.withColumn("__other", other)

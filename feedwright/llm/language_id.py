@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwright.llm.batches import slices
+from feedwright.llm.batches import slices_by_size
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
 WINDOW_CHARS = 1 << 20
+BYTES_AT_ONCE = 1 << 22
+GRAMS_HELD = 2_000_000  # counts that a task keeps before it hands them on
 SPACE = np.int64(32)
 
 
@@ -33,26 +35,26 @@ def _is_letter() -> np.ndarray:
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of a text, packed 21 bits a character, and their counts.
 
-    Everything but letters separates words. Very long texts are counted window by window.
+    Everything but letters separates words. Very long texts are counted window by window; each
+    window begins with the last two characters of the one before, so no n-gram is lost or cut.
     """
+    lowered = text.lower() + " "
     found: list[tuple[np.ndarray, np.ndarray]] = []
-    for start in range(0, len(text), WINDOW_CHARS):
-        window = text[start : start + WINDOW_CHARS].lower().encode("utf-32-le", "replace")
+    before = np.array([SPACE])
+    for start in range(0, len(lowered), WINDOW_CHARS):
+        window = lowered[start : start + WINDOW_CHARS].encode("utf-32-le", "replace")
         codes = np.frombuffer(window, np.uint32).astype(np.int64)
-        codes = np.concatenate(([SPACE], np.where(_is_letter()[codes], codes, SPACE), [SPACE]))
+        codes = np.concatenate((before, np.where(_is_letter()[codes], codes, SPACE)))
         codes = codes[(codes != SPACE) | np.concatenate(([True], codes[:-1] != SPACE))]
         letter = codes != SPACE
         pairs = (codes[:-1] << 21) | codes[1:]
         triples = (pairs[:-1] << 21) | codes[2:]
         # A space may stand at either end of an n-gram, not inside it.
-        grams = np.concatenate((codes[letter], pairs, triples[letter[1:-1]]))
+        new = len(before)
+        grams = np.concatenate((codes[new:][letter[new:]], pairs[new - 1 :], triples[letter[1:-1]]))
         found.append(np.unique(grams, return_counts=True))
-    if len(found) == 1:
-        return found[0]
-    if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    grams, place = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
-    return grams, np.bincount(place, np.concatenate([c for _, c in found])).astype(np.int64)
+        before = codes[-2:]
+    return found[0] if len(found) == 1 else _merged(found)
 
 
 def top_ranked(grams: np.ndarray, counts: np.ndarray, size: int = PROFILE_SIZE) -> np.ndarray:
@@ -89,14 +91,17 @@ def learn_profiles(df: DataFrame, text_col: str, lang_col: str) -> Profiles:
     """Profiles of all languages from every labelled row; NULL languages and texts are left out."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
-        for batch in slices(batches):
+        held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        size = 0
+        for batch in slices_by_size(batches, 1, BYTES_AT_ONCE):
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                totals.setdefault(lang, []).append(ngram_counts(text))
-            totals = {lang: [_merged(parts)] for lang, parts in totals.items()}
-        for lang, [(grams, counts)] in totals.items():
-            langs = pa.array([lang] * len(grams), pa.string())
-            yield pa.RecordBatch.from_arrays([langs, pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
+                counted = ngram_counts(text)
+                held.setdefault(lang, []).append(counted)
+                size += len(counted[0])
+                if size >= GRAMS_HELD:
+                    yield from _summed(held)
+                    held, size = {}, 0
+        yield from _summed(held)
 
     labelled = df.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     counts = labelled.mapInArrow(work, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -111,6 +116,13 @@ def learn_profiles(df: DataFrame, text_col: str, lang_col: str) -> Profiles:
     return Profiles(languages, grams, ranks)
 
 
+def _summed(held: dict[str, list[tuple[np.ndarray, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
+    for lang, parts in held.items():
+        grams, counts = _merged(parts)
+        langs = pa.array([lang] * len(grams), pa.string())
+        yield pa.RecordBatch.from_arrays([langs, pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
+
+
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     grams, place = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
     return grams, np.bincount(place, np.concatenate([c for _, c in parts]), len(grams)).astype(np.int64)
@@ -124,7 +136,7 @@ def identify_languages(df: DataFrame, text: Column, profiles: Profiles, keep: di
     shared = df.sparkSession.sparkContext.broadcast(profiles)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices_by_size(batches, 0, BYTES_AT_ONCE):
             found = [shared.value.identify(t) for t in batch.column(0).to_pylist()]
             lang, score = zip(*found)
             columns = [*batch.columns[1:], pa.array(lang, pa.string()), pa.array(score, pa.float64())]

@@ -1,18 +1,19 @@
 """Near-duplicate texts by MinHash bands, odd sketches and a check on the full shingle sets.
 
 1. Each text's set of word shingles gets ``SAMPLES`` MinHash samples. Texts that agree on all
-   samples of a band are in one bucket, and buckets that share texts form a cluster.
+   samples of a band are in one bucket.
 2. An odd sketch folds the samples into a bitmap by parity. The bits in which two sketches differ
-   estimate the similarity of two sets, most precisely when it is high.
-3. Inside a cluster, pairs that the sketches put near the threshold or above are compared on their
-   full sets. Only links that join two parts of a cluster are returned, never all pairs.
+   estimate the similarity of two sets, most precisely when it is high. Texts of a bucket whose
+   sketches put them near the threshold or above form a cluster.
+3. Only the texts of clusters are fetched, and compared on their full sets where the sketches agree.
+   Both steps return links that join two parts of a bucket or cluster, never all pairs.
 
 With 32 bands of 4 samples, a pair at exactly 0.75 shares no bucket with a chance of 5 in a million.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedwright.llm.batches import slices
 from feedwright.llm.components import connected_components
-from feedwright.llm.grouped import block_units, map_units
+from feedwright.llm.grouped import block_units, dealt_units, join_groups, map_units
 from feedwright.llm.shingles import mix, multipliers, shingle_set
 from feedwright.llm.storage import durable
 
@@ -29,6 +30,8 @@ BANDS, ROWS = 32, 4
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
 SKETCH_SLACK = 0.2  # five standard errors of the sketch estimate
+SKETCHES_PER_BLOCK = 5_000
+SKETCHES_AT_ONCE = 5_000  # small buckets are handed over together
 SHINGLES_PER_BLOCK = 150_000
 SHINGLES_AT_ONCE = 2048
 
@@ -81,7 +84,7 @@ def near_duplicates(df: DataFrame, id_col: str, text_col: str, percent: int = 75
         F.min_by("bands", "id").alias("bands"), F.min_by("sketch", "id").alias("sketch"),
     )
     distinct = durable(distinct)
-    clusters = _clusters(distinct.select(F.col("first").alias("id"), "bands"))
+    clusters = _clusters(distinct.select(F.col("first").alias("id"), "bands", "sketch"), percent)
     members = (
         clusters.join(distinct.select(F.col("first").alias("id"), "weight", "sketch"), "id")
         .join(texts, "id")
@@ -121,36 +124,70 @@ def _signatures(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(work, "id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary")
 
 
-def _clusters(distinct: DataFrame) -> DataFrame:
-    """``id`` and ``cluster`` of all texts that share a bucket with another."""
+def _clusters(distinct: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``cluster`` of all texts that share a bucket and a similar sketch with another."""
     banded = distinct.select("id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    near = banded.join(buckets.select("band", "first"), "band").where("id > first").select("id", "first")
+    members = F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members")
+    buckets = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size"), members).where("size > 1")
+    # Very similar texts meet in most bands; of buckets with the same members, one is enough.
+    buckets = durable(buckets.groupBy("size", "members").agg(F.min("band").alias("band")).drop("members"))
+    blocks = F.ceil(F.col("size") / SKETCHES_PER_BLOCK).cast("int").alias("blocks")
+    met = join_groups(banded, buckets, "band", "size").select("id", "band", blocks)
+    units = dealt_units(met.join(distinct.select("id", "sketch"), "id"), "band", "id")
+    least = percent / 100 - SKETCH_SLACK
+
+    def work(table: pa.Table) -> pa.Table:
+        unit, ids, sketches = table["unit"].to_numpy(), table["id"].to_numpy(), _sketches(table)
+        cuts = [0, *(np.flatnonzero(unit[1:] != unit[:-1]) + 1).tolist(), len(unit)]
+        links = []
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            near = sketches[start:end]
+            found = _joining_links(end - start, lambda i, rest: rest[sketch_similarity(near[i], near[rest]) >= least])
+            links += [(start + i, start + j) for i, j in found]
+        return _link_table(ids, links)
+
+    near = map_units(units.select("unit", "id", "sketch"), "unit", work, "a long, b long", SKETCHES_AT_ONCE)
     stars = connected_components(near)
     return stars.select("id", F.col("root").alias("cluster")).union(stars.select("root", "root").distinct())
 
 
+def _sketches(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(table.num_rows, -1)
+
+
+def _joining_links(rows: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that join all similar rows into parts; rows already in one part aren't compared."""
+    part = np.arange(rows)
+    links = []
+    for i in range(rows - 1):
+        rest = np.flatnonzero(part[i + 1 :] != part[i]) + i + 1
+        if not len(rest):
+            continue
+        for j in similar(i, rest):
+            if part[i] != part[j]:
+                links.append((i, j))
+                part[part == part[j]] = part[i]
+    return links
+
+
+def _link_table(ids: np.ndarray, links: list[tuple[int, int]]) -> pa.Table:
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": pa.array(ids[ends[:, 0]], pa.int64()), "b": pa.array(ids[ends[:, 1]], pa.int64())})
+
+
 def _verified_links(members: DataFrame, percent: int, words: int) -> DataFrame:
     units = block_units(members, "cluster", "id", F.col("weight"), SHINGLES_PER_BLOCK)
     least = percent / 100 - SKETCH_SLACK
 
     def work(unit: pa.Table) -> pa.Table:
-        ids = unit["id"].to_numpy()
         sets = [shingle_set(t, words) for t in unit["text"].to_pylist()]
-        sketches = np.frombuffer(b"".join(unit["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
-        part = np.arange(len(ids))
-        links = []
-        for i in range(len(ids) - 1):
-            rest = np.flatnonzero(part[i + 1 :] != part[i]) + i + 1
+        sketches = _sketches(unit)
+
+        def similar(i: int, rest: np.ndarray) -> np.ndarray:
             rest = rest[sketch_similarity(sketches[i], sketches[rest]) >= least]
-            if not len(rest):
-                continue
-            for j in rest[_similar(sets[i], [sets[j] for j in rest], percent)]:
-                if part[i] != part[j]:
-                    links.append((ids[i], ids[j]))
-                    part[part == part[j]] = part[i]
-        a, b = zip(*links) if links else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            return rest[_similar(sets[i], [sets[j] for j in rest], percent)] if len(rest) else rest
+
+        return _link_table(unit["id"].to_numpy(), _joining_links(len(sets), similar))
 
     return map_units(units.select("unit", "id", "text", "sketch"), "unit", work, "a long, b long")
 

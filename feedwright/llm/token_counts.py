@@ -47,7 +47,7 @@ class WholeTokenCounter:
 
     def count(self, texts: list[str]) -> list[int]:
         """Number of tokens of each text, without added special tokens."""
-        cut = [None if self.has_special(t) else self.pre_tokens(self.normalise(t)) for t in texts]
+        cut = [None if self.has_special(t) or has_unassigned(t) else self.pre_tokens(self.normalise(t)) for t in texts]
         if len(self.known) > MERGED_KEPT:
             self.known = dict(self.whole)
         rest = list(set().union(*(c for c in cut if c)) - self.known.keys())
@@ -65,6 +65,11 @@ class WholeTokenCounter:
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
+def has_unassigned(text: str) -> bool:
+    """Whether a text has code points without a character, which libraries split in different ways."""
+    return not text.isascii() and any(unicodedata.category(c) == "Cn" for c in set(text))
+
+
 @lru_cache(maxsize=2)
 def load_counter(tokenizer_file: str) -> WholeTokenCounter:
     return WholeTokenCounter(tokenizer_file)
@@ -74,7 +79,7 @@ def count_tokens(df: DataFrame, id_col: str, text_col: str, tokenizer_file: str)
     """Tokens of every text; returns ``id``, ``n_bytes`` (UTF-8) and ``n_tokens``. NULL is empty.
 
     A text that contains the name of a special token is encoded whole, as the tokenizer then
-    finds that token first.
+    finds that token first. So is a text with unassigned code points.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,11 +4,12 @@ import hashlib
 import os
 import re
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedwright.llm import byte_bpe, exact_dedup, language_id, near_dedup, personal_data, token_counts
+from feedwright.llm import byte_bpe, exact_dedup, grouped, language_id, near_dedup, personal_data, token_counts
 from feedwright.llm import shingles as shingles_of
 
 SCHEMA = "doc_id long, text string, lang string, score double, id long"
@@ -62,6 +63,7 @@ def test_identifiers_shared_by_two_contents_are_told_apart(spark):
 
 def test_near_duplicates_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "SHINGLES_PER_BLOCK", 60)  # several blocks for one cluster
+    monkeypatch.setattr(near_dedup, "SKETCHES_PER_BLOCK", 2)
     texts = [*ODD, BASE * 3, BASE * 3 + "end", "start " + BASE * 3, BASE.upper()]
     words = (" ".join(f"w{i}" for i in range(60))).split()
     texts += [" ".join(words[k:] + [f"n{k}x{j}" for j in range(k)]) for k in range(0, 12, 2)]
@@ -78,6 +80,26 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch):
     }
 
 
+def test_large_groups_of_copies_spread_over_tasks(spark):
+    rows = spark.range(30_000).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("group"))
+    groups = rows.groupBy("group").count()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = grouped.join_groups(rows, groups, "group", "count").withColumn("task", F.spark_partition_id())
+        assert joined.select("id").distinct().count() == joined.count() == 30_000
+        assert joined.groupBy("task").count().agg(F.max("count")).first()[0] < 3000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_long_words_stay_whole():
     word = "".join(chr(97 + i * i % 23) for i in range(1000)) * 3000
     alone = shingles_of.word_hashes(word)
@@ -99,7 +121,7 @@ def test_sketch_estimates_high_similarity():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json"])
 def test_token_counts_equal_the_tokenizer(spark, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    texts = [*ODD, "It's <|endoftext|> here", "ΣΟΣ é", "I'LL 12.5% don't", BASE]
+    texts = [*ODD, "It's <|endoftext|> here", "ΣΟΣ é", "I'LL 12.5% don't", "\u208f's \u0558's", BASE]
     tokenizer = token_counts.load_counter(path).tokenizer
     rows = token_counts.count_tokens(frame(spark, texts), "doc_id", "text", path).collect()
     for r in rows:
@@ -139,6 +161,49 @@ def test_languages(spark):
         assert (found[i] == "und") == (not any(c.isalpha() for c in text or ""))
 
 
+def test_letter_runs_against_plain_counts(monkeypatch):
+    texts = [t or "" for t in ODD if len(t or "") < 100]
+    texts += ["ab, cd. Efg 12 hi", BASE, "ΟΔΟΣ ΟΔΟΣ. İstanbul", "x", " a ", "1", "  b1  c"]
+    for size in (1, 2, 3, 7, 1 << 20):
+        monkeypatch.setattr(language_id, "WINDOW_CHARS", size)
+        for text in texts:
+            letters = "".join(c if c.isalpha() else " " for c in text.lower())
+            padded = f" {' '.join(letters.split())} " if letters.split() else ""
+            expected = Counter(letters.replace(" ", ""))
+            for n in (2, 3):
+                runs = (padded[i : i + n] for i in range(len(padded) - n + 1))
+                expected.update(r for r in runs if " " not in r[1:-1])
+            packed = {sum(ord(c) << 21 * i for i, c in enumerate(g[::-1])): n for g, n in expected.items()}
+            grams, counts = language_id.ngram_counts(text)
+            assert dict(zip(grams.tolist(), counts.tolist())) == packed
+
+
+@pytest.mark.parametrize("held", [1, 2_000_000])
+def test_languages_against_plain_distances(spark, monkeypatch, held):
+    monkeypatch.setattr(language_id, "GRAMS_HELD", held)
+    # Made-up training texts of two languages.
+    train = [(BASE, "en"), (BASE[30:], "en"), ("der hund und die voegel am fluss", "de"), ("alte baeume am ufer", "de")]
+    profiles = language_id.learn_profiles(frame(spark, *zip(*train)), "text", "lang")
+
+    def ranked(texts):
+        total = Counter()
+        for text in texts:
+            total.update(dict(zip(*(a.tolist() for a in language_id.ngram_counts(text)))))
+        return sorted(total, key=lambda g: (-total[g], g))[: language_id.PROFILE_SIZE]
+
+    plain = {lang: ranked([t for t, known in train if known == lang]) for lang in ("de", "en")}
+    worst = language_id.PROFILE_SIZE
+    for text in ["birds near the old bank", "die alten voegel", "zzz", "am hund the fox"]:
+        top = ranked([text])
+        distance = {
+            lang: sum(abs(i - places.index(g)) if g in places else worst for i, g in enumerate(top))
+            for lang, places in plain.items()
+        }
+        best = min(distance, key=distance.get)
+        lang, score = profiles.identify(text)
+        assert lang == best and score == pytest.approx(1 - distance[best] / (len(top) * worst))
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
