@@ -101,7 +101,13 @@ def cmd_landed_report(spark: SparkSession, args) -> None:
     from feedwright.plans.landed import LandedOutputs, landed_plan_report
 
     outputs = LandedOutputs(
-        args.out, args.prepared_table, args.curated_table, args.jdbc_url, args.jdbc_table, _jdbc_properties(args)
+        args.out,
+        args.prepared_table,
+        args.curated_table,
+        args.jdbc_url,
+        args.jdbc_table,
+        _jdbc_properties(args),
+        args.compression,
     )
     result = landed_plan_report(spark, _feeds(args), args.roster, outputs, _as_of(args.as_of), args.fallback)
     result.audit.show(truncate=False)
@@ -199,6 +205,7 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--out", required=True, help="folder for all files written; must not exist")
     c.add_argument("--prepared-table", required=True)
     c.add_argument("--curated-table", required=True)
+    c.add_argument("--compression", default="gzip", choices=["gzip", "bzip2", "none"], help="of the text files written")
     c.set_defaults(run=cmd_landed_report)
 
     for name in ("report", "landed-report"):

@@ -21,6 +21,7 @@ class CleanseOutputs:
 
     ``by_date`` receives one folder per business date, ``business_date=yyyy-MM-dd``. ``records`` is
     for callers that store the deduplicated records; it is checked with the other paths.
+    ``compression`` is that of the text files.
     """
 
     merged: str
@@ -28,12 +29,15 @@ class CleanseOutputs:
     by_date: str
     dates: tuple[dt.date, ...] = reconcile.DEFAULT_SPLIT_DATES
     records: str | None = None
+    compression: str | None = None
 
     @classmethod
-    def under(cls, root: str, dates=reconcile.DEFAULT_SPLIT_DATES) -> CleanseOutputs:
+    def under(
+        cls, root: str, dates=reconcile.DEFAULT_SPLIT_DATES, compression: str | None = None
+    ) -> CleanseOutputs:
         root = root.rstrip("/")
         return cls(
-            f"{root}/merged", f"{root}/rejects", f"{root}/by_date", tuple(dates), f"{root}/records"
+            f"{root}/merged", f"{root}/rejects", f"{root}/by_date", tuple(dates), f"{root}/records", compression
         )
 
     def paths(self) -> list[str]:
@@ -83,10 +87,10 @@ def cleanse_and_merge(
             observed,
             F.count(F.lit(1)).alias("merged_rows"),
         )
-        write_text_lines(counted, PLAN_FIELDS, outputs.merged)
+        write_text_lines(counted, PLAN_FIELDS, outputs.merged, compression=outputs.compression)
         write_partitioned(cleanse.rejects(classified), outputs.rejects, ["feed", "reason"])
         deduped = reconcile.dedup_records(merged).persist(StorageLevel.DISK_ONLY)
-        write_days(reconcile.split_by_date(deduped, outputs.dates), outputs.by_date)
+        write_days(reconcile.split_by_date(deduped, outputs.dates), outputs.by_date, outputs.compression)
         audit = reconcile.cleanse_audit(classified)
         audit = spark.createDataFrame(audit.collect(), audit.schema)
         kept = {row["feed"]: row["kept"] for row in audit.collect()}
@@ -117,9 +121,10 @@ def _needed_parts(classified: DataFrame) -> DataFrame:
     )
 
 
-def write_days(days: DataFrame, path: str) -> None:
+def write_days(days: DataFrame, path: str, compression: str | None = None) -> None:
     """Each business date's records as comma-delimited text in its own folder, in one job."""
     lines = days.select(
         delimited_value(PLAN_FIELDS).alias("value"), F.col("BusinessDate").alias("business_date")
     )
-    lines.write.mode("errorifexists").option("lineSep", "\n").partitionBy("business_date").text(path)
+    writer = lines.write.mode("errorifexists").partitionBy("business_date")
+    writer.text(path, compression=compression, lineSep="\n")

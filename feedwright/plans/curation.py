@@ -27,6 +27,7 @@ class CurationOutputs:
     prepared_table: str
     curated_table: str
     single_file: bool = False
+    compression: str | None = None
 
 
 @dataclass
@@ -61,8 +62,9 @@ def curate_typed_plans(
     curated = curate.curate_plans(curate.complete_plans(prepared)).persist(StorageLevel.DISK_ONLY)
     try:
         complete_rows = curated.count()
-        write_json(curated, outputs.json, single_file=outputs.single_file)
-        write_csv(curated, outputs.csv, sep="~", header=True, single_file=outputs.single_file)
+        files = {"single_file": outputs.single_file, "compression": outputs.compression}
+        write_json(curated, outputs.json, **files)
+        write_csv(curated, outputs.csv, sep="~", header=True, **files)
         append_table(curated, outputs.curated_table)
     finally:
         curated.unpersist()

@@ -21,7 +21,8 @@ class LandedOutputs:
     """Destinations: everything but the two catalog tables goes under ``root``, which must not exist.
 
     Below it lie ``cleanse`` (merged records, rejects and records by date), ``audit``, ``curated_json``,
-    ``curated_csv`` and ``enriched``.
+    ``curated_csv`` and ``enriched``. The plans are written as text four times over, several times the
+    size of the input, so these files are compressed; ``compression="none"`` leaves them plain.
     """
 
     root: str
@@ -30,6 +31,7 @@ class LandedOutputs:
     jdbc_url: str | None = None
     jdbc_table: str | None = None
     jdbc_properties: dict[str, str] = field(default_factory=dict, repr=False)
+    compression: str = "gzip"
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -61,11 +63,16 @@ def landed_plan_report(
     as_of = as_timestamp(as_of)
     lines = files.scan_plan_lines(spark, feeds)
     headers = files.first_lines(spark, [path for paths in feeds.values() for path in paths])
-    cleansed = cleanse_and_merge(spark, lines, CleanseOutputs.under(outputs.path("cleanse")), headers)
+    cleansing = CleanseOutputs.under(outputs.path("cleanse"), compression=outputs.compression)
+    cleansed = cleanse_and_merge(spark, lines, cleansing, headers)
     try:
         write_json(cleansed.audit, outputs.path("audit"))
         curation = CurationOutputs(
-            outputs.path("curated_json"), outputs.path("curated_csv"), outputs.prepared_table, outputs.curated_table
+            outputs.path("curated_json"),
+            outputs.path("curated_csv"),
+            outputs.prepared_table,
+            outputs.curated_table,
+            compression=outputs.compression,
         )
         curated = curate_typed_plans(spark, cleansed.records, curation, as_of)
     finally:

@@ -1,5 +1,7 @@
 """Plans from landed text files, made up for the test: own headers, carriage returns, split files."""
 
+import datetime as dt
+
 from feedwright.operators import cleanse
 from feedwright.session import fresh_path
 from feedwright.sources import files
@@ -7,6 +9,7 @@ from tests.small_tables import ROSTER
 from tests.test_sources import write_file
 
 PLAN = "1,2,2019-10-01,AA,S,N,http://x,{},M,No"
+AS_OF = dt.datetime(2026, 6, 8, tzinfo=dt.timezone.utc)
 HEADERS = ["id,id2,day,state,src,name,url,customer,cover,dental", "a|b|c", "﻿IssuerId,IssuerId2"]
 
 
@@ -58,3 +61,19 @@ def test_the_whole_chain_runs_from_text_files(spark):
     assert audit == {1: (9, 5), 2: (3, 1)}
     for name in ("cleanse/merged", "cleanse/rejects", "cleanse/by_date", "curated_json", "curated_csv"):
         assert spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{out}/{name}").count() > 0
+
+
+def test_text_files_are_compressed_unless_asked_otherwise(spark):
+    from feedwright.plans.landed import LandedOutputs, landed_plan_report
+
+    root, feeds = land(spark)
+    written = {}
+    for form, given in {"gzip": {}, "none": {"compression": "none"}}.items():
+        out = fresh_path(spark, "landed-files")
+        outputs = LandedOutputs(out, f"feedwright_test.prepared_{form}", f"feedwright_test.curated_{form}", **given)
+        landed_plan_report(spark, feeds, f"{root}/roster", outputs, AS_OF)
+        for name in ("cleanse/merged", "cleanse/by_date", "curated_json", "curated_csv"):
+            rows = files.scan_lines(spark, f"{out}/{name}").collect()
+            assert rows and {r["file_name"].endswith(".gz") for r in rows} == {form == "gzip"}
+            written.setdefault(name, []).append(sorted(r["value"] for r in rows))
+    assert all(packed == plain for packed, plain in written.values())
