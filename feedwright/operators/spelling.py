@@ -33,7 +33,8 @@ def keyword_corrections(counts: DataFrame, times: int = 10) -> DataFrame:
     wrong = wrong.withColumn("short", F.explode(_shortened(F.col("chatkeywords"))))
     right = right.withColumn("short", F.explode(_shortened(F.col("correction"))))
     frequent = F.col("correction_occurance") >= times * F.col("occurance")
-    pairs = wrong.join(right, (wrong["short"] == right["short"]) & frequent)
+    # Spark judges each side by its size before words are shortened, dozens of times too small to broadcast by.
+    pairs = wrong.hint("merge").join(right, (wrong["short"] == right["short"]) & frequent)
     distance = F.levenshtein("chatkeywords", "correction")
     near = pairs.withColumn("distance", distance).where((F.col("distance") > 0) & (F.col("distance") <= F.col("edits")))
     choice = F.struct("distance", (-F.col("correction_occurance")).alias("rare"), "correction")

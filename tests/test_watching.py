@@ -61,6 +61,13 @@ def test_corrections_equal_a_comparison_of_all_keywords(spark):
     assert sorted(map(tuple, keyword_corrections(df).collect())) == sorted(expected) and len(expected) > 100
 
 
+def test_shortened_keywords_are_never_broadcast(spark):
+    df = keyword_corrections(spark.createDataFrame([("router", 50), ("ruter", 2)], "chatkeywords string, occurance long"))
+    assert [tuple(r) for r in df.collect()] == [("ruter", 2, "router", 1, 50)]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_plan_in_force_takes_the_last_plan_up_to_the_day(spark, monkeypatch):
     from feedwright.operators import joins
 
