unresolved_issues: move each keyword mention twice instead of four times

Symptom: unresolved_issues shuffled 295 MB to read about 30 MB of chats.
Evidence: On the large input, four exchanges of 45 to 50 MB each carried all mentions of keywords: to drop repeats, to find the conversation, to drop repeats again and to look for the next conversation.
Fix: A message gives each of its words once, before they become rows. Repeats within a conversation are left out while looking for the next one, which has them side by side anyway.
Effect: at 1 GB of input CPU 816 -> 628 s, shuffle 3.08 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 453 -> 285 MB; at 6 GB of input CPU 3531 -> 2701 s, shuffle 18.73 -> 11.23 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.56 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 779 -> 636 s, shuffle 2.81 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 453 -> 269 MB.

@@ -30,8 +30,8 @@ def _turns(spark: SparkSession, folder: str, keep=tuple(CHAT_POSITION)) -> DataF
     return _once(chat.customer_turns(chat.parse_chat(_records(spark, folder), keep=carried)), keep)
 
 
-def _kept_tokens(spark: SparkSession, folder: str, keep=()) -> DataFrame:
-    tokens = chat.explode_tokens(_turns(spark, folder, keep=keep), keep=keep)
+def _kept_tokens(spark: SparkSession, folder: str, keep=(), repeats: bool = True) -> DataFrame:
+    tokens = chat.explode_tokens(_turns(spark, folder, keep=keep), keep=keep, repeats=repeats)
     return chat.remove_stopwords(tokens, _stopwords(spark, folder))
 
 
@@ -183,7 +183,7 @@ def support_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def unresolved_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Keywords that customers raise again in another conversation within three days."""
-    tokens = _kept_tokens(spark, folder, keep=("chat_key", "ts"))
+    tokens = _kept_tokens(spark, folder, keep=("chat_key", "ts"), repeats=False)
     return issues.unresolved_issues(tokens, support_conversations(spark, folder))
 
 

@@ -69,9 +69,13 @@ def token_arrays(turns: DataFrame) -> DataFrame:
     return turns.withColumn("chat_tokens", tokenize("chat")).drop("chat")
 
 
-def explode_tokens(turns: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One ``id, text`` row per token occurrence, empty tokens included."""
-    return turns.select(*keep, "id", F.explode(tokenize("chat")).alias("text"))
+def explode_tokens(turns: DataFrame, keep: tuple[str, ...] = (), repeats: bool = True) -> DataFrame:
+    """One ``id, text`` row per token occurrence, empty tokens included.
+
+    Without ``repeats`` a message gives each of its tokens once, however often it holds it.
+    """
+    tokens = tokenize("chat") if repeats else F.array_distinct(tokenize("chat"))
+    return turns.select(*keep, "id", F.explode(tokens).alias("text"))
 
 
 def stopword_list(lines: DataFrame) -> DataFrame:

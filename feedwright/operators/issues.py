@@ -184,12 +184,14 @@ def unresolved_issues(tokens: DataFrame, talks: DataFrame, days: int = 3) -> Dat
     """How often an issue raised in one conversation is raised again in a later one within ``days`` days.
 
     ``tokens`` holds the kept tokens as ``text`` with ``chat_key`` and ``ts``; ``talks`` are the conversations they
-    come from. Tokens find their conversation among those of the same customer and day.
+    come from. Tokens find their conversation among those of the same customer and day. A conversation counts once
+    for a keyword, however often it holds it: only the last mention is followed by another conversation or by none.
     """
-    said = tokens.where("chat_key is not null").select("chat_key", "text", "ts").distinct()
-    raised = _in_conversations(said, talks).select("chat_key", "text", "started_at", "ended_at").distinct()
+    said = tokens.where("chat_key is not null").select("chat_key", "text", "ts")
+    located = _in_conversations(said, talks).select("chat_key", "text", "started_at", "ended_at")
     again = F.lead("started_at").over(Window.partitionBy("chat_key", "text").orderBy("started_at"))
-    back = F.coalesce(again <= F.col("ended_at") + F.lit(dt.timedelta(days=days)), F.lit(False))
+    raised = located.withColumn("again", again).where("again is null or again > started_at")
+    back = F.coalesce(F.col("again") <= F.col("ended_at") + F.lit(dt.timedelta(days=days)), F.lit(False))
     counted = raised.withColumn("back", back).groupBy(F.col("text").alias("chatkeywords")).agg(
         F.count("text").alias("conversations"), F.count_if("back").alias("returns")
     )

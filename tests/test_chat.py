@@ -45,6 +45,12 @@ def test_tokens_without_stopwords(spark):
                            (7, ""): 1})
 
 
+def test_tokens_of_a_message_without_repeats(spark):
+    turns = spark.createDataFrame([(1, "a b  a  B"), (1, "a"), (2, ""), (3, None)], "id int, chat string")
+    got = sorted(map(tuple, chat.explode_tokens(turns, repeats=False).collect()))
+    assert got == [(1, ""), (1, "B"), (1, "a"), (1, "a"), (1, "b"), (2, "")]
+
+
 def test_flagged_false_rows_equal_removal(spark):
     recs = chat.distinct_positions(records(spark))
     tokens = chat.explode_tokens(chat.customer_turns(chat.parse_chat(recs, keep=())))

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from feedwright.operators.issues import conversations, issues_by_state
+from feedwright.operators.issues import conversations, issues_by_state, unresolved_issues
 from feedwright.plans.loading import load_new_files
 from feedwright.session import fresh_path
 from feedwright.streaming.chat_stream import StreamOutputs, ensure_token_table, issue_board, process_batch
@@ -40,6 +40,25 @@ def test_a_full_gap_starts_a_conversation_and_answers_follow_questions(spark):
     ]
 
 
+def test_a_conversation_raises_a_keyword_once_however_often_it_is_said(spark):
+    day = dt.timedelta(days=1)
+    talks = [  # the first of x runs over midnight, the second starts at the limit of three days, the third after it
+        ("x", START, START + dt.timedelta(minutes=25)), ("x", START + dt.timedelta(minutes=25) + 3 * day, START + 4 * day),
+        ("x", START + 8 * day, START + 8 * day), ("y", START, START),
+    ]
+    said = [
+        *[("x", "down", START + dt.timedelta(minutes=m)) for m in (0, 0, 5, 15, 25)], ("x", "down", START + 4 * day),
+        ("x", "down", START + 8 * day), ("x", "slow", START), ("y", "down", START), ("y", "down", START), (None, "down", START),
+    ]
+    found = unresolved_issues(
+        spark.createDataFrame(said, "chat_key string, text string, ts timestamp"),
+        spark.createDataFrame(talks, "chat_key string, started_at timestamp, ended_at timestamp"),
+    )
+    # Both tables move once to be joined, then mentions to those by the same customer, then counts to their keyword.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+    assert sorted(map(tuple, found.collect())) == [("down", 4, 1, 0.25), ("slow", 1, 0, 0.0)]
+
+
 def test_each_file_is_loaded_once(spark):
     fields = "issuerid issuerid2 businessdate statecode sourcename networkname networkurl custnum marketcoverage dentalonlyplan"
     schema = "file_name string, " + ", ".join(f"{name} string" for name in fields.split())
