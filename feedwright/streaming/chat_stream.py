live_issue_board: compute the tokens of a batch once for all its outputs

Symptom: live_issue_board parsed and split the same chats again for each output of a batch, and read a first batch twice.
Evidence: The cached tokens served only the token table. Spark drops the view of that INSERT afterwards and uncaches its frame, so the counts and the board started again from the records; the board also counted each customer's keywords twice.
Fix: The INSERT gets a frame of its own, the board keeps its counts per keyword and customer on disk until both of its tables are written, and offsets are listed only once earlier batches exist.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1106 -> 930 s, shuffle 1.45 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.70 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 4656 -> 3217 s, shuffle 8.46 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 17.88 -> 15.97 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 1157 -> 868 s, shuffle 1.45 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.68 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -106,8 +106,10 @@ def _offset_ranges(records: DataFrame) -> DataFrame:
 def _unseen(records: DataFrame, outputs: StreamOutputs, batch_id: int) -> DataFrame:
     """Records whose position no earlier batch has read."""
     spark = records.sparkSession
-    slots = [r[0] for r in records.select(_slot()).distinct().collect()]
     read_before = {int(name.removeprefix("slot=")) for name in subfolders(spark, outputs.positions) if name.startswith("slot=")}
+    if not read_before:  # the first batch can hold a whole backlog, which needs no extra pass
+        return records
+    slots = [r[0] for r in records.select(_slot()).distinct().collect()]
     folders = [f"{outputs.positions}/slot={slot}" for slot in slots if slot in read_before]
     if not folders:
         return records
@@ -147,10 +149,11 @@ def process_batch(
         turns = chat.customer_turns(chat.parse_chat(records, keep=carry))
         kept = chat.remove_stopwords(chat.explode_tokens(turns, keep=carry), load_stopwords())
         kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+        # After the statement Spark drops its view and uncaches the view's frame, which therefore isn't ``kept`` itself.
         spark.sql(
             f"INSERT OVERWRITE TABLE {outputs.token_table} PARTITION (batch_id = {int(batch_id)}) "
             "SELECT id, text FROM {tokens}",
-            tokens=kept,
+            tokens=kept.select("id", "text"),
         )
         counts = chat.keyword_counts(kept).select("chatkeywords", "occurance")
         write_batch(counts, outputs.counts, "json", batch_id)
@@ -202,18 +205,22 @@ def _update_board(kept: DataFrame, board: str, batch_id: int) -> None:
     else:
         uses = uses.join(known.select(*pair, F.lit(0).alias("known")), pair, "left")
         uses = uses.withColumn("customers", F.coalesce("known", F.lit(1))).drop("known")
-    rows = uses.select("chatkeywords", "occurance", F.col("customers").cast("bigint"), "first_seen", "last_seen")
-    earlier = newest_batch(spark, f"{board}/rows", batch_id)
-    if earlier is not None:
-        rows = rows.unionByName(earlier)
-    rows = rows.groupBy("chatkeywords").agg(
-        F.sum("occurance").alias("occurance"), F.sum("customers").alias("customers"),
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-    )
-    write_batch(rows, f"{board}/rows", "parquet", batch_id)
-    written = spark.read.parquet(f"{board}/rows/batch_id={batch_id}")
-    write_batch(written.select("chatkeywords", "occurance"), f"{board}/totals", "json", batch_id)
-    write_batch(uses.where("customers = 1").select(*pair), f"{board}/users", "parquet", batch_id)
+    uses = uses.persist(StorageLevel.DISK_ONLY)
+    try:
+        rows = uses.select("chatkeywords", "occurance", F.col("customers").cast("bigint"), "first_seen", "last_seen")
+        earlier = newest_batch(spark, f"{board}/rows", batch_id)
+        if earlier is not None:
+            rows = rows.unionByName(earlier)
+        rows = rows.groupBy("chatkeywords").agg(
+            F.sum("occurance").alias("occurance"), F.sum("customers").alias("customers"),
+            F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        )
+        write_batch(rows, f"{board}/rows", "parquet", batch_id)
+        written = spark.read.parquet(f"{board}/rows/batch_id={batch_id}")
+        write_batch(written.select("chatkeywords", "occurance"), f"{board}/totals", "json", batch_id)
+        write_batch(uses.where("customers = 1").select(*pair), f"{board}/users", "parquet", batch_id)
+    finally:
+        uses.unpersist()
 
 
 def start_keyword_stream(

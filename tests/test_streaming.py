@@ -208,6 +208,22 @@ def test_a_replay_that_keeps_nothing_leaves_no_old_rows(spark):
     assert chat_stream.batch_counts(spark, out.counts).count() == 0
 
 
+def test_the_tokens_of_a_batch_stay_cached_for_all_its_outputs(spark, monkeypatch):
+    cached = {}
+    for name in ("keyword_counts", "hourly_keyword_counts"):
+        def counted(tokens, name=name, count=getattr(chat, name)):
+            cached[name] = tokens.storageLevel.useDisk
+            return count(tokens)
+
+        monkeypatch.setattr(chat, name, counted)
+    out = dataclasses.replace(outputs(spark), hourly=fresh_path(spark, "s-hourly"))
+    chat_stream.ensure_token_table(spark, out.token_table)
+    batch = chats(spark, (0, 1, "1~down~c"), (0, 2, "1~the down~c"), (0, 3, None))
+    chat_stream.process_batch(batch, 0, lambda: spark.createDataFrame([("the",)], "stopword string"), out)
+    assert cached == {"keyword_counts": True, "hourly_keyword_counts": True}
+    assert sorted(map(tuple, spark.table(out.token_table).select("id", "text").collect())) == [(1, "down"), (1, "down")]
+
+
 def test_offset_ranges_end_at_slot_borders(spark):
     edge = chat_stream.OFFSETS_PER_SLOT
     offsets = [5, 6, 8, edge - 1, edge, edge + 1]
