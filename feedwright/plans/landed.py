@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.functions.plans import DEFAULT_PROTOCOL_FALLBACK, as_timestamp
@@ -63,8 +64,13 @@ def landed_plan_report(
     as_of = as_timestamp(as_of)
     lines = files.scan_plan_lines(spark, feeds)
     headers = files.first_lines(spark, [path for paths in feeds.values() for path in paths])
-    cleansing = CleanseOutputs.under(outputs.path("cleanse"), compression=outputs.compression)
-    cleansed = cleanse_and_merge(spark, lines, cleansing, headers)
+    # Finding them takes a pass over all lines; they are measured first and then joined.
+    headers = headers.persist(StorageLevel.DISK_ONLY)
+    try:
+        cleansing = CleanseOutputs.under(outputs.path("cleanse"), compression=outputs.compression)
+        cleansed = cleanse_and_merge(spark, lines, cleansing, headers)
+    finally:
+        headers.unpersist()
     try:
         write_json(cleansed.audit, outputs.path("audit"))
         curation = CurationOutputs(

@@ -63,6 +63,25 @@ def test_the_whole_chain_runs_from_text_files(spark):
         assert spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{out}/{name}").count() > 0
 
 
+def test_headers_are_kept_only_while_lines_are_cleansed(spark, monkeypatch):
+    from feedwright.plans import landed
+
+    given, cleanse_and_merge = [], landed.cleanse_and_merge
+
+    def cleansed(session, lines, outputs, headers):
+        given.append((headers, headers.storageLevel.useDisk))
+        return cleanse_and_merge(session, lines, outputs, headers)
+
+    monkeypatch.setattr(landed, "cleanse_and_merge", cleansed)
+    root, feeds = land(spark)
+    write_file(f"{root}/two", "empty.csv", "")
+    outputs = landed.LandedOutputs(fresh_path(spark, "landed-once"), "feedwright_test.prepared_once", "feedwright_test.curated_once")
+    result = landed.landed_plan_report(spark, feeds, f"{root}/roster", outputs, AS_OF)
+    [(headers, kept)] = given
+    assert kept and not headers.storageLevel.useDisk
+    assert {r["feed"]: (r["lines_in"], r["kept"]) for r in result.audit.collect()} == {1: (9, 5), 2: (3, 1)}
+
+
 def test_text_files_are_compressed_unless_asked_otherwise(spark):
     from feedwright.plans.landed import LandedOutputs, landed_plan_report
 
